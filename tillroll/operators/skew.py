@@ -1,0 +1,54 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Orders are linked to customers by phone, and a walk-in phone or a house
+account can carry a large share of all order lines. A sort-merge join sends
+every row of a key to one task, so such a key would make one task as large
+as a third of the data. ``lookup_join`` finds the heavy keys first (a grouped
+count, combined before the shuffle, whose result is bounded by
+``rows / min_rows``), joins the rows of those keys against a broadcast of the
+few matching lookup rows, and joins the rest with an ordinary shuffle join.
+No row is dropped or sampled; both parts are unioned back.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.config import HOT_KEY_ROWS
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Non-null key values that occur in at least ``min_rows`` rows.
+
+    At most ``count(df) / min_rows`` keys qualify, which bounds what is
+    broadcast from this result.
+    """
+    present = df
+    for k in keys:
+        present = present.where(F.col(k).isNotNull())
+    return (present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") >= min_rows).select(*keys))
+
+
+def lookup_join(big: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left",
+                min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Equi-join ``big`` to ``lookup`` on ``keys`` with heavy keys split out.
+
+    ``lookup`` must hold few rows per key (a dimension or a per-key summary);
+    its rows for the heavy keys are broadcast. ``how`` is one of ``left``,
+    ``inner``, ``left_semi`` or ``left_anti``, so every output row comes from
+    one ``big`` row and the two parts never overlap. A null key matches
+    nothing.
+    """
+    keys = list(keys)
+    heavy = F.broadcast(hot_keys(big, keys, min_rows).withColumn("_heavy", F.lit(True)))
+    tagged = big.join(heavy, keys, "left")
+    heavy_rows = tagged.where(F.col("_heavy")).drop("_heavy")
+    light_rows = tagged.where(F.col("_heavy").isNull()).drop("_heavy")
+    heavy_lookup = lookup.join(heavy.drop("_heavy"), keys, "left_semi")
+    heavy_part = heavy_rows.join(F.broadcast(heavy_lookup), keys, how)
+    light_part = light_rows.join(lookup, keys, how)
+    return heavy_part.unionByName(light_part)
