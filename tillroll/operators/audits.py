@@ -34,7 +34,8 @@ def orphan_customer_audit(orders: DataFrame, customers: DataFrame,
     """Orders whose non-null customer_id names no customer."""
     ids = customers.select("customer_id").distinct()
     resolved = orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
-    return lookup_join(resolved, ids, ["customer_id"], "left_anti", min_rows)
+    orphans = lookup_join(resolved, ids, ["customer_id"], "left_anti", min_rows)
+    return orphans.select("order_id", "customer_id")
 
 
 def phone_change_detachments(customer_master: DataFrame, warehouse_customers: DataFrame,
