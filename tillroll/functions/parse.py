@@ -6,17 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillroll.config import AMOUNT_TYPE
-from tillroll.functions.text import strip_unicode_space
 
 # ISO-8601 local date, optionally 'T' or one space and HH:mm:ss with an
-# optional fraction, then an optional Z or +hh:mm / -hh:mm that is ignored.
+# optional fraction, then an optional Z or +hh:mm / -hh:mm that is ignored;
+# white space around it is allowed. Group 1 is the date, group 2 the time.
 _ISO_LOCAL = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)(?:Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?U)^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})"
+    r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\s*$"
 )
-# A plain decimal number: optional sign, digits with an optional fraction
-# (or a bare fraction), optional exponent. No separators, symbols or words.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number with optional white space around it: optional sign,
+# digits with an optional fraction (or a bare fraction), optional exponent.
+# No separators, symbols or words. Group 1 is the number.
+_DECIMAL_TEXT = r"(?U)^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -26,22 +27,22 @@ def _col(c: str | Column) -> Column:
 def parse_local_timestamp(c: str | Column) -> Column:
     """Parse text as a zone-less wall-clock timestamp, or null.
 
-    The text is trimmed of white space and must be an ISO-8601 local date
-    with an optional time; a bare date means midnight and a trailing zone is
-    ignored, keeping the written wall time. Impossible dates (2025-02-30,
-    month 13) fail the cast and give null, as does anything else.
+    The text may carry white space around it and must be an ISO-8601 local
+    date with an optional time; a bare date means midnight and a trailing
+    zone is ignored, keeping the written wall time. Impossible dates
+    (2025-02-30, month 13) fail the cast and give null, as does anything
+    else. One match and one rewrite to ``date time`` keep this to two regex
+    passes per value.
     """
-    text = strip_unicode_space(c)
-    date_part = F.regexp_extract(text, _ISO_LOCAL, 1)
-    time_part = F.regexp_extract(text, _ISO_LOCAL, 2)
-    candidate = F.concat(date_part, F.lit(" "),
-                         F.when(time_part == "", F.lit("00:00:00")).otherwise(time_part))
-    return F.when(text.rlike(_ISO_LOCAL), candidate.try_cast("timestamp_ntz"))
+    text = _col(c)
+    canonical = F.regexp_replace(text, _ISO_LOCAL, "$1 $2")
+    return F.when(text.rlike(_ISO_LOCAL), F.trim(canonical).try_cast("timestamp_ntz"))
 
 
 def _number(c: str | Column, target: str) -> Column:
-    text = strip_unicode_space(c)
-    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(target))
+    text = _col(c)
+    return F.when(text.rlike(_DECIMAL_TEXT),
+                  F.regexp_extract(text, _DECIMAL_TEXT, 1).try_cast(target))
 
 
 def parse_amount(c: str | Column) -> Column:

@@ -11,8 +11,9 @@ from tillroll.config import NULL_TOKENS
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
 # Every character that is not a Unicode decimal digit.
 _NON_DIGIT = r"(?U)\D"
-# Alternating runs of letters and of non-letters; together they cover the text.
-_LETTER_RUNS = r"\p{L}+|\P{L}+"
+# One non-letter character, and one followed by the space put after it.
+_NON_LETTER = r"(\P{L})"
+_NON_LETTER_SPACE = r"(\P{L}) "
 
 
 def _col(c: str | Column) -> Column:
@@ -44,20 +45,13 @@ def title_case_letter_runs(c: str | Column) -> Column:
     """Upper-case the first letter of every maximal run of letters, lower-case the rest.
 
     Any non-letter starts a new run, so ``o'brien`` becomes ``O'Brien`` and
-    ``mary-jane SMITH`` becomes ``Mary-Jane Smith``. Non-letter characters are
-    left as they are. ``initcap`` alone splits words on spaces only, so the
-    text is cut into letter and non-letter runs and only letter runs are
-    capitalised.
+    ``mary-jane SMITH`` becomes ``Mary-Jane Smith``. ``initcap`` starts words
+    only after a space, so a space is put after every non-letter, ``initcap``
+    capitalises, and exactly those spaces are taken out again. All steps are
+    built-in expressions and stay inside generated code.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(_LETTER_RUNS), 0)
-    cased = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
-        ).otherwise(r),
-    )
-    return F.when(_col(c).isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))
+    spaced = F.regexp_replace(F.lower(_col(c)), _NON_LETTER, "$1 ")
+    return F.regexp_replace(F.initcap(spaced), _NON_LETTER_SPACE, "$1")
 
 
 def tidy_label(c: str | Column) -> Column:

@@ -7,7 +7,9 @@ the values, and removes copies inside a file, keeping the first record.
 
 Copies are removed with a grouped minimum rather than a window, so Spark
 combines copies before the shuffle (partial aggregation): a value repeated in
-a third of all rows still reaches the reducers as one row per map task.
+a third of all rows still reaches the reducers as one row per map task. The
+aggregation buffers are fixed-width (an int and a timestamp), so Spark uses a
+hash aggregate and sorts nothing.
 """
 
 from __future__ import annotations
@@ -33,11 +35,10 @@ def _tokens_to_null(feed: DataFrame, data_cols: tuple[str, ...]) -> DataFrame:
 
 def _first_copy_per_file(df: DataFrame, data_cols: tuple[str, ...]) -> DataFrame:
     """Within a file, rows equal in every data column (nulls equal) keep the smallest record_no."""
-    first = (
-        df.groupBy("file_name", *data_cols)
-        .agg(F.min(F.struct("record_no", "arrived_at")).alias("_first"))
-    )
-    return first.select("file_name", "_first.record_no", "_first.arrived_at", *data_cols)
+    first = df.groupBy("file_name", *data_cols).agg(
+        F.min("record_no").alias("record_no"),
+        F.min_by("arrived_at", "record_no").alias("arrived_at"))
+    return first.select("file_name", "record_no", "arrived_at", *data_cols)
 
 
 # ---------------------------------------------------------------- customers

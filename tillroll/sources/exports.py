@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tillroll.config import AMOUNT_TYPE, ORDER_MASTER_COLUMNS
 
+# Read-side stand-in for a quoted empty field (""), so it is told apart from
+# an unquoted empty field, which is how a null is written.
+_QUOTED_EMPTY = "\u0000"
+
 
 def write_master_csv(df: DataFrame, path: str) -> None:
     """Write a master as CSV with a header.
@@ -29,10 +33,14 @@ def read_order_master_csv(spark: SparkSession, path: str) -> DataFrame:
     correctly; every value is read as text and cast explicitly.
     """
     raw = (spark.read.option("header", "true").option("inferSchema", "false")
-           .option("nullValue", "").csv(path))
+           .option("nullValue", "").option("emptyValue", _QUOTED_EMPTY).csv(path))
     types = {"order_date_time": "timestamp_ntz", "sku_count": "int", "total_amount": AMOUNT_TYPE}
-    return raw.select(*[F.col(c).cast(types.get(c, "string")).alias(c)
-                        for c in ORDER_MASTER_COLUMNS])
+
+    def restore(c: str):
+        text = F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c))
+        return text.cast(types.get(c, "string")).alias(c)
+
+    return raw.select(*[restore(c) for c in ORDER_MASTER_COLUMNS])
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
