@@ -10,14 +10,19 @@ from tillroll.config import AMOUNT_TYPE
 # ISO-8601 local date, optionally 'T' or one space and HH:mm:ss with an
 # optional fraction, then an optional Z or +hh:mm / -hh:mm that is ignored;
 # white space around it is allowed. Group 1 is the date, group 2 the time.
-_ISO_LOCAL = (
-    r"(?U)^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\s*$"
+# Any other text falls through to the second alternative, where both groups
+# are empty.
+_ISO_LOCAL_OR_ANY = (
+    r"(?sU)^(?:\s*([0-9]{4}-[0-9]{2}-[0-9]{2})"
+    r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\s*|.*)$"
 )
 # A plain decimal number with optional white space around it: optional sign,
 # digits with an optional fraction (or a bare fraction), optional exponent.
-# No separators, symbols or words. Group 1 is the number.
-_DECIMAL_TEXT = r"(?U)^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+# No separators, symbols or words. Group 1 is the number, empty for any
+# other text.
+_DECIMAL_OR_ANY = (
+    r"(?sU)^(?:\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*|.*)$"
+)
 
 
 def _col(c: str | Column) -> Column:
@@ -31,18 +36,16 @@ def parse_local_timestamp(c: str | Column) -> Column:
     date with an optional time; a bare date means midnight and a trailing
     zone is ignored, keeping the written wall time. Impossible dates
     (2025-02-30, month 13) fail the cast and give null, as does anything
-    else. One match and one rewrite to ``date time`` keep this to two regex
-    passes per value.
+    else. A single regex pass rewrites valid text to ``date time`` and any
+    other text to a blank, which the cast turns into null.
     """
-    text = _col(c)
-    canonical = F.regexp_replace(text, _ISO_LOCAL, "$1 $2")
-    return F.when(text.rlike(_ISO_LOCAL), F.trim(canonical).try_cast("timestamp_ntz"))
+    canonical = F.trim(F.regexp_replace(_col(c), _ISO_LOCAL_OR_ANY, "$1 $2"))
+    return canonical.try_cast("timestamp_ntz")
 
 
 def _number(c: str | Column, target: str) -> Column:
-    text = _col(c)
-    return F.when(text.rlike(_DECIMAL_TEXT),
-                  F.regexp_extract(text, _DECIMAL_TEXT, 1).try_cast(target))
+    """The text's number (one regex pass) cast to ``target``; null when not a number."""
+    return F.regexp_replace(_col(c), _DECIMAL_OR_ANY, "$1").try_cast(target)
 
 
 def parse_amount(c: str | Column) -> Column:

@@ -23,13 +23,13 @@ from tillroll.config import (
 from tillroll.functions import (
     digits_only, null_if_token, parse_amount, parse_local_timestamp, parse_quantity, tidy_label,
 )
-from tillroll.operators.common import require_columns, with_optional
+from tillroll.operators.common import require_columns, spread, with_optional
 
 META = ("file_name", "record_no", "arrived_at")
 
 
 def _tokens_to_null(feed: DataFrame, data_cols: tuple[str, ...]) -> DataFrame:
-    feed = with_optional(feed, data_cols)
+    feed = spread(with_optional(feed, data_cols))
     return feed.select(*META, *[null_if_token(c).alias(c) for c in data_cols])
 
 

@@ -57,3 +57,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str)
     rest_l = [F.col(f"_l.{c}").alias(c) for c in left.columns if c not in keys]
     rest_r = [F.col(f"_r.{c}").alias(c) for c in right.columns if c not in keys]
     return joined.select(*key_cols, *rest_l, *rest_r)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an under-split input over the cluster before per-row heavy work.
+
+    A large input arrives in many splits and is left alone. An input read as
+    fewer splits than the session's parallelism (one small file, one row
+    group, one body per landed file) is redistributed round-robin, so the
+    regex parsing that follows runs on every core instead of in one task.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
