@@ -1,6 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators.clean import clean_order_feed
@@ -19,7 +20,12 @@ def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_latest_record_wins_whole(spark):
+@pytest.fixture(params=[0, 1_000_000], ids=["shuffle", "broadcast"])
+def plan_rows(request):
+    return request.param
+
+
+def test_latest_record_wins_whole(spark, plan_rows):
     master = spark.createDataFrame([("C1", "Ann", "1", "North"), ("C9", "Old", "9", "West")],
                                    MASTER_CUST)
     feed = spark.createDataFrame([
@@ -28,21 +34,24 @@ def test_latest_record_wins_whole(spark):
         ("a.csv", 1, T1, "C2", "Bob", "4", "South", None),
         ("a.csv", 2, T1, "c2", "bob", "4", "South", None),
     ], CLEAN_CUST)
-    out = merge_customer_master(master, feed)
+    out = merge_customer_master(master, feed, plan_rows)
     assert _rows(out, ["customer_id", "customer_name", "mobile_number", "region"]) == [
         ("C1", "Ann B", "2", None), ("C2", "Bob", "4", "South"), ("C9", "Old", "9", "West"),
         ("c2", "bob", "4", "South")]
 
 
-def test_merge_is_idempotent_and_order_independent(spark):
+def test_merge_is_idempotent_and_order_independent(spark, plan_rows):
     master = spark.createDataFrame([("C1", "Ann", "1", "North")], MASTER_CUST)
     f1 = spark.createDataFrame([("a.csv", 1, T1, "C1", "A1", "1", "X", None)], CLEAN_CUST)
     f2 = spark.createDataFrame([("b.csv", 1, T2, "C1", "A2", "1", "Y", None)], CLEAN_CUST)
     cols = ["customer_id", "customer_name", "mobile_number", "region"]
-    one_run = merge_customer_master(master, f1.unionByName(f2))
-    in_order = merge_customer_master(merge_customer_master(master, f1), f2)
-    late_file_second = merge_customer_master(merge_customer_master(master, f2), f1)
-    again = merge_customer_master(one_run, f1.unionByName(f2))
+    def m(a, b):
+        return merge_customer_master(a, b, plan_rows)
+
+    one_run = m(master, f1.unionByName(f2))
+    in_order = m(m(master, f1), f2)
+    late_file_second = m(m(master, f2), f1)
+    again = m(one_run, f1.unionByName(f2))
     expected = [("C1", "A2", "1", "Y")]
     for df in (one_run, in_order, late_file_second, again):
         assert _rows(df, cols) == expected
@@ -63,7 +72,7 @@ def test_versions_a_b_a_in_one_file_resolve_to_b(spark):
     assert [r.total_amount for r in out] == [Decimal("20.00")]
 
 
-def test_null_sku_is_a_key_value_and_old_lines_survive(spark):
+def test_null_sku_is_a_key_value_and_old_lines_survive(spark, plan_rows):
     master = spark.createDataFrame([
         (1, "O1", "1", T1, "S1", 1, Decimal("100")), (2, "O1", "1", T1, "S2", 1, Decimal("100")),
         (3, "O2", "1", T1, None, None, Decimal("5"))],
@@ -75,7 +84,7 @@ def test_null_sku_is_a_key_value_and_old_lines_survive(spark):
         "file_name string, record_no int, arrived_at timestamp_ntz, order_id string, "
         "mobile_number string, order_date_time timestamp_ntz, sku_id string, sku_count int, "
         "total_amount decimal(18,2)")
-    out = _rows(merge_order_master(master, feed), ["order_id", "sku_id", "total_amount"])
+    out = _rows(merge_order_master(master, feed, plan_rows), ["order_id", "sku_id", "total_amount"])
     assert out == [("O1", "S1", Decimal("80.00")), ("O1", "S2", Decimal("100.00")),
                    ("O2", None, Decimal("7.00"))]
 

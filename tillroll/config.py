@@ -37,3 +37,7 @@ UNKNOWN_REGION = "Unknown"
 # Keys holding at least this many rows of a join input are joined
 # separately (see operators.skew), so no single task receives them all.
 HOT_KEY_ROWS = 1_000_000
+
+# A merge whose batch reduces to at most this many keys broadcasts the batch's
+# keys and positions (about 150 bytes a row) instead of shuffling the master.
+BROADCAST_MERGE_ROWS = 1_000_000
