@@ -72,3 +72,27 @@ def test_validation(spark, files):
                    "landing/orders_b.xml": (False, "", 1)}
     latest = {r.kind: r.file_name for r in latest_landed_file(files).collect()}
     assert latest == {"customers": "landing/customers_b.csv", "orders": "landing/orders_b.xml"}
+
+
+def test_landing_folder_reads_one_row_per_file(spark, tmp_path):
+    from tillroll.sources.folders import read_landing_folder
+    from tillroll.sources.landed import landed_customer_records, landed_order_records
+    (tmp_path / "customers_1.csv").write_text(CSV_OK, encoding="utf-8")
+    (tmp_path / "orders_1.xml").write_text(XML_BAD, encoding="utf-8")
+    (tmp_path / "notes.txt").write_text("ignored", encoding="utf-8")
+    files = read_landing_folder(spark, str(tmp_path))
+    got = sorted((r.file_name, r.kind, r.n_bytes) for r in files.collect())
+    assert got == [("customers_1.csv", "customers", len(CSV_OK.encode())),
+                   ("orders_1.xml", "orders", len(XML_BAD.encode()))]
+    assert landed_customer_records(files).count() == 3
+    assert [r.order_id for r in landed_order_records(files).collect()] == ["009"]
+
+
+def test_upsert_statement():
+    from tillroll.sources.jdbc import hash_range_predicates, upsert_statement
+    sql = upsert_statement("customers", "customers_stage",
+                           ["customer_id", "customer_name", "region"], ["customer_id"])
+    assert sql == ("INSERT INTO customers (customer_id, customer_name, region) SELECT customer_id, "
+                   "customer_name, region FROM customers_stage ON DUPLICATE KEY UPDATE "
+                   "customer_name = VALUES(customer_name), region = VALUES(region)")
+    assert len(hash_range_predicates("order_id", 4)) == 4
