@@ -125,3 +125,18 @@ def test_lookup_join_matches_plain_join(spark):
         split = sorted(map(tuple, lookup_join(big, small, ["key"], how, 50).collect()),
                        key=lambda r: tuple((x is None, x) for x in r))
         assert plain == split, how
+
+
+def test_salting_heavy_phones_keeps_results(spark, data_root):
+    import os
+    tables = os.path.join(data_root, "sf0.01")
+    lines = spark.read.parquet(os.path.join(tables, "order_master.parquet"))
+    customers = spark.read.parquet(os.path.join(tables, "customer_master.parquet"))
+    plain = order_view(lines, customers).collect()
+    salted = order_view(lines, customers, min_rows=20).collect()
+    assert sorted(map(tuple, plain), key=str) == sorted(map(tuple, salted), key=str)
+    heavy = [r.mobile_number for r in
+             lines.groupBy("mobile_number").count().where("count >= 20").collect()]
+    assert heavy, "the walk-in phone should be heavy at this threshold"
+    enriched = enrich_lines(lines, customers, min_rows=20)
+    assert enriched.count() == enrich_lines(lines, customers).count()

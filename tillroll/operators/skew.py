@@ -3,11 +3,16 @@
 Orders are linked to customers by phone, and a walk-in phone or a house
 account can carry a large share of all order lines. A sort-merge join sends
 every row of a key to one task, so such a key would make one task as large
-as a third of the data. ``lookup_join`` finds the heavy keys first (a grouped
-count, combined before the shuffle, whose result is bounded by
-``rows / min_rows``), joins the rows of those keys against a broadcast of the
-few matching lookup rows, and joins the rest with an ordinary shuffle join.
-No row is dropped or sampled; both parts are unioned back.
+as a third of the data.
+
+``lookup_join`` first counts rows per key (combined before the shuffle) and
+keeps the heavy keys, those with at least ``min_rows`` rows; there are at most
+``rows / min_rows`` of them, which bounds the broadcast of that list. Each row
+of a heavy key gets a salt in ``[0, ceil(rows / min_rows))`` from a hash of
+the row, and the heavy key's few lookup rows are repeated once per salt. The
+join then runs on (key, salt), so no task receives more than about
+``min_rows`` rows of any key. No row is dropped or sampled, and light keys
+join exactly as before (salt 0).
 """
 
 from __future__ import annotations
@@ -19,9 +24,12 @@ from pyspark.sql import functions as F
 
 from tillroll.config import HOT_KEY_ROWS
 
+SALTS = "_salts"
+SALT = "_salt"
+
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Non-null key values that occur in at least ``min_rows`` rows.
+    """Non-null key values with at least ``min_rows`` rows, and their salt count.
 
     At most ``count(df) / min_rows`` keys qualify, which bounds what is
     broadcast from this result.
@@ -29,26 +37,27 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -
     present = df
     for k in keys:
         present = present.where(F.col(k).isNotNull())
-    return (present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") >= min_rows).select(*keys))
+    counts = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return (counts.where(F.col("_rows") >= min_rows)
+            .select(*keys, F.ceil(F.col("_rows") / F.lit(min_rows)).cast("int").alias(SALTS)))
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left",
                 min_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Equi-join ``big`` to ``lookup`` on ``keys`` with heavy keys split out.
+    """Equi-join ``big`` to ``lookup`` on ``keys`` with heavy keys salted.
 
-    ``lookup`` must hold few rows per key (a dimension or a per-key summary);
-    its rows for the heavy keys are broadcast. ``how`` is one of ``left``,
-    ``inner``, ``left_semi`` or ``left_anti``, so every output row comes from
-    one ``big`` row and the two parts never overlap. A null key matches
-    nothing.
+    ``lookup`` must hold few rows per key (a dimension or a per-key summary),
+    since its rows for heavy keys are repeated once per salt. ``how`` is one
+    of ``left``, ``inner``, ``left_semi`` or ``left_anti``. A null key
+    matches nothing.
     """
     keys = list(keys)
-    heavy = F.broadcast(hot_keys(big, keys, min_rows).withColumn("_heavy", F.lit(True)))
-    tagged = big.join(heavy, keys, "left")
-    heavy_rows = tagged.where(F.col("_heavy")).drop("_heavy")
-    light_rows = tagged.where(F.col("_heavy").isNull()).drop("_heavy")
-    heavy_lookup = lookup.join(heavy.drop("_heavy"), keys, "left_semi")
-    heavy_part = heavy_rows.join(F.broadcast(heavy_lookup), keys, how)
-    light_part = light_rows.join(lookup, keys, how)
-    return heavy_part.unionByName(light_part)
+    heavy = F.broadcast(hot_keys(big, keys, min_rows))
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    salted_big = big.join(heavy, keys, "left").withColumn(
+        SALT, F.when(F.col(SALTS).isNull(), F.lit(0))
+        .otherwise(F.pmod(row_hash, F.col(SALTS))).cast("int")).drop(SALTS)
+    salted_lookup = lookup.join(heavy, keys, "left").withColumn(
+        SALT, F.explode(F.when(F.col(SALTS).isNull(), F.array(F.lit(0)))
+                        .otherwise(F.sequence(F.lit(0), F.col(SALTS) - 1)))).drop(SALTS)
+    return salted_big.join(salted_lookup, [*keys, SALT], how).drop(SALT)
