@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import HOT_KEY_ROWS
 from tillroll.functions import month_label
+from tillroll.operators.resolve import phone_lookup
 from tillroll.operators.skew import lookup_join
 
 
@@ -63,3 +64,30 @@ def order_line_conflicts(order_master: DataFrame) -> DataFrame:
     )
     return per_order.where((F.col("amount_values") > 1) | (F.col("time_values") > 1)
                            | (F.col("phone_values") > 1))
+
+
+def stale_warehouse_links(orders: DataFrame, customers: DataFrame,
+                          min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Orders whose stored customer differs from the customer their phone resolves to now.
+
+    The stored customer_id was resolved at load time; phones change since.
+    A reload would re-link exactly these orders (null on either side counts).
+    """
+    lookup = phone_lookup(customers).select(
+        "mobile_number", F.col("customer_id").alias("resolved_customer_id"))
+    joined = lookup_join(orders.select("order_id", "mobile_number", "customer_id"), lookup,
+                         ["mobile_number"], "left", min_rows)
+    return (joined.where(~F.col("customer_id").eqNullSafe(F.col("resolved_customer_id")))
+            .select("order_id", "mobile_number", F.col("customer_id").alias("stored_customer_id"),
+                    "resolved_customer_id"))
+
+
+def late_line_lag(cleaned_orders: DataFrame, late_days: int = 2) -> DataFrame:
+    """Per arrival date: cleaned lines landed, lines landed ``late_days`` or more
+    days after their order time, and the longest lag in days."""
+    lag = F.datediff(F.to_date("arrived_at"), F.to_date("order_date_time"))
+    return (cleaned_orders.groupBy(F.to_date("arrived_at").alias("arrival_date"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count(F.when(lag >= late_days, 1)).alias("late_lines"),
+                 F.max(lag).cast("int").alias("max_lag_days"))
+            .orderBy("arrival_date"))
