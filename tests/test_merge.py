@@ -34,7 +34,7 @@ def test_latest_record_wins_whole(spark, plan_rows):
         ("a.csv", 1, T1, "C2", "Bob", "4", "South", None),
         ("a.csv", 2, T1, "c2", "bob", "4", "South", None),
     ], CLEAN_CUST)
-    out = merge_customer_master(master, feed, plan_rows)
+    out = merge_customer_master(master, feed, plan_rows, True)
     assert _rows(out, ["customer_id", "customer_name", "mobile_number", "region"]) == [
         ("C1", "Ann B", "2", None), ("C2", "Bob", "4", "South"), ("C9", "Old", "9", "West"),
         ("c2", "bob", "4", "South")]
@@ -46,7 +46,7 @@ def test_merge_is_idempotent_and_order_independent(spark, plan_rows):
     f2 = spark.createDataFrame([("b.csv", 1, T2, "C1", "A2", "1", "Y", None)], CLEAN_CUST)
     cols = ["customer_id", "customer_name", "mobile_number", "region"]
     def m(a, b):
-        return merge_customer_master(a, b, plan_rows)
+        return merge_customer_master(a, b, plan_rows, True)
 
     one_run = m(master, f1.unionByName(f2))
     in_order = m(m(master, f1), f2)
@@ -84,7 +84,7 @@ def test_null_sku_is_a_key_value_and_old_lines_survive(spark, plan_rows):
         "file_name string, record_no int, arrived_at timestamp_ntz, order_id string, "
         "mobile_number string, order_date_time timestamp_ntz, sku_id string, sku_count int, "
         "total_amount decimal(18,2)")
-    out = _rows(merge_order_master(master, feed, plan_rows), ["order_id", "sku_id", "total_amount"])
+    out = _rows(merge_order_master(master, feed, plan_rows, True), ["order_id", "sku_id", "total_amount"])
     assert out == [("O1", "S1", Decimal("80.00")), ("O1", "S2", Decimal("100.00")),
                    ("O2", None, Decimal("7.00"))]
 

@@ -39,8 +39,8 @@ def test_merging_in_any_grouping_gives_one_master(spark, recs, cut):
     late = feed.where(f"file_name >= 'f{cut}.csv'")
     early = feed.where(f"file_name < 'f{cut}.csv'")
     for plan_rows in (0, 1_000_000):
-        stepwise = merge_customer_master(merge_customer_master(master, late, plan_rows), early,
-                                         plan_rows)
+        stepwise = merge_customer_master(merge_customer_master(master, late, plan_rows, True),
+                                         early, plan_rows, True)
         assert sorted(map(tuple, stepwise.select(*cols).collect()), key=str) == whole
 
 

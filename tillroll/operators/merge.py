@@ -13,12 +13,14 @@ The keep-last itself is a grouped ``max`` over ``struct(_pos, row...)``:
 partial aggregation collapses repeated keys before the shuffle, so even a key
 that holds a large share of the rows never lands whole in one task.
 
-Merging a batch into a large master has two plans. When the batch reduces to
-a bounded number of keys (counted, and compared with ``BROADCAST_MERGE_ROWS``)
+Merging a batch into a large master has two plans. When the master is known
+to hold one row per key (it was written by a merge) and the batch reduces to
+a bounded number of keys (counted, and compared with ``BROADCAST_MERGE_ROWS``),
 those keys and positions are broadcast and the master is streamed past them
 once, never shuffled; superseded master rows drop out and the batch rows are
-added. Larger batches union with the master and keep the last row per key
-through one shuffle.
+added. Otherwise the batch is unioned with the master and the last row per
+key is kept through one shuffle, which also collapses repeated keys of a
+master that came from elsewhere.
 """
 
 from __future__ import annotations
@@ -70,15 +72,17 @@ def keep_last(df: DataFrame, keys: Sequence[str], pos: str = POS) -> DataFrame:
 
 
 def merge_keep_last(master: DataFrame, batch: DataFrame, keys: Sequence[str],
-                    broadcast_rows: int = BROADCAST_MERGE_ROWS) -> DataFrame:
+                    broadcast_rows: int = BROADCAST_MERGE_ROWS,
+                    master_unique: bool = False) -> DataFrame:
     """Keep-last merge of positioned ``batch`` rows into positioned ``master`` rows.
 
-    Equal to ``keep_last(master ∪ batch)``. A batch of at most
-    ``broadcast_rows`` keys is merged without shuffling the master.
+    Equal to ``keep_last(master ∪ batch)``. When ``master_unique`` says the
+    master holds one row per key, a batch of at most ``broadcast_rows`` keys
+    is merged without shuffling the master.
     """
     keys = list(keys)
     latest = keep_last(batch, keys)
-    if broadcast_rows > 0 and latest.count() <= broadcast_rows:
+    if master_unique and broadcast_rows > 0 and latest.count() <= broadcast_rows:
         return _merge_by_broadcast(master, latest, keys)
     return keep_last(master.unionByName(latest), keys)
 
@@ -113,15 +117,17 @@ def customer_feed_rows(cleaned_feed: DataFrame) -> DataFrame:
 
 
 def merge_customer_master(master: DataFrame, cleaned_feed: DataFrame,
-                          broadcast_rows: int = BROADCAST_MERGE_ROWS) -> DataFrame:
+                          broadcast_rows: int = BROADCAST_MERGE_ROWS,
+                          master_unique: bool = False) -> DataFrame:
     """Merge cleaned customer records into the customer master.
 
     One row per customer_id in either input; the latest record wins whole,
     nulls included; nothing is deleted. ``email`` is not kept. The result
-    carries ``_pos`` for later merges.
+    carries ``_pos`` for later merges. ``master_unique`` marks a master written
+    by an earlier merge (one row per key), which allows the broadcast plan.
     """
     return merge_keep_last(customer_master_rows(master), customer_feed_rows(cleaned_feed),
-                           CUSTOMER_KEY, broadcast_rows)
+                           CUSTOMER_KEY, broadcast_rows, master_unique)
 
 
 # ------------------------------------------------------------------- orders
@@ -142,14 +148,16 @@ def order_feed_rows(cleaned_feed: DataFrame) -> DataFrame:
 
 
 def merge_order_master(master: DataFrame, cleaned_feed: DataFrame,
-                       broadcast_rows: int = BROADCAST_MERGE_ROWS) -> DataFrame:
+                       broadcast_rows: int = BROADCAST_MERGE_ROWS,
+                       master_unique: bool = False) -> DataFrame:
     """Merge cleaned order lines into the order-line master on (order_id, sku_id).
 
     A null sku_id counts as a value. The latest line wins whole; lines left
     out of a re-sent order survive; adding a line never changes another.
+    ``master_unique`` is as for ``merge_customer_master``.
     """
     return merge_keep_last(order_master_rows(master), order_feed_rows(cleaned_feed),
-                           ORDER_LINE_KEY, broadcast_rows)
+                           ORDER_LINE_KEY, broadcast_rows, master_unique)
 
 
 # ------------------------------------------------------------------ changes

@@ -62,6 +62,8 @@ def ingest_feeds(spark: SparkSession, store: TableStore, customer_feed: DataFram
     require_columns(customer_feed, CUSTOMER_REQUIRED, "customer feed")
     require_columns(order_feed, ORDER_REQUIRED, "order feed")
     tx = store.begin()
+    customers_stored = customer_master is None
+    orders_stored = order_master is None
     if customer_master is None:
         customer_master = _current_or_empty(tx, CUSTOMERS, customer_feed)
     if order_master is None:
@@ -69,9 +71,10 @@ def ingest_feeds(spark: SparkSession, store: TableStore, customer_feed: DataFram
 
     cleaned_customers = clean_customer_feed(customer_feed).checkpoint(eager=True)
     cleaned_orders = clean_order_feed(order_feed).checkpoint(eager=True)
-    customer_rows = _write_counted(tx, CUSTOMERS,
-                                   merge_customer_master(customer_master, cleaned_customers))
-    order_rows = _write_counted(tx, ORDER_LINES, merge_order_master(order_master, cleaned_orders))
+    customer_rows = _write_counted(tx, CUSTOMERS, merge_customer_master(
+        customer_master, cleaned_customers, master_unique=customers_stored))
+    order_rows = _write_counted(tx, ORDER_LINES, merge_order_master(
+        order_master, cleaned_orders, master_unique=orders_stored))
 
     c = summarise_file_counts(customer_file_counts(customer_feed, cleaned_customers),
                               CUSTOMERS).first()
