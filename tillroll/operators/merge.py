@@ -170,12 +170,13 @@ def customer_master_changes(master: DataFrame, cleaned_feed: DataFrame) -> DataF
     """What a customer merge would change: inserts, and per-field updates.
 
     Only customers present in the feed can change, so the feed is reduced to
-    its latest record per customer first and compared with the master rows
-    for those customers; a stored master row positioned later than the feed
-    record keeps its values and gives no change.
+    its latest record per customer first and compared with the master's row
+    for that customer (its last row, should the master repeat a key); a
+    stored master row positioned later than the feed record keeps its values
+    and gives no change.
     """
     latest = keep_last(customer_feed_rows(cleaned_feed), CUSTOMER_KEY)
-    old = customer_master_rows(master).select(
+    old = keep_last(customer_master_rows(master), CUSTOMER_KEY).select(
         "customer_id", *[F.col(c).alias(f"old_{c}") for c in CUSTOMER_MASTER_COLUMNS[1:]],
         F.col(POS).alias("old_pos"), F.lit(True).alias("_in_master"))
     pair = latest.join(old, "customer_id", "left")
@@ -201,7 +202,7 @@ def customer_master_changes(master: DataFrame, cleaned_feed: DataFrame) -> DataF
 def order_master_changes(master: DataFrame, cleaned_feed: DataFrame) -> DataFrame:
     """What an order-line merge would change: new line keys and re-sent lines that differ."""
     latest = keep_last(order_feed_rows(cleaned_feed), ORDER_LINE_KEY)
-    old = order_master_rows(master).select(
+    old = keep_last(order_master_rows(master), ORDER_LINE_KEY).select(
         "order_id", "sku_id",
         *[F.col(c).alias(f"old_{c}") for c in ORDER_MASTER_COLUMNS if c not in ORDER_LINE_KEY],
         F.col(POS).alias("old_pos"), F.lit(True).alias("_in_master"))
