@@ -126,3 +126,29 @@ def test_sql_runner_binds_arguments(spark):
     t = spark.createDataFrame([(1,), (2,), (3,)], "x int")
     rows = run_sql(spark, "SELECT x FROM t WHERE x > :lo ORDER BY x", {"t": t}, {"lo": 1}).collect()
     assert [r.x for r in rows] == [2, 3]
+
+
+def test_second_ingest_rewrites_only_touched_buckets(spark):
+    from tillroll.operators.merge import merge_order_master
+    from tillroll.plans.ingest import empty_customer_master, empty_order_master
+    # Made-up feeds: a first day of 40 orders, then a small correction batch.
+    day1 = spark.createDataFrame(
+        [("o1.xml", i + 1, T, f"O{i}", "600", "2025-01-01", f"S{i % 3}", "1", "10") for i in range(40)],
+        ORD_FEED)
+    day2 = spark.createDataFrame(
+        [("o2.xml", 1, T + dt.timedelta(days=1), "O3", "600", "2025-01-02", "S0", "1", "12"),
+         ("o2.xml", 2, T + dt.timedelta(days=1), "O99", "601", "2025-01-02", None, "1", "5")],
+        ORD_FEED)
+    cust = spark.createDataFrame([], CUST_FEED)
+    store = TableStore(spark, fresh("store"))
+    ingest_feeds(spark, store, cust, day1, empty_customer_master(spark), empty_order_master(spark))
+    first = store.latest().tables["order_lines"]
+    ingest_feeds(spark, store, cust, day2)
+    second = store.latest().tables["order_lines"]
+    changed = [b for b, p in second.parts.items() if first.parts.get(b) != p]
+    assert 1 <= len(changed) <= 2 < len(second.parts)
+    from tillroll.operators.clean import clean_order_feed
+    expected = merge_order_master(empty_order_master(spark), clean_order_feed(day1.unionByName(day2)))
+    cols = ["order_id", "sku_id", "total_amount", "order_date_time"]
+    got = sorted(map(tuple, store.read("order_lines").select(*cols).collect()), key=str)
+    assert got == sorted(map(tuple, expected.select(*cols).collect()), key=str)

@@ -83,11 +83,17 @@ def merge_keep_last(master: DataFrame, batch: DataFrame, keys: Sequence[str],
     keys = list(keys)
     latest = keep_last(batch, keys)
     if master_unique and broadcast_rows > 0 and latest.count() <= broadcast_rows:
-        return _merge_by_broadcast(master, latest, keys)
+        return merge_by_broadcast(master, latest, keys)
     return keep_last(master.unionByName(latest), keys)
 
 
-def _merge_by_broadcast(master: DataFrame, latest: DataFrame, keys: list[str]) -> DataFrame:
+def merge_by_broadcast(master: DataFrame, latest: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge ``latest`` (one row per key, few keys) into a master with one row per key.
+
+    The batch keys and positions are broadcast and the master is streamed past
+    them, so the master is never shuffled: master rows a batch row supersedes
+    drop out, and batch rows that a later master row beats are left out.
+    """
     probe = latest.select(*[F.col(k).alias(f"_b_{k}") for k in keys], F.col(POS).alias("_b_pos"))
     cond = None
     for k in keys:

@@ -12,8 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import CUSTOMER_REQUIRED, ORDER_REQUIRED
 from tillroll.operators.clean import (
@@ -21,7 +20,11 @@ from tillroll.operators.clean import (
     summarise_file_counts,
 )
 from tillroll.operators.common import require_columns
-from tillroll.operators.merge import merge_customer_master, merge_order_master
+from tillroll.config import CUSTOMER_KEY, ORDER_LINE_KEY
+from tillroll.operators.merge import (
+    customer_feed_rows, customer_master_rows, order_feed_rows, order_master_rows,
+)
+from tillroll.plans.incremental import merge_into_store
 from tillroll.sources.landed import (
     customer_files_missing_columns, landed_customer_records, landed_order_records,
     order_files_missing_columns,
@@ -43,13 +46,6 @@ class IngestResult:
     skipped: DataFrame | None = None
 
 
-def _write_counted(tx, name: str, df: DataFrame) -> int:
-    """Write a table and count its rows in the same pass (metrics of the write's final stage)."""
-    obs = Observation(f"rows_{name}")
-    tx.write(name, df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get["rows"])
-
-
 def ingest_feeds(spark: SparkSession, store: TableStore, customer_feed: DataFrame,
                  order_feed: DataFrame, customer_master: DataFrame | None = None,
                  order_master: DataFrame | None = None) -> IngestResult:
@@ -57,24 +53,25 @@ def ingest_feeds(spark: SparkSession, store: TableStore, customer_feed: DataFram
 
     ``customer_master`` / ``order_master`` are the masters before the run;
     when omitted, the store's latest committed masters are used (or empty
-    ones for a new store).
+    ones for a new store), and only the key buckets the feeds touch are
+    rewritten.
     """
     require_columns(customer_feed, CUSTOMER_REQUIRED, "customer feed")
     require_columns(order_feed, ORDER_REQUIRED, "order feed")
     tx = store.begin()
-    customers_stored = customer_master is None
-    orders_stored = order_master is None
-    if customer_master is None:
-        customer_master = _current_or_empty(tx, CUSTOMERS, customer_feed)
-    if order_master is None:
-        order_master = _current_or_empty(tx, ORDER_LINES, order_feed)
+    if customer_master is None and tx.parts(CUSTOMERS) is None:
+        customer_master = empty_customer_master(spark)
+    if order_master is None and tx.parts(ORDER_LINES) is None:
+        order_master = empty_order_master(spark)
 
     cleaned_customers = clean_customer_feed(customer_feed).checkpoint(eager=True)
     cleaned_orders = clean_order_feed(order_feed).checkpoint(eager=True)
-    customer_rows = _write_counted(tx, CUSTOMERS, merge_customer_master(
-        customer_master, cleaned_customers, master_unique=customers_stored))
-    order_rows = _write_counted(tx, ORDER_LINES, merge_order_master(
-        order_master, cleaned_orders, master_unique=orders_stored))
+    merge_into_store(tx, CUSTOMERS, customer_feed_rows(cleaned_customers), CUSTOMER_KEY,
+                     None if customer_master is None else customer_master_rows(customer_master))
+    merge_into_store(tx, ORDER_LINES, order_feed_rows(cleaned_orders), ORDER_LINE_KEY,
+                     None if order_master is None else order_master_rows(order_master))
+    customer_rows = tx.read(CUSTOMERS).count()
+    order_rows = tx.read(ORDER_LINES).count()
 
     c = summarise_file_counts(customer_file_counts(customer_feed, cleaned_customers),
                               CUSTOMERS).first()
@@ -87,15 +84,6 @@ def ingest_feeds(spark: SparkSession, store: TableStore, customer_feed: DataFram
     return IngestResult(counts, version)
 
 
-def _current_or_empty(tx, name: str, feed: DataFrame) -> DataFrame:
-    try:
-        return tx.read(name)
-    except KeyError:
-        if name == CUSTOMERS:
-            return empty_customer_master(feed.sparkSession)
-        return empty_order_master(feed.sparkSession)
-
-
 def empty_customer_master(spark: SparkSession) -> DataFrame:
     """A customer master with no rows."""
     return spark.createDataFrame(
