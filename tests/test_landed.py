@@ -96,3 +96,21 @@ def test_upsert_statement():
                    "customer_name, region FROM customers_stage ON DUPLICATE KEY UPDATE "
                    "customer_name = VALUES(customer_name), region = VALUES(region)")
     assert len(hash_range_predicates("order_id", 4)) == 4
+
+
+def test_xml_text_forms(spark):
+    # Made-up order file with CDATA, a numeric entity, an extra element and an empty element.
+    body = ("<orders><order><order_id><![CDATA[A<1>]]></order_id><mobile_number>&#57;8</mobile_number>"
+            "<order_date_time>2025-01-01</order_date_time><note>x</note><sku_id></sku_id></order>"
+            "</orders>")
+    files = spark.createDataFrame([("landing/o.xml", "orders", T, len(body), body)], SCHEMA)
+    r = parse_order_xml_strict(files).collect()[0]
+    assert (r.record_no, r.order_id, r.mobile_number, r.sku_id, r.sku_count) == (1, "A<1>", "98", "", None)
+
+
+def test_csv_without_final_newline_and_lf_only(spark):
+    body = "customer_id,mobile_number\nC1,1\nC2,2"
+    files = spark.createDataFrame([("landing/c.csv", "customers", T, len(body), body)], SCHEMA)
+    got = [(r.line_no, r.customer_id, r.mobile_number, r.region) for r in
+           parse_customer_csv_files(files).orderBy("line_no").collect()]
+    assert got == [(1, "C1", "1", None), (2, "C2", "2", None)]

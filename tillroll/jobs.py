@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from tillroll.config import (
     CUSTOMER_MASTER_COLUMNS, DEFAULT_LIMIT, DEFAULT_TZ, ORDER_MASTER_COLUMNS,
 )
+from tillroll.functions import (
+    digits_only, parse_amount, parse_local_timestamp, parse_quantity, tidy_label,
+)
 from tillroll.operators import audits, clean, kpis, merge, resolve, warehouse
 from tillroll.plans import ingest, load, report
 from tillroll.session import ensure_checkpoint_dir, fresh_work_dir
@@ -76,7 +79,6 @@ def feed_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw phone text of both feeds with its digits-only form."""
-    from tillroll.functions import digits_only
     raw = (_t(spark, tables_dir, "customer_feed").select("mobile_number")
            .unionByName(_t(spark, tables_dir, "order_feed").select("mobile_number"))
            .where(F.col("mobile_number").isNotNull()).distinct())
@@ -86,7 +88,6 @@ def normalize_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def title_case_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw name and region with its cleaned form."""
-    from tillroll.functions import tidy_label
     feed = _t(spark, tables_dir, "customer_feed")
     raw = (feed.select(F.lit("customer_name").alias("field"),
                        F.col("customer_name").alias("raw_value"))
@@ -98,7 +99,6 @@ def title_case_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_order_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw order time text with its parsed wall-clock timestamp."""
-    from tillroll.functions import parse_local_timestamp
     raw = (_t(spark, tables_dir, "order_feed").select(F.col("order_date_time").alias("raw_value"))
            .where(F.col("raw_value").isNotNull()).distinct())
     return raw.select("raw_value", parse_local_timestamp("raw_value").alias("parsed"))
@@ -106,7 +106,6 @@ def parse_order_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_order_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw amount and quantity text with its lenient parse."""
-    from tillroll.functions import parse_amount, parse_quantity
     feed = _t(spark, tables_dir, "order_feed")
     amounts = (feed.select(F.col("total_amount").alias("raw_value"))
                .where(F.col("raw_value").isNotNull()).distinct()
