@@ -43,5 +43,7 @@ HOT_KEY_ROWS = 1_000_000
 BROADCAST_MERGE_ROWS = 1_000_000
 
 # Masters in the store are split into this many buckets by a hash of their
-# key, so a merge rewrites only the buckets its batch touches.
-MASTER_BUCKETS = 64
+# key, so a merge rewrites only the buckets its batch touches. The session
+# setting tillroll.master.buckets overrides it; pick about one bucket per
+# gigabyte of master.
+MASTER_BUCKETS = 16

@@ -40,9 +40,14 @@ def _clustered_keep_last(rows: DataFrame, keys: list[str], buckets: int) -> Data
     return keep_last(bucketed, [BUCKET, *keys])
 
 
+def master_buckets(spark) -> int:
+    """Bucket count for stored masters: the session setting, else the default."""
+    return int(spark.conf.get("tillroll.master.buckets", None) or MASTER_BUCKETS)
+
+
 def merge_into_store(tx: Transaction, table: str, batch_rows: DataFrame, keys: Sequence[str],
                      initial_master: DataFrame | None = None,
-                     buckets: int = MASTER_BUCKETS,
+                     buckets: int | None = None,
                      broadcast_rows: int = BROADCAST_MERGE_ROWS) -> list[int]:
     """Merge positioned ``batch_rows`` into ``table``; return the buckets rewritten.
 
@@ -53,6 +58,7 @@ def merge_into_store(tx: Transaction, table: str, batch_rows: DataFrame, keys: S
     merged by broadcasting them past the master's rows, with no shuffle.
     """
     keys = list(keys)
+    buckets = buckets or master_buckets(batch_rows.sparkSession)
     latest = keep_last(batch_rows, keys)
     stored = tx.parts(table)
     if initial_master is None and stored is not None and stored.buckets == buckets:
