@@ -33,19 +33,58 @@ def _tokens_to_null(feed: DataFrame, data_cols: tuple[str, ...]) -> DataFrame:
     return feed.select(*META, *[null_if_token(c).alias(c) for c in data_cols])
 
 
-def _first_copy_per_file(df: DataFrame, data_cols: tuple[str, ...]) -> DataFrame:
-    """Within a file, rows equal in every data column (nulls equal) keep the smallest record_no."""
-    first = df.groupBy("file_name", *data_cols).agg(
+def _group_copies(df: DataFrame, data_cols: tuple[str, ...]) -> DataFrame:
+    """Within a file, rows equal in every data column (nulls equal) form one group
+    that keeps the smallest record_no and counts its rows."""
+    return df.groupBy("file_name", "_dropped", *data_cols).agg(
         F.min("record_no").alias("record_no"),
-        F.min_by("arrived_at", "record_no").alias("arrived_at"))
-    return first.select("file_name", "record_no", "arrived_at", *data_cols)
+        F.min_by("arrived_at", "record_no").alias("arrived_at"),
+        F.count(F.lit(1)).alias("_rows"))
+
+
+def cleaned_from_groups(groups: DataFrame, data_cols: tuple[str, ...]) -> DataFrame:
+    """The cleaned feed: the kept groups, one row per surviving record."""
+    return groups.where(~F.col("_dropped")).select(*META, *data_cols)
+
+
+def file_counts_from_groups(groups: DataFrame, feed_name: str) -> DataFrame:
+    """Per file: rows read, dropped by cleaning, removed as copies, and kept."""
+    per_file = groups.groupBy("file_name").agg(
+        F.min("arrived_at").alias("arrived_at"),
+        F.sum("_rows").cast("bigint").alias("rows_read"),
+        F.coalesce(F.sum(F.when(F.col("_dropped"), F.col("_rows"))), F.lit(0)).cast("bigint")
+        .alias("rows_dropped"),
+        F.count(F.when(~F.col("_dropped"), 1)).alias("rows_kept"))
+    return per_file.select(
+        F.lit(feed_name).alias("feed"), "file_name", "arrived_at", "rows_read", "rows_dropped",
+        (F.col("rows_read") - F.col("rows_dropped") - F.col("rows_kept")).alias("rows_duplicate"),
+        "rows_kept")
 
 
 # ---------------------------------------------------------------- customers
 
-def _customer_drop_reason() -> Column:
-    return (F.when(F.col("customer_id").isNull(), F.lit("null_customer_id"))
-            .when(F.col("mobile_number").isNull(), F.lit("null_mobile_number")))
+def customer_feed_groups(feed: DataFrame) -> DataFrame:
+    """One row per distinct cleaned record of a file, plus one per file for dropped rows.
+
+    Columns: the cleaned record (first ``record_no`` and its ``arrived_at``),
+    ``_dropped`` and ``_rows`` (how many landed rows the group stands for).
+    Dropped rows keep no values, so a file's dropped rows form one group.
+    Both the cleaned feed and the per-file counts come from this one pass.
+    """
+    require_columns(feed, CUSTOMER_REQUIRED, "customer feed")
+    raw = _tokens_to_null(feed, CUSTOMER_DATA_COLUMNS)
+    dropped = raw["customer_id"].isNull() | raw["mobile_number"].isNull()
+    normal = raw.select(
+        *META,
+        dropped.alias("_dropped"),
+        *[F.when(~dropped, value).alias(name) for name, value in (
+            ("customer_id", F.col("customer_id")),
+            ("customer_name", tidy_label("customer_name")),
+            ("mobile_number", digits_only("mobile_number")),
+            ("region", tidy_label("region")),
+            ("email", F.col("email")))],
+    )
+    return _group_copies(normal, CUSTOMER_DATA_COLUMNS)
 
 
 def clean_customer_feed(feed: DataFrame) -> DataFrame:
@@ -57,19 +96,7 @@ def clean_customer_feed(feed: DataFrame) -> DataFrame:
     null; customer_id and email are kept as landed. Within a file, copies of
     a record keep the smallest record_no.
     """
-    require_columns(feed, CUSTOMER_REQUIRED, "customer feed")
-    raw = _tokens_to_null(feed, CUSTOMER_DATA_COLUMNS)
-    kept = raw.where(F.col("customer_id").isNotNull() & F.col("mobile_number").isNotNull())
-    normal = kept.select(
-        *META,
-        "customer_id",
-        tidy_label("customer_name").alias("customer_name"),
-        digits_only("mobile_number").alias("mobile_number"),
-        tidy_label("region").alias("region"),
-        "email",
-    )
-    out = _first_copy_per_file(normal, CUSTOMER_DATA_COLUMNS)
-    return out.select(*META, *CUSTOMER_DATA_COLUMNS)
+    return cleaned_from_groups(customer_feed_groups(feed), CUSTOMER_DATA_COLUMNS)
 
 
 def rejected_customer_rows(feed: DataFrame) -> DataFrame:
@@ -96,6 +123,27 @@ def _order_drop_reason() -> Column:
             .when(F.col("_ts").isNull(), F.lit("bad_order_date_time")))
 
 
+def order_feed_groups(feed: DataFrame) -> DataFrame:
+    """As ``customer_feed_groups``, for order lines (a line without id, phone or
+    a parsable time is dropped)."""
+    require_columns(feed, ORDER_REQUIRED, "order feed")
+    raw = _tokens_to_null(feed, ORDER_DATA_COLUMNS)
+    timed = raw.withColumn("_ts", parse_local_timestamp("order_date_time"))
+    dropped = _order_drop_reason().isNotNull()
+    normal = timed.select(
+        *META,
+        dropped.alias("_dropped"),
+        *[F.when(~dropped, value).alias(name) for name, value in (
+            ("order_id", F.col("order_id")),
+            ("mobile_number", digits_only("mobile_number")),
+            ("order_date_time", F.col("_ts")),
+            ("sku_id", F.col("sku_id")),
+            ("sku_count", parse_quantity("sku_count")),
+            ("total_amount", parse_amount("total_amount")))],
+    )
+    return _group_copies(normal, ORDER_DATA_COLUMNS)
+
+
 def clean_order_feed(feed: DataFrame) -> DataFrame:
     """Clean raw order lines.
 
@@ -105,21 +153,7 @@ def clean_order_feed(feed: DataFrame) -> DataFrame:
     values become null, the line stays); order_id and sku_id are kept as
     landed. Within a file, copies of a line keep the smallest record_no.
     """
-    require_columns(feed, ORDER_REQUIRED, "order feed")
-    raw = _tokens_to_null(feed, ORDER_DATA_COLUMNS)
-    timed = raw.withColumn("_ts", parse_local_timestamp("order_date_time"))
-    kept = timed.where(_order_drop_reason().isNull())
-    normal = kept.select(
-        *META,
-        "order_id",
-        digits_only("mobile_number").alias("mobile_number"),
-        F.col("_ts").alias("order_date_time"),
-        "sku_id",
-        parse_quantity("sku_count").alias("sku_count"),
-        parse_amount("total_amount").alias("total_amount"),
-    )
-    out = _first_copy_per_file(normal, ORDER_DATA_COLUMNS)
-    return out.select(*META, *ORDER_DATA_COLUMNS)
+    return cleaned_from_groups(order_feed_groups(feed), ORDER_DATA_COLUMNS)
 
 
 def rejected_order_lines(feed: DataFrame) -> DataFrame:
@@ -146,44 +180,14 @@ def rejected_order_lines(feed: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- counts
 
-def _dropped_flag_customers(feed: DataFrame) -> DataFrame:
-    raw = _tokens_to_null(feed, CUSTOMER_DATA_COLUMNS)
-    return raw.select("file_name", "arrived_at",
-                      _customer_drop_reason().isNotNull().alias("_dropped"))
-
-
-def _dropped_flag_orders(feed: DataFrame) -> DataFrame:
-    raw = _tokens_to_null(feed, ORDER_DATA_COLUMNS)
-    timed = raw.withColumn("_ts", parse_local_timestamp("order_date_time"))
-    return timed.select("file_name", "arrived_at",
-                        _order_drop_reason().isNotNull().alias("_dropped"))
-
-
-def _per_file_counts(flags: DataFrame, cleaned: DataFrame, feed_name: str) -> DataFrame:
-    read = flags.groupBy("file_name").agg(
-        F.min("arrived_at").alias("arrived_at"),
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count(F.when(F.col("_dropped"), 1)).alias("rows_dropped"),
-    )
-    kept = cleaned.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_kept"))
-    out = read.join(kept, "file_name", "left").fillna(0, subset=["rows_kept"])
-    return out.select(
-        F.lit(feed_name).alias("feed"), "file_name", "arrived_at", "rows_read", "rows_dropped",
-        (F.col("rows_read") - F.col("rows_dropped") - F.col("rows_kept")).alias("rows_duplicate"),
-        "rows_kept",
-    )
-
-
-def customer_file_counts(feed: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
+def customer_file_counts(feed: DataFrame) -> DataFrame:
     """Per customer file: rows read, dropped by cleaning, removed as copies, and kept."""
-    cleaned = clean_customer_feed(feed) if cleaned is None else cleaned
-    return _per_file_counts(_dropped_flag_customers(feed), cleaned, "customers")
+    return file_counts_from_groups(customer_feed_groups(feed), "customers")
 
 
-def order_file_counts(feed: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
+def order_file_counts(feed: DataFrame) -> DataFrame:
     """Per order file: rows read, dropped by cleaning, removed as copies, and kept."""
-    cleaned = clean_order_feed(feed) if cleaned is None else cleaned
-    return _per_file_counts(_dropped_flag_orders(feed), cleaned, "orders")
+    return file_counts_from_groups(order_feed_groups(feed), "orders")
 
 
 def feed_file_counts(customer_feed: DataFrame, order_feed: DataFrame) -> DataFrame:

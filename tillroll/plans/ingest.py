@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import CUSTOMER_REQUIRED, ORDER_REQUIRED
+from tillroll.config import CUSTOMER_DATA_COLUMNS, ORDER_DATA_COLUMNS
 from tillroll.operators.clean import (
-    clean_customer_feed, clean_order_feed, customer_file_counts, order_file_counts,
+    cleaned_from_groups, customer_feed_groups, file_counts_from_groups, order_feed_groups,
     summarise_file_counts,
 )
 from tillroll.operators.common import require_columns
@@ -64,8 +65,10 @@ def ingest_feeds(spark: SparkSession, store: TableStore, customer_feed: DataFram
     if order_master is None and tx.parts(ORDER_LINES) is None:
         order_master = empty_order_master(spark)
 
-    cleaned_customers = clean_customer_feed(customer_feed).checkpoint(eager=True)
-    cleaned_orders = clean_order_feed(order_feed).checkpoint(eager=True)
+    customer_groups = customer_feed_groups(customer_feed).checkpoint(eager=True)
+    order_groups = order_feed_groups(order_feed).checkpoint(eager=True)
+    cleaned_customers = cleaned_from_groups(customer_groups, CUSTOMER_DATA_COLUMNS)
+    cleaned_orders = cleaned_from_groups(order_groups, ORDER_DATA_COLUMNS)
     merge_into_store(tx, CUSTOMERS, customer_feed_rows(cleaned_customers), CUSTOMER_KEY,
                      None if customer_master is None else customer_master_rows(customer_master))
     merge_into_store(tx, ORDER_LINES, order_feed_rows(cleaned_orders), ORDER_LINE_KEY,
@@ -73,9 +76,10 @@ def ingest_feeds(spark: SparkSession, store: TableStore, customer_feed: DataFram
     customer_rows = tx.read(CUSTOMERS).count()
     order_rows = tx.read(ORDER_LINES).count()
 
-    c = summarise_file_counts(customer_file_counts(customer_feed, cleaned_customers),
+    c = summarise_file_counts(file_counts_from_groups(customer_groups, CUSTOMERS),
                               CUSTOMERS).first()
-    o = summarise_file_counts(order_file_counts(order_feed, cleaned_orders), ORDER_LINES).first()
+    o = summarise_file_counts(file_counts_from_groups(order_groups, ORDER_LINES),
+                              ORDER_LINES).first()
     version = tx.commit()
     counts = spark.createDataFrame(
         [(CUSTOMERS, c.rows_read, c.rows_dropped, c.rows_duplicate, c.rows_kept, customer_rows),
