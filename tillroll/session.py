@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "tillroll",
+def build_session(master: str | None = "local[*]", app_name: str = "tillroll",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
@@ -23,8 +23,11 @@ def build_session(master: str = "local[*]", app_name: str = "tillroll",
     Adaptive execution re-plans joins and coalesces partitions at run time,
     including skew-join splitting as a second line of defence.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
