@@ -188,6 +188,27 @@ def approx_monthly_order_trend(lines: DataFrame, rsd: float = 0.005) -> DataFram
             .orderBy("month"))
 
 
+def phone_revenue(lines: DataFrame) -> DataFrame:
+    """Per non-null phone: the sum over orders with a line on it of the order's
+    greatest amount among those lines (null as 0)."""
+    return (order_phone_summary(lines.where(F.col("mobile_number").isNotNull()))
+            .groupBy("mobile_number").agg(F.sum("order_total").alias("phone_revenue")))
+
+
+def region_holders(customers: DataFrame) -> DataFrame:
+    """Per (phone, region): how many customers with a known region hold the phone."""
+    return (_customer_phones(customers).where(F.col("region").isNotNull())
+            .groupBy("mobile_number", "region").agg(F.count(F.lit(1)).alias("holders")))
+
+
+def revenue_by_region(phone_revenues: DataFrame, holders: DataFrame) -> DataFrame:
+    """Regional revenue from per-phone revenue and per-(phone, region) holder counts."""
+    joined = holders.join(phone_revenues, "mobile_number", "inner")
+    return (joined.groupBy("region")
+            .agg(F.sum(F.col("phone_revenue") * F.col("holders")).cast(SUM_TYPE).alias("revenue"))
+            .orderBy("region"))
+
+
 def regional_revenue_known_regions(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Master revenue by customer region; unmatched orders and null regions dropped.
 
@@ -195,14 +216,7 @@ def regional_revenue_known_regions(lines: DataFrame, customers: DataFrame) -> Da
     phone is summed first and then multiplied by the number of holders of
     each region, so no line is ever fanned out.
     """
-    per_phone = (order_phone_summary(lines.where(F.col("mobile_number").isNotNull()))
-                 .groupBy("mobile_number").agg(F.sum("order_total").alias("phone_revenue")))
-    holders = (_customer_phones(customers).where(F.col("region").isNotNull())
-               .groupBy("mobile_number", "region").agg(F.count(F.lit(1)).alias("holders")))
-    joined = holders.join(per_phone, "mobile_number", "inner")
-    return (joined.groupBy("region")
-            .agg(F.sum(F.col("phone_revenue") * F.col("holders")).cast(SUM_TYPE).alias("revenue"))
-            .orderBy("region"))
+    return revenue_by_region(phone_revenue(lines), region_holders(customers))
 
 
 def top_spenders_30d_compact(lines: DataFrame, customers: DataFrame,
