@@ -64,9 +64,11 @@ def merge_into_store(tx: Transaction, table: str, batch_rows: DataFrame, keys: S
     if initial_master is None and stored is not None and stored.buckets == buckets:
         ensure_checkpoint_dir(batch_rows.sparkSession)
         latest = latest.checkpoint(eager=True)
-        touched = [r[0] for r in latest.select(key_bucket(keys, buckets)).distinct().collect()]
+        per_bucket = (latest.groupBy(key_bucket(keys, buckets).alias(BUCKET))
+                      .agg(F.count(F.lit(1)).alias("n")).collect())
+        touched = [r[BUCKET] for r in per_bucket]
         master = tx.read(table, buckets=touched)
-        if broadcast_rows > 0 and latest.count() <= broadcast_rows:
+        if broadcast_rows > 0 and sum(r["n"] for r in per_bucket) <= broadcast_rows:
             merged = merge_by_broadcast(master, latest, keys).withColumn(
                 BUCKET, key_bucket(keys, buckets))
         else:
