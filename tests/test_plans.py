@@ -152,3 +152,12 @@ def test_second_ingest_rewrites_only_touched_buckets(spark):
     cols = ["order_id", "sku_id", "total_amount", "order_date_time"]
     got = sorted(map(tuple, store.read("order_lines").select(*cols).collect()), key=str)
     assert got == sorted(map(tuple, expected.select(*cols).collect()), key=str)
+
+
+def test_bucket_sizes_add_up(spark, feeds):
+    from tillroll.sources.store import bucket_sizes
+    store = TableStore(spark, fresh("store"))
+    ingest_feeds(spark, store, *feeds)
+    sizes = bucket_sizes(store, "order_lines").collect()
+    assert sum(r.rows for r in sizes) == store.read("order_lines").count() == 3
+    assert all(r.bucket >= 0 and r.files >= 1 and r.bytes > 0 for r in sizes)
