@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.exact_dedup import exact_duplicates
+from tillroll.llm.language_id import identify_languages
 from tillroll.llm.mixing import mix_sources
+from tillroll.llm.quality import score_quality
 from tillroll.llm.simhash import near_duplicates
 from tillroll.sources.tables import read_table
 
@@ -27,3 +29,14 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of each document."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each document is of good quality."""
+    return score_quality(read_table(spark, tables_dir, "documents"),
+                         read_table(spark, tables_dir, "labels"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of each document."""
+    return identify_languages(read_table(spark, tables_dir, "documents"))
