@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import remainder
+from tillroll.llm.learning import fit
 from tillroll.llm.textgrams import blocks, bucket
 
 #: Documents learned from per language, at most.
@@ -120,6 +121,22 @@ def temperature(odds: np.ndarray, labels: np.ndarray) -> float:
     return float(min(np.geomspace(0.02, 10, 60), key=loss))
 
 
+def train(texts: list[str], langs: list[str], idf: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Names of the languages and the calibrated weights (bucket by language)."""
+    names = sorted(set(langs))
+    labels = np.array([names.index(lang) for lang in langs], int)
+    rows = []
+    for _, counts in whole_counts(texts):
+        for x in weigh(counts, idf):
+            ids = np.flatnonzero(x)
+            rows.append((ids.astype(np.int32), x[ids].astype(np.float32)))
+    test = np.arange(len(rows)) % 5 == 0
+    weights = follow_the_leader([r for r, t in zip(rows, test) if not t], labels[~test],
+                                max(1, len(names)), 1 << BITS)
+    odds = np.array([x @ weights[ids] for (ids, x), t in zip(rows, test) if t])
+    return names, weights / temperature(odds, labels[test])
+
+
 def identify_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
     """``doc_id``, ``held_out``, ``lang_pred`` and ``score`` of every row of ``docs``.
 
@@ -133,23 +150,11 @@ def identify_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     share = F.least(F.lit(1.0), F.lit(per_language) / F.col("n"))
     drawn = usable.select("doc_id", "lang", "text").join(F.broadcast(sizes), "lang").where(
         F.pmod(F.xxhash64("doc_id"), F.lit(_RANGE)) < share * _RANGE)
-    sample = sorted((r["lang"], r["doc_id"], r["text"]) for r in
-                    drawn.select("lang", "doc_id", "text").collect())
-    names = sorted({lang for lang, _, _ in sample})
     seen, n = document_frequencies(usable)
     idf = np.log((1 + n) / (1 + seen)) + 0.05
-    labels = np.array([names.index(lang) for lang, _, _ in sample], int)
-    rows = []
-    for _, counts in whole_counts([text for _, _, text in sample]):
-        for x in weigh(counts, idf):
-            ids = np.flatnonzero(x)
-            rows.append((ids, x[ids]))
-    test = np.arange(len(rows)) % 5 == 0
-    weights = follow_the_leader([r for r, t in zip(rows, test) if not t], labels[~test],
-                                max(1, len(names)), 1 << BITS)
-    odds = np.array([x @ weights[ids] for (ids, x), t in zip(rows, test) if t])
-    weights /= temperature(odds, labels[test])
-    shared = docs.sparkSession.sparkContext.broadcast((idf, weights.astype(np.float64)))
+    names, weights = fit(drawn.withColumnRenamed("lang", "label"),
+                         lambda texts, langs: train(texts, langs, idf))
+    shared = docs.sparkSession.sparkContext.broadcast((idf, weights))
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import remainder
-from tillroll.llm.learning import labelled_sample
+from tillroll.llm.learning import fit, labelled_sample
 from tillroll.llm.textgrams import Block, blocks, bucket
 
 #: Labelled documents to learn from, at most.
@@ -57,27 +57,27 @@ def _counts(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     out = []
     for parts in held:
         ids, n = np.unique(np.concatenate(parts) if parts else np.zeros(0, np.int64), return_counts=True)
-        out.append((ids, (n / max(1, n.sum())).astype(np.float32)))
+        out.append((ids.astype(np.int32), (n / max(1, n.sum())).astype(np.float32)))
     return out
 
 
-def train(sample: list[tuple[str, int]]) -> tuple[np.ndarray, float]:
+def train(texts: list[str], labels: list[int]) -> tuple[np.ndarray, float]:
     """Fit the model; returns the log-odds of class 1 per bucket and its constant part.
 
     With labels of one class only, or none, every text gets the odds of the
     sample (even odds when it is empty).
     """
-    labels = np.array([label for _, label in sample], int)
+    labels = np.array(labels, int)
     prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
     if len(set(labels.tolist())) < 2:
         return np.zeros(1 << BITS, np.float32), prior
-    found = _counts([text for text, _ in sample])
+    found = _counts(texts)
     random = np.random.default_rng(SEED)
     vectors = random.uniform(-1, 1, (1 << BITS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
     layer, constant = np.zeros((DIMENSIONS, 2), np.float32), np.array([0, prior], np.float32)
-    steps, done = EPOCHS * len(sample), 0
+    steps, done = EPOCHS * len(texts), 0
     for _ in range(EPOCHS):
-        for i in random.permutation(len(sample)):
+        for i in random.permutation(len(texts)):
             ids, share = found[i]
             rate = LEARNING_RATE * (1 - done / steps)
             done += 1
@@ -112,7 +112,7 @@ def quality_model(docs: DataFrame, labels: DataFrame, most: int = SAMPLE):
     good quality.
     """
     usable = remainder(F.col("doc_id"), 3) != 1
-    weights, constant = train(labelled_sample(docs, labels, "quality", usable, most))
+    weights, constant = fit(labelled_sample(docs, labels, "quality", usable, most), train)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     @F.pandas_udf("double")

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.llm.decontamination import find_passages
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.language_id import identify_languages
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.quality import score_quality
 from tillroll.llm.simhash import near_duplicates
+from tillroll.llm.toxicity import score_toxicity
 from tillroll.sources.tables import read_table
 
 
@@ -40,3 +42,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of each document."""
     return identify_languages(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each document is toxic."""
+    return score_toxicity(read_table(spark, tables_dir, "documents"),
+                          read_table(spark, tables_dir, "labels"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per benchmark passage found in a document."""
+    return find_passages(read_table(spark, tables_dir, "documents"),
+                         read_table(spark, tables_dir, "benchmark"))

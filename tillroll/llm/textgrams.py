@@ -67,6 +67,11 @@ class Block:
             keep &= ~self.space[inner:inner + len(hashes)]
         return self.row[:len(hashes)][keep], hashes[keep] + np.uint64(n)
 
+    def stretches(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash of the ``n`` characters from each position on, and whether they lie in one text."""
+        hashes = (self.sums[n:] - self.sums[:-n]) * self.down[:len(self.codes) - n + 1]
+        return hashes, self.row[:len(hashes)] == self.row[n - 1:]
+
 
 def _cut(text: str, size: int) -> Iterator[str]:
     at = 0
@@ -79,11 +84,14 @@ def _cut(text: str, size: int) -> Iterator[str]:
 
 
 def blocks(texts: Iterable[str | None], size: int = BLOCK_CHARS,
-           most: int = BLOCK_TEXTS) -> Iterator[Block]:
-    """Blocks of at most ``most`` texts and about ``size`` characters; null counts as empty."""
+           most: int = BLOCK_TEXTS, whole: bool = False) -> Iterator[Block]:
+    """Blocks of at most ``most`` texts and about ``size`` characters; null counts as empty.
+
+    With ``whole``, a text longer than ``size`` is a block of its own instead of several pieces.
+    """
     rows, held, chars = [], [], 0
     for row, text in enumerate(texts):
-        for piece in _cut(text or "", size):
+        for piece in [text or ""] if whole else _cut(text or "", size):
             if held and (chars + len(piece) > size or len(held) >= most):
                 yield Block(rows, held)
                 rows, held, chars = [], [], 0
