@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.llm.decontamination import find_passages
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.language_id import identify_languages
+from tillroll.llm.licence_scan import scan_licences
 from tillroll.llm.mixing import mix_sources
+from tillroll.llm.personal_data import find_personal_data
 from tillroll.llm.quality import score_quality
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.toxicity import score_toxicity
@@ -54,3 +56,13 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per benchmark passage found in a document."""
     return find_passages(read_table(spark, tables_dir, "documents"),
                          read_table(spark, tables_dir, "benchmark"))
+
+
+def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per licence found in a document."""
+    return scan_licences(read_table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mail addresses, IP addresses, card and phone numbers in each document."""
+    return find_personal_data(read_table(spark, tables_dir, "documents"))
