@@ -23,6 +23,7 @@ Items are handled in blocks of bounded size, each against all documents.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -160,15 +161,15 @@ class Group:
             self.keys.append(mine[order])
             self.owners.append(np.array(self.members)[order])
 
-    def candidates(self, codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Pairs of a start and an item whose keys agree in some walk."""
-        pairs = []
+    def candidates(self, codes: np.ndarray, starts: np.ndarray) -> list[tuple[int, int]]:
+        """Pairs of a start and an item whose keys agree in some walk; those that agree in most come first."""
+        votes: Counter[tuple[int, int]] = Counter()
         for walk, keys, owners in zip(self.walks, self.keys, self.owners):
             mine = walk.keys(codes, starts)
             low, high = np.searchsorted(keys, mine), np.searchsorted(keys, mine, "right")
             for i in np.flatnonzero(high > low):
-                pairs += [(int(starts[i]), int(o)) for o in owners[low[i]:high[i]]]
-        return iter(sorted(set(pairs)))
+                votes.update((int(starts[i]), int(o)) for o in owners[low[i]:high[i]])
+        return sorted(votes, key=lambda pair: (-votes[pair], pair))
 
 
 class Finder:
@@ -192,7 +193,7 @@ class Finder:
 
     def find(self, texts: list[str | None]) -> list[tuple[int, int, int, int, int]]:
         """Row, item id, start and end in the plain text, and edits of every passage found."""
-        out: dict[tuple[int, int, int], tuple[int, int, int, int, int]] = {}
+        out: dict[tuple[int, int], list[tuple[int, int, int, int, int]]] = {}
         texts = [plain(t) for t in texts]
         for group, held in zip(self.groups, self._windows(texts)):
             if not held:
@@ -206,7 +207,7 @@ class Finder:
             for at, item in group.candidates(codes, starts):
                 row, first = whose[at]
                 self._check(row, at - first, item, texts[row], out)
-        return sorted(out.values())
+        return sorted(hit for hits in out.values() for hit in hits)
 
     def _windows(self, texts: list[str]) -> list[list[tuple[int, np.ndarray, np.ndarray]]]:
         """Per group: row, codes and window starts of the texts with enough of its grams in a window."""
@@ -232,14 +233,14 @@ class Finder:
     def _check(self, row: int, at: int, item: int, text: str, out: dict) -> None:
         pattern = self.items[item]
         most = allowed_edits(len(pattern))
-        near = at // max(1, len(pattern))
-        if any((row, item, near + d) in out for d in (-1, 0, 1)):
+        if any(start - len(pattern) < at < end for _, _, start, end, _ in out.get((row, item), ())):
             return
         low = max(0, at - most)
         edits, end = find_in(pattern, text[low:at + len(pattern) + 2 * most])
         if edits <= most:
             _, back = find_in(pattern[::-1], text[low:low + end][::-1])
-            out[row, item, near] = (row, self.ids[item], low + end - back, low + end, edits)
+            hit = (row, self.ids[item], low + end - back, low + end, edits)
+            out.setdefault((row, item), []).append(hit)
 
 
 def _original(text: str, start: int, end: int) -> tuple[int, int]:
@@ -261,7 +262,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (character offsets
     in the text) and ``edits``. Null texts hold nothing; null items, and those
     with under 8 letters and digits, are never found. Repeated documents are
-    reported each. Of overlapping finds of one item the first is reported.
+    reported each. Of finds of one item that
+    overlap or nearly do, one is reported.
     """
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
     n_blocks = -(-items.count() // ITEMS_PER_BLOCK) or 1

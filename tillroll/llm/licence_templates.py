@@ -38,6 +38,9 @@ either version 3 of the License, or (at your option) any later version."""),
 License."""),
     ("CC-BY-SA-4.0", """This work is licensed under a Creative Commons Attribution-ShareAlike 4.0
 International License."""),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", """To the extent possible under law, the author has waived all copyright and related
 or neighboring rights to this work."""),
 ]

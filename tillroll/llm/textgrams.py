@@ -61,7 +61,7 @@ class Block:
 
     def grams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Row and hash of every ``n`` characters that hold white space at their ends only."""
-        hashes = (self.sums[n:] - self.sums[:-n]) * self.down[:len(self.codes) - n + 1]
+        hashes = (self.sums[n:] - self.sums[:-n]) * self.down[:max(0, len(self.codes) - n + 1)]
         keep = ~(self.space[:len(hashes)] & self.space[min(n, 2) - 1:][:len(hashes)])
         for inner in range(1, n - 1):
             keep &= ~self.space[inner:inner + len(hashes)]
@@ -69,7 +69,7 @@ class Block:
 
     def stretches(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the ``n`` characters from each position on, and whether they lie in one text."""
-        hashes = (self.sums[n:] - self.sums[:-n]) * self.down[:len(self.codes) - n + 1]
+        hashes = (self.sums[n:] - self.sums[:-n]) * self.down[:max(0, len(self.codes) - n + 1)]
         return hashes, self.row[:len(hashes)] == self.row[n - 1:]
 
 
