@@ -88,3 +88,15 @@ def test_no_python_udf_in_cleaning_plan(spark):
 def test_parse_timestamp_is_stable(spark, value):
     first = _apply(spark, parse_local_timestamp, [value])[0]
     assert _apply(spark, parse_local_timestamp, [first.isoformat(sep=" ")])[0] == first
+
+
+def test_title_casing_twice_changes_nothing(spark):
+    from tillroll.functions.text import title_case_letter_runs
+    names = ["İSTANBUL", "ŉa", "ßen", "ǆep", "aİb", "o'BRIEN", "mary-jane  SMITH", "éCOLE", "a\nb", "ΑΣ", ""]
+    df = spark.createDataFrame([(n,) for n in names], "n string").select(
+        "n", title_case_letter_runs("n").alias("once"))
+    rows = {r["n"]: r for r in df.select("*", title_case_letter_runs("once").alias("twice")).collect()}
+    assert all(r["once"] == r["twice"] for r in rows.values())
+    assert rows["İSTANBUL"]["once"] == "İstanbul"
+    assert rows["o'BRIEN"]["once"] == "O'Brien"
+    assert rows["mary-jane  SMITH"]["once"] == "Mary-Jane  Smith"

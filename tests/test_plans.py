@@ -161,3 +161,34 @@ def test_bucket_sizes_add_up(spark, feeds):
     sizes = bucket_sizes(store, "order_lines").collect()
     assert sum(r.rows for r in sizes) == store.read("order_lines").count() == 3
     assert all(r.bucket >= 0 and r.files >= 1 and r.bytes > 0 for r in sizes)
+
+
+def test_reconciliation_reports_a_difference_of_one_in_thirty_thousand(spark):
+    from pyspark.sql import functions as F
+
+    from tillroll.plans.report import kpi_path_reconciliation
+    customers = spark.createDataFrame([("C1", "Ann", "1", "North")],
+                                      "customer_id string, customer_name string, mobile_number string, region string")
+
+    def orders(n):
+        return spark.range(n).select(
+            F.col("id").alias("line_no"), F.col("id").cast("string").alias("order_id"),
+            F.lit("1").alias("mobile_number"), F.lit("2025-01-02").cast("timestamp_ntz").alias("order_date_time"),
+            F.lit("S").alias("sku_id"), F.lit(1).alias("sku_count"), F.lit("C1").alias("customer_id"),
+            F.lit(1).cast("decimal(18,2)").alias("total_amount"))
+
+    got = kpi_path_reconciliation(orders(30_000), customers, orders(30_001), customers).collect()
+    assert {r["status"] for r in got} == {"differs"}
+
+
+def test_csv_export_keeps_every_character(spark):
+    import tempfile
+
+    from tillroll.sources.exports import read_order_master_csv, write_master_csv
+    ids = [" padded ", 'quo"ted', "back\\slash", "line\nbreak", "", "a,b"]
+    rows = spark.createDataFrame([(i, "1", None, "S", 1, None) for i in ids],
+                                 "order_id string, mobile_number string, order_date_time timestamp_ntz, "
+                                 "sku_id string, sku_count int, total_amount decimal(18,2)")
+    path = tempfile.mkdtemp(prefix="tillroll-csv-") + "/out"
+    write_master_csv(rows, path)
+    assert {r["order_id"] for r in read_order_master_csv(spark, path).collect()} == set(ids)

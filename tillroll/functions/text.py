@@ -11,9 +11,9 @@ from tillroll.config import NULL_TOKENS
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
 # Every character that is not a Unicode decimal digit.
 _NON_DIGIT = r"(?U)\D"
-# One non-letter character, and one followed by the space put after it.
-_NON_LETTER = r"(\P{L})"
-_NON_LETTER_SPACE = r"(\P{L}) "
+# Maximal runs of letters, and of anything else.
+_LETTER_RUNS = r"(?s)\p{L}+|\P{L}+"
+_PLAIN = r"^[A-Za-z ]*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -45,13 +45,22 @@ def title_case_letter_runs(c: str | Column) -> Column:
     """Upper-case the first letter of every maximal run of letters, lower-case the rest.
 
     Any non-letter starts a new run, so ``o'brien`` becomes ``O'Brien`` and
-    ``mary-jane SMITH`` becomes ``Mary-Jane Smith``. ``initcap`` starts words
-    only after a space, so a space is put after every non-letter, ``initcap``
-    capitalises, and exactly those spaces are taken out again. All steps are
-    built-in expressions and stay inside generated code.
+    ``mary-jane SMITH`` becomes ``Mary-Jane Smith``. Runs are found before any
+    case changes, and a letter whose other case takes several characters stays
+    as it is (a dotted capital I becomes a plain i), so a second pass changes
+    nothing. Names of plain letters and spaces take the faster ``initcap``.
     """
-    spaced = F.regexp_replace(F.lower(_col(c)), _NON_LETTER, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), _NON_LETTER_SPACE, "$1")
+    c = _col(c)
+
+    def fix(run: Column) -> Column:
+        first = F.substring(run, 1, 1)
+        upper = F.upper(first)
+        rest = F.substring(run, F.lit(2), F.char_length(run))
+        return F.concat(F.when(F.char_length(upper) == 1, upper).otherwise(first),
+                        F.lower(F.translate(rest, "\u0130", "i")))
+
+    runs = F.regexp_extract_all(c, F.lit(_LETTER_RUNS), F.lit(0))
+    return F.when(c.rlike(_PLAIN), F.initcap(c)).otherwise(F.array_join(F.transform(runs, fix), ""))
 
 
 def tidy_label(c: str | Column) -> Column:

@@ -54,13 +54,20 @@ def phone_change_detachments(customer_master: DataFrame, warehouse_customers: Da
 
 
 def order_line_conflicts(order_master: DataFrame) -> DataFrame:
-    """Orders whose lines disagree on total, time or phone."""
+    """Orders whose lines disagree on total, time or phone.
+
+    An order has a few hundred lines at most, so the distinct values of each
+    column are gathered as sets in one shuffle by order.
+    """
+    def values(c):
+        return F.size(F.collect_set(c)).cast("bigint")
+
     per_order = order_master.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.countDistinct("total_amount").alias("amount_values"),
-        F.countDistinct("order_date_time").alias("time_values"),
-        F.countDistinct("mobile_number").alias("phone_values"),
-        F.countDistinct(month_label("order_date_time")).alias("months_spanned"),
+        values("total_amount").alias("amount_values"),
+        values("order_date_time").alias("time_values"),
+        values("mobile_number").alias("phone_values"),
+        values(month_label("order_date_time")).alias("months_spanned"),
     )
     return per_order.where((F.col("amount_values") > 1) | (F.col("time_values") > 1)
                            | (F.col("phone_values") > 1))

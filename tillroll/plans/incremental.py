@@ -31,12 +31,12 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
 def _clustered_keep_last(rows: DataFrame, keys: list[str], buckets: int) -> DataFrame:
     """Keep-last with one shuffle that also groups rows by bucket.
 
-    Rows are hash-partitioned on their bucket, and the grouping on (bucket,
-    key) needs no second exchange, so each bucket is written by one task
-    (one file per bucket, not one per bucket per task). The batch side is
-    already reduced to one row per key, so no key is heavy here.
+    Rows are hash-partitioned on bucket and key, and the grouping on both
+    needs no second exchange. As many tasks as the data needs share a bucket,
+    so the number of buckets doesn't limit how many write a master. The batch
+    side is already reduced to one row per key, so no key is heavy here.
     """
-    bucketed = rows.withColumn(BUCKET, key_bucket(keys, buckets)).repartition(BUCKET)
+    bucketed = rows.withColumn(BUCKET, key_bucket(keys, buckets)).repartition(BUCKET, *keys)
     return keep_last(bucketed, [BUCKET, *keys])
 
 

@@ -117,6 +117,9 @@ def run_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
     return spark.sql(sql, args=args or {})
 
 
+_MONEY = ("regional_revenue",)
+
+
 def kpi_path_reconciliation(warehouse_orders: DataFrame, warehouse_customers: DataFrame,
                             order_master: DataFrame, customer_master: DataFrame) -> DataFrame:
     """Compare warehouse KPIs with master KPIs, item by item, and flag disagreements.
@@ -148,11 +151,11 @@ def kpi_path_reconciliation(warehouse_orders: DataFrame, warehouse_customers: Da
     for name, wh, ms in pairs:
         joined = wh.withColumnRenamed("v", "warehouse_value").join(
             ms.withColumnRenamed("v", "master_value"), "item", "full_outer")
+        # counts must agree exactly; money to half a cent plus the rounding of single precision
+        slack = F.lit(0.005) + F.abs("master_value") * 2.0 ** -24 if name in _MONEY else F.lit(0.0)
         status = (F.when(F.col("master_value").isNull(), F.lit("warehouse_only"))
                   .when(F.col("warehouse_value").isNull(), F.lit("master_only"))
-                  .when(F.abs(F.col("warehouse_value") - F.col("master_value"))
-                        <= F.lit(0.005) * F.greatest(F.lit(1.0), F.abs("master_value")) / 100,
-                        F.lit("match"))
+                  .when(F.abs(F.col("warehouse_value") - F.col("master_value")) <= slack, F.lit("match"))
                   .otherwise(F.lit("differs")))
         part = joined.select(F.lit(name).alias("kpi"), "item", "warehouse_value", "master_value",
                              (F.col("warehouse_value") - F.col("master_value")).alias("difference"),

@@ -11,6 +11,9 @@ from tillroll.config import AMOUNT_TYPE, ORDER_MASTER_COLUMNS
 # an unquoted empty field, which is how a null is written.
 _QUOTED_EMPTY = "\u0000"
 
+# Values keep their outer spaces, and quotes are doubled, so that a backslash is just a character.
+_AS_TYPED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
 
 def write_master_csv(df: DataFrame, path: str) -> None:
     """Write a master as CSV with a header.
@@ -23,6 +26,7 @@ def write_master_csv(df: DataFrame, path: str) -> None:
      .option("header", "true")
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
      .option("nullValue", "")
+     .options(**_AS_TYPED)
      .csv(path))
 
 
@@ -33,7 +37,8 @@ def read_order_master_csv(spark: SparkSession, path: str) -> DataFrame:
     correctly; every value is read as text and cast explicitly.
     """
     raw = (spark.read.option("header", "true").option("inferSchema", "false")
-           .option("nullValue", "").option("emptyValue", _QUOTED_EMPTY).csv(path))
+           .option("nullValue", "").option("emptyValue", _QUOTED_EMPTY)
+           .option("multiLine", "true").options(**_AS_TYPED).csv(path))
     types = {"order_date_time": "timestamp_ntz", "sku_count": "int", "total_amount": AMOUNT_TYPE}
 
     def restore(c: str):
