@@ -32,9 +32,19 @@ from tillroll.sources.store import TableStore
 from tillroll.sources.tables import read_table
 
 
-def report_as_of(spark: SparkSession) -> str | None:
-    """The ``as_of`` a report job uses: the session setting, or None for now."""
-    return spark.conf.get("tillroll.as_of", None) or None
+def report_as_of(spark: SparkSession, orders: DataFrame) -> str | None:
+    """The ``as_of`` a report job uses: the session setting, or None for now.
+
+    Without a setting, orders that end before the current month are reported
+    as of the end of their last month, so that a report over closed books is
+    not empty and stays the same from day to day.
+    """
+    chosen = spark.conf.get("tillroll.as_of", None)
+    if chosen:
+        return chosen
+    closed = F.trunc(F.add_months(F.to_date(F.max("order_date_time")), 1), "month")
+    return orders.select(F.when(closed <= F.current_date(), F.date_format(closed, "yyyy-MM-dd 00:00:00"))
+                         ).first()[0]
 
 
 def report_limit(spark: SparkSession) -> int:
@@ -247,7 +257,8 @@ def regional_revenue_labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_spenders_30d(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.top_spenders_30d(*_wh(spark, tables_dir), as_of=report_as_of(spark),
+    orders, customers = _wh(spark, tables_dir)
+    return kpis.top_spenders_30d(orders, customers, as_of=report_as_of(spark, orders),
                                  limit=report_limit(spark), tz=report_tz(spark))
 
 
@@ -280,8 +291,8 @@ def regional_revenue_known_regions(spark: SparkSession, tables_dir: str) -> Data
 
 
 def top_spenders_30d_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.top_spenders_30d_compact(*_masters(spark, tables_dir),
-                                         as_of=report_as_of(spark), limit=report_limit(spark),
+    orders, customers = _masters(spark, tables_dir)
+    return kpis.top_spenders_30d_compact(orders, customers, as_of=report_as_of(spark, orders), limit=report_limit(spark),
                                          tz=report_tz(spark))
 
 
@@ -291,18 +302,20 @@ def unmatched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four warehouse KPIs from one read, written as JSON records, in long form."""
-    return report.kpi_report(spark, *_wh(spark, tables_dir),
+    orders, customers = _wh(spark, tables_dir)
+    return report.kpi_report(spark, orders, customers,
                              out_dir=fresh_work_dir(spark, "kpi-report"),
-                             as_of=report_as_of(spark), limit=report_limit(spark),
+                             as_of=report_as_of(spark, orders), limit=report_limit(spark),
                              tz=report_tz(spark))
 
 
 def kpi_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each warehouse KPI row as a ranked JSON object."""
     ensure_checkpoint_dir(spark)
-    return report.kpi_json_records(spark, *_wh(spark, tables_dir),
+    orders, customers = _wh(spark, tables_dir)
+    return report.kpi_json_records(spark, orders, customers,
                                    out_dir=fresh_work_dir(spark, "kpi-json"),
-                                   as_of=report_as_of(spark), limit=report_limit(spark),
+                                   as_of=report_as_of(spark, orders), limit=report_limit(spark),
                                    tz=report_tz(spark))
 
 
@@ -439,7 +452,8 @@ def daily_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
                         _t(spark, tables_dir, "warehouse_customers"),
                         _t(spark, tables_dir, "warehouse_orders"))
     snap = store.latest()
-    return report.kpi_report(spark, store.read(load.WAREHOUSE_ORDERS, snap),
+    orders = store.read(load.WAREHOUSE_ORDERS, snap)
+    return report.kpi_report(spark, orders,
                              store.read(load.WAREHOUSE_CUSTOMERS, snap), out_dir=f"{work}/kpis",
-                             as_of=report_as_of(spark), limit=report_limit(spark),
+                             as_of=report_as_of(spark, orders), limit=report_limit(spark),
                              tz=report_tz(spark))
