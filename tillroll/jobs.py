@@ -23,12 +23,12 @@ from tillroll.config import (
 from tillroll.functions import (
     digits_only, parse_amount, parse_local_timestamp, parse_quantity, tidy_label,
 )
-from tillroll.operators import audits, clean, kpis, merge, resolve, warehouse
+from tillroll.operators import audits, clean, history, kpis, merge, resolve, sales, warehouse
 from tillroll.plans import ingest, load, report
 from tillroll.session import ensure_checkpoint_dir, fresh_work_dir
 from tillroll.sources import landed
 from tillroll.sources.exports import read_order_master_csv, write_master_csv
-from tillroll.sources.store import TableStore
+from tillroll.sources.store import TableStore, bucket_sizes
 from tillroll.sources.tables import read_table
 
 
@@ -374,6 +374,62 @@ def late_line_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.late_line_lag(clean.clean_order_feed(_t(spark, tables_dir, "order_feed")))
 
 
+# ------------------------------------------------------ history and sales
+
+def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.customer_history(_t(spark, tables_dir, "customer_master"),
+                                    clean.clean_customer_feed(_t(spark, tables_dir, "customer_feed")))
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name, phone and region a customer has had, and when each applied."""
+    return _history(spark, tables_dir)
+
+
+def orders_by_customer_at_order_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order with the customer who held its phone when it was placed."""
+    return history.orders_by_customer_at_order_time(_t(spark, tables_dir, "order_master"),
+                                                    _history(spark, tables_dir))
+
+
+def unmatched_phone_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mistyped order phones, the customer each one means and the value at stake.
+
+    Works on the masters as they are after merging both feeds.
+    """
+    customers = merge.merge_customer_master(
+        _t(spark, tables_dir, "customer_master"),
+        clean.clean_customer_feed(_t(spark, tables_dir, "customer_feed")))
+    lines = merge.merge_order_master(_t(spark, tables_dir, "order_master"),
+                                     clean.clean_order_feed(_t(spark, tables_dir, "order_feed")))
+    return history.unmatched_phone_repairs(lines, customers)
+
+
+def sku_quantity_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold per SKU, customer region and month."""
+    return sales.sku_quantity_by_region(*_masters(spark, tables_dir))
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returning customers per month of first order."""
+    return sales.customer_cohorts(_t(spark, tables_dir, "warehouse_orders"))
+
+
+def also_bought_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SKUs most often bought together with each SKU."""
+    return sales.also_bought_skus(_t(spark, tables_dir, "order_master"))
+
+
+def master_bucket_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, files and bytes per stored bucket of both masters."""
+    store = TableStore(spark, fresh_work_dir(spark, "bucket-health"))
+    ingest.store_masters(store, _t(spark, tables_dir, "customer_master"),
+                         _t(spark, tables_dir, "order_master"))
+    sizes = [bucket_sizes(store, name).select(F.lit(name).alias("table"), "*")
+             for name in (ingest.CUSTOMERS, ingest.ORDER_LINES)]
+    return sizes[0].unionByName(sizes[1])
+
+
 # ----------------------------------------------------------- landed files
 
 def parse_customer_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,6 +88,15 @@ def ingest_feeds(spark: SparkSession, store: TableStore, customer_feed: DataFram
     return IngestResult(counts, version)
 
 
+def store_masters(store: TableStore, customer_master: DataFrame, order_master: DataFrame) -> int:
+    """Put two masters from elsewhere into the store, split by key; returns the new version."""
+    tx = store.begin()
+    for table, rows, keys in ((CUSTOMERS, customer_master_rows(customer_master), CUSTOMER_KEY),
+                              (ORDER_LINES, order_master_rows(order_master), ORDER_LINE_KEY)):
+        merge_into_store(tx, table, rows.limit(0), keys, rows)
+    return tx.commit()
+
+
 def empty_customer_master(spark: SparkSession) -> DataFrame:
     """A customer master with no rows."""
     return spark.createDataFrame(
