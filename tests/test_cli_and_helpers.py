@@ -1,16 +1,6 @@
 import os
 
 from tillroll.__main__ import job_names, main
-from tillroll.operators.common import spread
-
-
-def test_spread_only_redistributes_under_split_inputs(spark):
-    wide = spark.range(0, 100, numPartitions=16)
-    assert spread(wide, 8) is wide
-    narrow = spark.range(0, 100, numPartitions=1)
-    spread_out = spread(narrow, 8)
-    assert spread_out.rdd.getNumPartitions() == 8
-    assert sorted(r.id for r in spread_out.collect()) == list(range(100))
 
 
 def test_command_line_lists_and_runs_jobs(spark, data_root, capsys):

@@ -114,3 +114,37 @@ def test_csv_without_final_newline_and_lf_only(spark):
     got = [(r.line_no, r.customer_id, r.mobile_number, r.region) for r in
            parse_customer_csv_files(files).orderBy("line_no").collect()]
     assert got == [(1, "C1", "1", None), (2, "C2", "2", None)]
+
+
+ORDER = ("<order><order_id>1</order_id><mobile_number>2</mobile_number>"
+         "<order_date_time>2025-01-01</order_date_time></order>")
+
+
+@pytest.mark.parametrize("body, well_formed, records", [
+    # Deliberately odd order files, made up for the test.
+    (f"<?xml version='1.0'?><!-- a-b --><orders>{ORDER}</orders><!-- end -->\n", True, 1),
+    ("<orders><order><order_id><![CDATA[</orders>x]]></order_id></order></orders>", True, 1),
+    ("<orders/>", True, 0),
+    ("<orders/>x", False, 0),
+    (f"<orders>{ORDER}</orders> x", False, 1),
+    (f"<orders>{ORDER}</orders><orders>{ORDER}</orders>", False, 2),
+    (f"<orders>{ORDER}</orders><!-- a -- b -->", False, 1),
+    (f"<orders>{ORDER}<order><order_id>3", False, 2),
+    ("", False, 0),
+    (None, False, 0),
+])
+def test_only_whole_documents_are_well_formed(spark, body, well_formed, records):
+    files = spark.createDataFrame([("o.xml", "orders", T, 0, body)], SCHEMA)
+    found = validate_landed_files(files).first()
+    assert (found.well_formed, found.records) == (well_formed, records)
+    if well_formed:
+        assert parse_order_xml_strict(files).count() == records
+    else:
+        with pytest.raises(Exception, match="ill-formed order XML file"):
+            parse_order_xml_strict(files).collect()
+
+
+def test_each_body_is_parsed_once_after_the_shuffle(spark, files):
+    plan = recover_order_xml_files(files)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_xml") == 1
+    assert plan.index("from_xml") < plan.index("Exchange hashpartitioning(file_name")

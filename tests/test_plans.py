@@ -192,3 +192,23 @@ def test_csv_export_keeps_every_character(spark):
     path = tempfile.mkdtemp(prefix="tillroll-csv-") + "/out"
     write_master_csv(rows, path)
     assert {r["order_id"] for r in read_order_master_csv(spark, path).collect()} == set(ids)
+
+
+def test_jobs_build_on_a_lasting_store(spark, data_root):
+    from tillroll import jobs
+    tables = os.path.join(data_root, "sf0.001")
+    root = fresh("lasting")
+    once = jobs.merge_order_master(spark, tables)
+    spark.conf.set("tillroll.store", root)
+    try:
+        for expected in (1, 2):  # a second run starts from the stored master and changes nothing
+            merged = jobs.merge_order_master(spark, tables)
+            assert TableStore(spark, root).latest().version == expected
+            assert merged.exceptAll(once).isEmpty() and once.exceptAll(merged).isEmpty()
+        customers = jobs.upsert_warehouse_customers(spark, tables).count()
+        assert jobs.upsert_warehouse_customers(spark, tables).count() == customers
+        jobs.ingest_landed_files(spark, tables)
+        held = TableStore(spark, root).latest().tables
+        assert {"order_lines", "customers", "warehouse_customers", "skipped_files"} <= set(held)
+    finally:
+        spark.conf.unset("tillroll.store")

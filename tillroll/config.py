@@ -38,10 +38,6 @@ UNKNOWN_REGION = "Unknown"
 # separately (see operators.skew), so no single task receives them all.
 HOT_KEY_ROWS = 1_000_000
 
-# A merge whose batch reduces to at most this many keys broadcasts the batch's
-# keys and positions (about 150 bytes a row) instead of shuffling the master.
-BROADCAST_MERGE_ROWS = 1_000_000
-
 # Masters in the store are split into this many buckets by a hash of their
 # key, so a merge rewrites only the buckets its batch touches. The session
 # setting tillroll.master.buckets overrides it; pick about one bucket per

@@ -2,9 +2,12 @@
 
 Each job takes ``(spark, tables_dir)``, reads the tables it needs from
 ``<tables_dir>/<name>.parquet`` and returns the result as a DataFrame.
-Jobs that publish or export write below a fresh folder under the session's
-``spark.checkpoint.dir`` (shared storage on a cluster) and return what they
-wrote, read back.
+Jobs that export write below a fresh folder under the session's
+``spark.checkpoint.dir`` (shared storage on a cluster). Jobs that publish
+tables write a new version into the store at ``tillroll.store``, which lasts
+from day to day: a master or warehouse table it already holds is built upon,
+and the one in ``tables_dir`` only starts it. Without that setting each run
+gets a fresh store. All of them return what they wrote, read back.
 
 Report parameters: ``as_of`` comes from the session setting ``tillroll.as_of``
 (a wall-clock timestamp such as ``2026-01-01 00:00:00``) and otherwise is the
@@ -27,7 +30,7 @@ from tillroll.operators import audits, clean, history, kpis, merge, resolve, sal
 from tillroll.plans import ingest, load, report
 from tillroll.session import ensure_checkpoint_dir, fresh_work_dir
 from tillroll.sources import landed
-from tillroll.sources.exports import read_order_master_csv, write_master_csv
+from tillroll.sources.exports import read_order_master_csv, write_json_records, write_master_csv
 from tillroll.sources.store import TableStore, bucket_sizes
 from tillroll.sources.tables import read_table
 
@@ -59,6 +62,24 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _store(spark: SparkSession, purpose: str) -> TableStore:
+    """The lasting store that ``tillroll.store`` names, or a fresh one for this run."""
+    ensure_checkpoint_dir(spark)
+    return TableStore(spark, spark.conf.get("tillroll.store", None) or fresh_work_dir(spark, purpose))
+
+
+def _stored_or(store: TableStore, name: str, start: DataFrame) -> DataFrame:
+    """The table as the store holds it, or ``start`` where it holds none."""
+    latest = store.latest()
+    return store.read(name, latest) if latest and name in latest.tables else start
+
+
+def _start(store: TableStore, name: str, start: DataFrame) -> DataFrame | None:
+    """What an ingest starts from: nothing where the store already holds the master."""
+    latest = store.latest()
+    return None if latest and name in latest.tables else start
+
+
 # ---------------------------------------------------------------- cleaning
 
 def clean_customer_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,18 +154,22 @@ def parse_order_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ merges
 
 def merge_customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The customer master after merging the cleaned customer feed."""
-    merged = merge.merge_customer_master(_t(spark, tables_dir, "customer_master"),
-                                         clean.clean_customer_feed(
-                                             _t(spark, tables_dir, "customer_feed")))
-    return merged.select(*CUSTOMER_MASTER_COLUMNS)
+    """Merge the cleaned customer feed into the customer master and publish it."""
+    store = _store(spark, "merge-customers")
+    ingest.merge_customers(store, _t(spark, tables_dir, "customer_feed"),
+                           _start(store, ingest.CUSTOMERS, _t(spark, tables_dir, "customer_master")))
+    return store.read(ingest.CUSTOMERS).select(*CUSTOMER_MASTER_COLUMNS)
 
 
 def merge_order_master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The order-line master after merging the cleaned order feed."""
-    merged = merge.merge_order_master(_t(spark, tables_dir, "order_master"),
-                                      clean.clean_order_feed(_t(spark, tables_dir, "order_feed")))
-    return merged.select(*ORDER_MASTER_COLUMNS)
+    """Merge the cleaned order feed into the order-line master and publish it.
+
+    The stored lines keep their position by arrival for later merges.
+    """
+    store = _store(spark, "merge-orders")
+    ingest.merge_order_lines(store, _t(spark, tables_dir, "order_feed"),
+                             _start(store, ingest.ORDER_LINES, _t(spark, tables_dir, "order_master")))
+    return store.read(ingest.ORDER_LINES).select(*ORDER_MASTER_COLUMNS)
 
 
 def customer_master_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,20 +223,27 @@ def shared_phone_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -------------------------------------------------------------- warehouse
 
 def upsert_warehouse_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The warehouse customers table after upserting the customer master."""
-    out = warehouse.upsert_customers(_t(spark, tables_dir, "warehouse_customers"),
-                                     _t(spark, tables_dir, "customer_master"))
-    return out.drop(warehouse.CHANGE)
+    """Upsert the customer master into the warehouse customers table and publish it."""
+    store = _store(spark, "upsert-customers")
+    name = load.WAREHOUSE_CUSTOMERS
+    out = warehouse.upsert_customers(
+        _stored_or(store, name, _t(spark, tables_dir, "warehouse_customers")),
+        _t(spark, tables_dir, "customer_master"))
+    store.publish({name: out.drop(warehouse.CHANGE)})
+    return store.read(name)
 
 
 def upsert_warehouse_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The warehouse orders table after upserting the order-line master."""
-    customers = warehouse.upsert_customers(_t(spark, tables_dir, "warehouse_customers"),
-                                           _t(spark, tables_dir, "customer_master"))
-    out = warehouse.upsert_orders(_t(spark, tables_dir, "warehouse_orders"),
-                                  _t(spark, tables_dir, "order_master"),
-                                  customers.drop(warehouse.CHANGE))
-    return out.drop(warehouse.CHANGE)
+    """Upsert the order-line master into the warehouse orders table and publish it."""
+    store = _store(spark, "upsert-orders")
+    name = load.WAREHOUSE_ORDERS
+    customers = warehouse.upsert_customers(
+        _stored_or(store, load.WAREHOUSE_CUSTOMERS, _t(spark, tables_dir, "warehouse_customers")),
+        _t(spark, tables_dir, "customer_master"))
+    out = warehouse.upsert_orders(_stored_or(store, name, _t(spark, tables_dir, "warehouse_orders")),
+                                  _t(spark, tables_dir, "order_master"), customers.drop(warehouse.CHANGE))
+    store.publish({name: out.drop(warehouse.CHANGE)})
+    return store.read(name)
 
 
 def snapshot_warehouse_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -321,7 +353,10 @@ def kpi_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_path_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where warehouse KPIs and master KPIs disagree."""
-    return report.kpi_path_reconciliation(*_wh(spark, tables_dir), *_masters(spark, tables_dir))
+    orders, customers = _wh(spark, tables_dir)
+    return report.kpi_path_reconciliation(
+        orders, customers, *_masters(spark, tables_dir), as_of=report_as_of(spark, orders),
+        limit=report_limit(spark), tz=report_tz(spark))
 
 
 REPEAT_CUSTOMERS_SQL = """
@@ -433,7 +468,11 @@ def master_bucket_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------- landed files
 
 def parse_customer_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landed.parse_customer_csv_files(_t(spark, tables_dir, "landed_files"))
+    """Records of the landed customer files; files that lack a required column are
+    reported as JSON records in a ``skipped-files`` folder of the work space."""
+    files = _t(spark, tables_dir, "landed_files")
+    write_json_records(landed.customer_files_missing_columns(files), fresh_work_dir(spark, "skipped-files"))
+    return landed.parse_customer_csv_files(files)
 
 
 def parse_order_xml_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -461,23 +500,27 @@ def master_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- pipelines
 
+def _masters_to_start(spark: SparkSession, tables_dir: str, store: TableStore) -> tuple:
+    return (_start(store, ingest.CUSTOMERS, _t(spark, tables_dir, "customer_master")),
+            _start(store, ingest.ORDER_LINES, _t(spark, tables_dir, "order_master")))
+
+
 def ingest_daily_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest both feeds into the masters and publish them together; counts per table."""
-    ensure_checkpoint_dir(spark)
-    store = TableStore(spark, fresh_work_dir(spark, "ingest"))
+    store = _store(spark, "ingest")
     return ingest.ingest_feeds(spark, store, _t(spark, tables_dir, "customer_feed"),
                                _t(spark, tables_dir, "order_feed"),
-                               _t(spark, tables_dir, "customer_master"),
-                               _t(spark, tables_dir, "order_master")).counts
+                               *_masters_to_start(spark, tables_dir, store)).counts
 
 
 def ingest_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse, validate, clean and merge raw landed files; counts per table."""
-    ensure_checkpoint_dir(spark)
-    store = TableStore(spark, fresh_work_dir(spark, "ingest-landed"))
+    """Parse, validate, clean and merge raw landed files; counts per table.
+
+    Skipped files are published with the masters, as table ``skipped_files``.
+    """
+    store = _store(spark, "ingest-landed")
     return ingest.ingest_landed(spark, store, _t(spark, tables_dir, "landed_files"),
-                                _t(spark, tables_dir, "customer_master"),
-                                _t(spark, tables_dir, "order_master")).counts
+                                *_masters_to_start(spark, tables_dir, store)).counts
 
 
 def rebuild_masters_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

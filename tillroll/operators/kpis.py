@@ -175,16 +175,16 @@ def monthly_trend_by_line_time(lines: DataFrame) -> DataFrame:
             .agg(F.countDistinct("order_id").alias("orders_count")).orderBy("month"))
 
 
-def approx_monthly_order_trend(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct orders per month with a HyperLogLog++ sketch.
+def approx_monthly_order_trend(lines: DataFrame, log_size: int = 16) -> DataFrame:
+    """Estimated distinct orders per month with a HyperLogLog sketch.
 
-    The sketch is merged map-side, so no order ids are shuffled; ``rsd`` is
-    the relative standard deviation (0.5% keeps every month within 2% with
-    a wide margin). The set of months is exact.
+    Sketches are merged map-side, so no order ids are shuffled. A sketch of
+    2^16 registers has a relative standard error of 0.4%, which keeps every
+    month within 2% with a wide margin. The set of months is exact.
     """
+    sketch = F.hll_sketch_agg("order_id", log_size)
     return (lines.groupBy(month_label("order_date_time").alias("month"))
-            .agg(F.approx_count_distinct("order_id", rsd).cast("double")
-                 .alias("estimated_orders"))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("estimated_orders"))
             .orderBy("month"))
 
 

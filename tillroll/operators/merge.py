@@ -13,14 +13,8 @@ The keep-last itself is a grouped ``max`` over ``struct(_pos, row...)``:
 partial aggregation collapses repeated keys before the shuffle, so even a key
 that holds a large share of the rows never lands whole in one task.
 
-Merging a batch into a large master has two plans. When the master is known
-to hold one row per key (it was written by a merge) and the batch reduces to
-a bounded number of keys (counted, and compared with ``BROADCAST_MERGE_ROWS``),
-those keys and positions are broadcast and the master is streamed past them
-once, never shuffled; superseded master rows drop out and the batch rows are
-added. Otherwise the batch is unioned with the master and the last row per
-key is kept through one shuffle, which also collapses repeated keys of a
-master that came from elsewhere.
+Merging is therefore the same plan for every size of batch: union the batch
+with the master and keep the last row per key, in one shuffle.
 """
 
 from __future__ import annotations
@@ -31,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import (
-    BROADCAST_MERGE_ROWS, CUSTOMER_KEY, CUSTOMER_MASTER_COLUMNS, ORDER_LINE_KEY,
+    CUSTOMER_KEY, CUSTOMER_MASTER_COLUMNS, ORDER_LINE_KEY,
     ORDER_MASTER_COLUMNS,
 )
 from tillroll.operators.common import join_null_safe, with_optional
@@ -71,43 +65,6 @@ def keep_last(df: DataFrame, keys: Sequence[str], pos: str = POS) -> DataFrame:
                        F.col(f"_best.{pos}").alias(pos))
 
 
-def merge_keep_last(master: DataFrame, batch: DataFrame, keys: Sequence[str],
-                    broadcast_rows: int = BROADCAST_MERGE_ROWS,
-                    master_unique: bool = False) -> DataFrame:
-    """Keep-last merge of positioned ``batch`` rows into positioned ``master`` rows.
-
-    Equal to ``keep_last(master ∪ batch)``. When ``master_unique`` says the
-    master holds one row per key, a batch of at most ``broadcast_rows`` keys
-    is merged without shuffling the master.
-    """
-    keys = list(keys)
-    latest = keep_last(batch, keys)
-    if master_unique and broadcast_rows > 0 and latest.count() <= broadcast_rows:
-        return merge_by_broadcast(master, latest, keys)
-    return keep_last(master.unionByName(latest), keys)
-
-
-def merge_by_broadcast(master: DataFrame, latest: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge ``latest`` (one row per key, few keys) into a master with one row per key.
-
-    The batch keys and positions are broadcast and the master is streamed past
-    them, so the master is never shuffled: master rows a batch row supersedes
-    drop out, and batch rows that a later master row beats are left out.
-    """
-    probe = latest.select(*[F.col(k).alias(f"_b_{k}") for k in keys], F.col(POS).alias("_b_pos"))
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_b_{k}"))
-        cond = c if cond is None else cond & c
-    tagged = master.join(F.broadcast(probe), cond, "left")
-    master_wins = F.col(POS) > F.col("_b_pos")
-    kept = tagged.where(F.col("_b_pos").isNull() | master_wins).select(*master.columns)
-    beaten = (tagged.where(F.col("_b_pos").isNotNull() & master_wins)
-              .select(*[F.col(f"_b_{k}").alias(k) for k in keys]))
-    winners = join_null_safe(latest, F.broadcast(beaten), keys, "left_anti")
-    return kept.unionByName(winners.select(*master.columns))
-
-
 # ---------------------------------------------------------------- customers
 
 def customer_master_rows(master: DataFrame) -> DataFrame:
@@ -122,18 +79,15 @@ def customer_feed_rows(cleaned_feed: DataFrame) -> DataFrame:
     return cleaned_feed.select(*CUSTOMER_MASTER_COLUMNS, feed_position().alias(POS))
 
 
-def merge_customer_master(master: DataFrame, cleaned_feed: DataFrame,
-                          broadcast_rows: int = BROADCAST_MERGE_ROWS,
-                          master_unique: bool = False) -> DataFrame:
+def merge_customer_master(master: DataFrame, cleaned_feed: DataFrame) -> DataFrame:
     """Merge cleaned customer records into the customer master.
 
     One row per customer_id in either input; the latest record wins whole,
     nulls included; nothing is deleted. ``email`` is not kept. The result
-    carries ``_pos`` for later merges. ``master_unique`` marks a master written
-    by an earlier merge (one row per key), which allows the broadcast plan.
+    carries ``_pos`` for later merges.
     """
-    return merge_keep_last(customer_master_rows(master), customer_feed_rows(cleaned_feed),
-                           CUSTOMER_KEY, broadcast_rows, master_unique)
+    return keep_last(customer_master_rows(master).unionByName(customer_feed_rows(cleaned_feed)),
+                     CUSTOMER_KEY)
 
 
 # ------------------------------------------------------------------- orders
@@ -153,17 +107,14 @@ def order_feed_rows(cleaned_feed: DataFrame) -> DataFrame:
     return cleaned_feed.select(*ORDER_MASTER_COLUMNS, feed_position().alias(POS))
 
 
-def merge_order_master(master: DataFrame, cleaned_feed: DataFrame,
-                       broadcast_rows: int = BROADCAST_MERGE_ROWS,
-                       master_unique: bool = False) -> DataFrame:
+def merge_order_master(master: DataFrame, cleaned_feed: DataFrame) -> DataFrame:
     """Merge cleaned order lines into the order-line master on (order_id, sku_id).
 
     A null sku_id counts as a value. The latest line wins whole; lines left
     out of a re-sent order survive; adding a line never changes another.
-    ``master_unique`` is as for ``merge_customer_master``.
     """
-    return merge_keep_last(order_master_rows(master), order_feed_rows(cleaned_feed),
-                           ORDER_LINE_KEY, broadcast_rows, master_unique)
+    return keep_last(order_master_rows(master).unionByName(order_feed_rows(cleaned_feed)),
+                     ORDER_LINE_KEY)
 
 
 # ------------------------------------------------------------------ changes

@@ -12,7 +12,8 @@ of a heavy key gets a salt in ``[0, ceil(rows / min_rows))`` from a hash of
 the row, and the heavy key's few lookup rows are repeated once per salt. The
 join then runs on (key, salt), so no task receives more than about
 ``min_rows`` rows of any key. No row is dropped or sampled, and light keys
-join exactly as before (salt 0).
+join exactly as before (salt 0). Rows with a null key match nothing, so their
+salt is the row's hash, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -
         present = present.where(F.col(k).isNotNull())
     counts = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     return (counts.where(F.col("_rows") >= min_rows)
-            .select(*keys, F.ceil(F.col("_rows") / F.lit(min_rows)).cast("int").alias(SALTS)))
+            .select(*keys, F.ceil(F.col("_rows") / F.lit(min_rows)).cast("bigint").alias(SALTS)))
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left",
@@ -54,9 +55,10 @@ def lookup_join(big: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     keys = list(keys)
     heavy = F.broadcast(hot_keys(big, keys, min_rows))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    no_key = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False))
     salted_big = big.join(heavy, keys, "left").withColumn(
-        SALT, F.when(F.col(SALTS).isNull(), F.lit(0))
-        .otherwise(F.pmod(row_hash, F.col(SALTS))).cast("int")).drop(SALTS)
+        SALT, F.when(no_key, row_hash).when(F.col(SALTS).isNull(), F.lit(0))
+        .otherwise(F.pmod(row_hash, F.col(SALTS)))).drop(SALTS)
     salted_lookup = lookup.join(heavy, keys, "left").withColumn(
         SALT, F.explode(F.when(F.col(SALTS).isNull(), F.array(F.lit(0)))
                         .otherwise(F.sequence(F.lit(0), F.col(SALTS) - 1)))).drop(SALTS)

@@ -15,12 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.config import BROADCAST_MERGE_ROWS, MASTER_BUCKETS
-from tillroll.operators.merge import keep_last, merge_by_broadcast
+from tillroll.config import MASTER_BUCKETS
+from tillroll.operators.merge import keep_last
 from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.store import Transaction
 
 BUCKET = "bucket"
+SLICE = "_slice"
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -31,13 +32,18 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
 def _clustered_keep_last(rows: DataFrame, keys: list[str], buckets: int) -> DataFrame:
     """Keep-last with one shuffle that also groups rows by bucket.
 
-    Rows are hash-partitioned on bucket and key, and the grouping on both
-    needs no second exchange. As many tasks as the data needs share a bucket,
-    so the number of buckets doesn't limit how many write a master. The batch
-    side is already reduced to one row per key, so no key is heavy here.
+    Every bucket is cut into slices by a second hash of the key, about four
+    slices in all per shuffle partition. Each task receives a few whole slices,
+    so the number of buckets doesn't limit how many tasks write a master, and
+    no task writes a file into every bucket. The grouping needs no second
+    exchange. The batch side is already reduced to one row per key, so no key
+    is heavy here.
     """
-    bucketed = rows.withColumn(BUCKET, key_bucket(keys, buckets)).repartition(BUCKET, *keys)
-    return keep_last(bucketed, [BUCKET, *keys])
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = -(-4 * partitions // buckets)
+    sliced = (rows.withColumn(BUCKET, key_bucket(keys, buckets))
+              .withColumn(SLICE, F.pmod(F.hash(*keys), F.lit(slices))).repartition(BUCKET, SLICE))
+    return keep_last(sliced, [BUCKET, SLICE, *keys]).drop(SLICE)
 
 
 def master_buckets(spark) -> int:
@@ -47,15 +53,13 @@ def master_buckets(spark) -> int:
 
 def merge_into_store(tx: Transaction, table: str, batch_rows: DataFrame, keys: Sequence[str],
                      initial_master: DataFrame | None = None,
-                     buckets: int | None = None,
-                     broadcast_rows: int = BROADCAST_MERGE_ROWS) -> list[int]:
+                     buckets: int | None = None) -> list[int]:
     """Merge positioned ``batch_rows`` into ``table``; return the buckets rewritten.
 
     ``initial_master`` (positioned rows) replaces the stored master as the
     starting point; without it the stored master is used, and when that is
     bucketed with the same bucket count only the touched buckets are read
-    and rewritten. A touched part of at most ``broadcast_rows`` batch keys is
-    merged by broadcasting them past the master's rows, with no shuffle.
+    and rewritten.
     """
     keys = list(keys)
     buckets = buckets or master_buckets(batch_rows.sparkSession)
@@ -64,15 +68,10 @@ def merge_into_store(tx: Transaction, table: str, batch_rows: DataFrame, keys: S
     if initial_master is None and stored is not None and stored.buckets == buckets:
         ensure_checkpoint_dir(batch_rows.sparkSession)
         latest = latest.checkpoint(eager=True)
-        per_bucket = (latest.groupBy(key_bucket(keys, buckets).alias(BUCKET))
-                      .agg(F.count(F.lit(1)).alias("n")).collect())
-        touched = [r[BUCKET] for r in per_bucket]
+        touched = [r[BUCKET] for r in
+                   latest.select(key_bucket(keys, buckets).alias(BUCKET)).distinct().collect()]
         master = tx.read(table, buckets=touched)
-        if broadcast_rows > 0 and sum(r["n"] for r in per_bucket) <= broadcast_rows:
-            merged = merge_by_broadcast(master, latest, keys).withColumn(
-                BUCKET, key_bucket(keys, buckets))
-        else:
-            merged = _clustered_keep_last(master.unionByName(latest), keys, buckets)
+        merged = _clustered_keep_last(master.unionByName(latest), keys, buckets)
         return tx.write_buckets(table, merged, BUCKET, buckets, keep_other_buckets=True)
     if initial_master is None:
         if stored is None:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.config import CUSTOMER_REQUIRED, ORDER_REQUIRED
 from tillroll.config import CUSTOMER_DATA_COLUMNS, ORDER_DATA_COLUMNS
 from tillroll.operators.clean import (
-    cleaned_from_groups, customer_feed_groups, file_counts_from_groups, order_feed_groups,
+    clean_customer_feed, clean_order_feed, cleaned_from_groups, customer_feed_groups, file_counts_from_groups, order_feed_groups,
     summarise_file_counts,
 )
 from tillroll.operators.common import require_columns
@@ -34,6 +34,7 @@ from tillroll.sources.store import TableStore
 
 CUSTOMERS = "customers"
 ORDER_LINES = "order_lines"
+SKIPPED_FILES = "skipped_files"
 COUNT_SCHEMA = ("table string, rows_read bigint, rows_dropped bigint, rows_duplicate bigint, "
                 "rows_kept bigint, master_rows bigint")
 
@@ -49,13 +50,14 @@ class IngestResult:
 
 def ingest_feeds(spark: SparkSession, store: TableStore, customer_feed: DataFrame,
                  order_feed: DataFrame, customer_master: DataFrame | None = None,
-                 order_master: DataFrame | None = None) -> IngestResult:
+                 order_master: DataFrame | None = None,
+                 reports: dict[str, DataFrame] | None = None) -> IngestResult:
     """Clean and merge both feeds into the masters, publishing both as one version.
 
     ``customer_master`` / ``order_master`` are the masters before the run;
     when omitted, the store's latest committed masters are used (or empty
     ones for a new store), and only the key buckets the feeds touch are
-    rewritten.
+    rewritten. Tables in ``reports`` are published in the same version.
     """
     require_columns(customer_feed, CUSTOMER_REQUIRED, "customer feed")
     require_columns(order_feed, ORDER_REQUIRED, "order feed")
@@ -80,6 +82,8 @@ def ingest_feeds(spark: SparkSession, store: TableStore, customer_feed: DataFram
                               CUSTOMERS).first()
     o = summarise_file_counts(file_counts_from_groups(order_groups, ORDER_LINES),
                               ORDER_LINES).first()
+    for name, rows in (reports or {}).items():
+        tx.write(name, rows)
     version = tx.commit()
     counts = spark.createDataFrame(
         [(CUSTOMERS, c.rows_read, c.rows_dropped, c.rows_duplicate, c.rows_kept, customer_rows),
@@ -88,6 +92,25 @@ def ingest_feeds(spark: SparkSession, store: TableStore, customer_feed: DataFram
     return IngestResult(counts, version)
 
 
+def merge_customers(store: TableStore, feed: DataFrame, master: DataFrame | None = None) -> int:
+    """Clean a customer feed, merge it into the master and publish; returns the new version.
+
+    ``master`` starts a store that holds none yet.
+    """
+    tx = store.begin()
+    merge_into_store(tx, CUSTOMERS, customer_feed_rows(clean_customer_feed(feed)), CUSTOMER_KEY,
+                     None if master is None else customer_master_rows(master))
+    return tx.commit()
+
+
+def merge_order_lines(store: TableStore, feed: DataFrame, master: DataFrame | None = None) -> int:
+    """As ``merge_customers``, for order lines."""
+    tx = store.begin()
+    merge_into_store(tx, ORDER_LINES, order_feed_rows(clean_order_feed(feed)), ORDER_LINE_KEY,
+                     None if master is None else order_master_rows(master))
+    return tx.commit()
+
+
 def store_masters(store: TableStore, customer_master: DataFrame, order_master: DataFrame) -> int:
     """Put two masters from elsewhere into the store, split by key; returns the new version."""
     tx = store.begin()
@@ -128,12 +151,13 @@ def ingest_landed(spark: SparkSession, store: TableStore, landed_files: DataFram
 
     Each file is validated before its rows are read: customer files whose
     header lacks a required column and order files in which no record has a
-    required element are skipped and returned in ``skipped``. Order files
+    required element are skipped, and published as table ``skipped_files``. Order files
     ill-formed only through bad comments are recovered.
     """
     skipped = customer_files_missing_columns(landed_files).unionByName(
         order_files_missing_columns(landed_files))
     result = ingest_feeds(spark, store, landed_customer_records(landed_files),
-                          landed_order_records(landed_files), customer_master, order_master)
-    result.skipped = skipped
+                          landed_order_records(landed_files), customer_master, order_master,
+                          {SKIPPED_FILES: skipped})
+    result.skipped = store.read(SKIPPED_FILES)
     return result

@@ -117,15 +117,17 @@ def run_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
     return spark.sql(sql, args=args or {})
 
 
-_MONEY = ("regional_revenue",)
+_MONEY = ("regional_revenue", "top_spenders_30d")
 
 
 def kpi_path_reconciliation(warehouse_orders: DataFrame, warehouse_customers: DataFrame,
-                            order_master: DataFrame, customer_master: DataFrame) -> DataFrame:
+                            order_master: DataFrame, customer_master: DataFrame,
+                            as_of: str | _dt.datetime | None = None, limit: int = DEFAULT_LIMIT,
+                            tz: str = DEFAULT_TZ) -> DataFrame:
     """Compare warehouse KPIs with master KPIs, item by item, and flag disagreements.
 
     Covered: repeat-customer order counts, monthly distinct orders (order
-    time basis) and regional revenue. Rows: ``kpi``, ``item``,
+    time basis), regional revenue and the top spenders of either path. Rows: ``kpi``, ``item``,
     ``warehouse_value``, ``master_value``, ``difference`` and ``status``
     (``match``, ``differs``, ``warehouse_only`` or ``master_only``).
     """
@@ -146,6 +148,11 @@ def kpi_path_reconciliation(warehouse_orders: DataFrame, warehouse_customers: Da
          .select(F.col("region").alias("item"), F.col("revenue").alias("v")),
          kpis.regional_revenue_known_regions(order_master, customer_master)
          .select(F.col("region").alias("item"), F.col("revenue").cast("double").alias("v"))),
+        ("top_spenders_30d",
+         kpis.top_spenders_30d(warehouse_orders, warehouse_customers, as_of=as_of, limit=limit, tz=tz)
+         .select(F.col("customer_id").alias("item"), F.col("total_spend").cast("double").alias("v")),
+         kpis.top_spenders_30d_compact(order_master, customer_master, as_of=as_of, limit=limit, tz=tz)
+         .select(F.col("customer_id").alias("item"), F.col("total_spend").cast("double").alias("v"))),
     ]
     out = None
     for name, wh, ms in pairs:
