@@ -33,6 +33,7 @@ from tillroll.sources import landed
 from tillroll.sources.exports import read_order_master_csv, write_json_records, write_master_csv
 from tillroll.sources.store import TableStore, bucket_sizes
 from tillroll.sources.tables import read_table
+from tillroll.streaming.ingest import LATE_LINES, run_landed_stream, run_late_line_stream
 
 
 def report_as_of(spark: SparkSession, orders: DataFrame) -> str | None:
@@ -523,6 +524,30 @@ def ingest_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 *_masters_to_start(spark, tables_dir, store)).counts
 
 
+def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    # a pattern, because a stream takes a plain path for a folder and a table may be one file
+    return (spark.readStream.schema(_t(spark, tables_dir, name).schema)
+            .parquet(f"{tables_dir}/{name}.parque[t]"))
+
+
+def stream_landed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest raw landed files as a stream; returns the order-line master after the last one."""
+    work = fresh_work_dir(spark, "stream-landed")
+    store = TableStore(spark, f"{work}/store")
+    run_landed_stream(_table_stream(spark, tables_dir, "landed_files"), store, f"{work}/checkpoint",
+                      _t(spark, tables_dir, "customer_master"), _t(spark, tables_dir, "order_master"))
+    return store.read(ingest.ORDER_LINES).select(*ORDER_MASTER_COLUMNS)
+
+
+def stream_late_line_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines that landed over ten days late, with the store that sent them."""
+    work = fresh_work_dir(spark, "late-lines")
+    store = TableStore(spark, f"{work}/store")
+    run_late_line_stream(_table_stream(spark, tables_dir, "order_feed"), store, f"{work}/checkpoint",
+                         _t(spark, tables_dir, "order_file_senders"))
+    return store.read(LATE_LINES).drop(merge.POS)
+
+
 def rebuild_masters_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild both masters from every feed file; returns the rebuilt order-line master."""
     ensure_checkpoint_dir(spark)

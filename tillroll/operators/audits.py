@@ -98,3 +98,13 @@ def late_line_lag(cleaned_orders: DataFrame, late_days: int = 2) -> DataFrame:
                  F.count(F.when(lag >= late_days, 1)).alias("late_lines"),
                  F.max(lag).cast("int").alias("max_lag_days"))
             .orderBy("arrival_date"))
+
+
+def late_lines(cleaned: DataFrame, senders: DataFrame, max_days: int = 10) -> DataFrame:
+    """Cleaned order lines that landed more than ``max_days`` calendar days after their
+    order, with the store that sent their file (null where it is unknown)."""
+    late = cleaned.withColumn("days_late", F.date_diff(F.to_date("arrived_at"), F.to_date("order_date_time")))
+    return (late.where(F.col("days_late") > max_days)
+            .join(senders.select("file_name", "store_id", "contact"), "file_name", "left")
+            .select("file_name", "record_no", "store_id", "contact", "order_id", "sku_id",
+                    "order_date_time", "arrived_at", "days_late"))

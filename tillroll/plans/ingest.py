@@ -51,13 +51,15 @@ class IngestResult:
 def ingest_feeds(spark: SparkSession, store: TableStore, customer_feed: DataFrame,
                  order_feed: DataFrame, customer_master: DataFrame | None = None,
                  order_master: DataFrame | None = None,
-                 reports: dict[str, DataFrame] | None = None) -> IngestResult:
+                 reports: dict[str, DataFrame] | None = None,
+                 progress: dict[str, int] | None = None) -> IngestResult:
     """Clean and merge both feeds into the masters, publishing both as one version.
 
     ``customer_master`` / ``order_master`` are the masters before the run;
     when omitted, the store's latest committed masters are used (or empty
     ones for a new store), and only the key buckets the feeds touch are
-    rewritten. Tables in ``reports`` are published in the same version.
+    rewritten. Tables in ``reports`` and a stream's ``progress`` are published in
+    the same version.
     """
     require_columns(customer_feed, CUSTOMER_REQUIRED, "customer feed")
     require_columns(order_feed, ORDER_REQUIRED, "order feed")
@@ -84,7 +86,7 @@ def ingest_feeds(spark: SparkSession, store: TableStore, customer_feed: DataFram
                               ORDER_LINES).first()
     for name, rows in (reports or {}).items():
         tx.write(name, rows)
-    version = tx.commit()
+    version = tx.commit(progress)
     counts = spark.createDataFrame(
         [(CUSTOMERS, c.rows_read, c.rows_dropped, c.rows_duplicate, c.rows_kept, customer_rows),
          (ORDER_LINES, o.rows_read, o.rows_dropped, o.rows_duplicate, o.rows_kept, order_rows)],
@@ -146,18 +148,22 @@ def rebuild_masters(spark: SparkSession, store: TableStore, customer_feed: DataF
 
 def ingest_landed(spark: SparkSession, store: TableStore, landed_files: DataFrame,
                   customer_master: DataFrame | None = None,
-                  order_master: DataFrame | None = None) -> IngestResult:
+                  order_master: DataFrame | None = None,
+                  progress: dict[str, int] | None = None) -> IngestResult:
     """Parse raw landed CSV and XML files, then ingest them like the feeds.
 
     Each file is validated before its rows are read: customer files whose
     header lacks a required column and order files in which no record has a
-    required element are skipped, and published as table ``skipped_files``. Order files
+    required element are skipped, and published in table ``skipped_files`` with those of earlier runs. Order files
     ill-formed only through bad comments are recovered.
     """
     skipped = customer_files_missing_columns(landed_files).unionByName(
         order_files_missing_columns(landed_files))
+    latest = store.latest()
+    if latest and SKIPPED_FILES in latest.tables:
+        skipped = skipped.unionByName(store.read(SKIPPED_FILES, latest)).distinct()
     result = ingest_feeds(spark, store, landed_customer_records(landed_files),
                           landed_order_records(landed_files), customer_master, order_master,
-                          {SKIPPED_FILES: skipped})
+                          {SKIPPED_FILES: skipped}, progress)
     result.skipped = store.read(SKIPPED_FILES)
     return result

@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 def read_landing_folder(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """One row per file under ``path``: file_name, kind, arrived_at, n_bytes, body."""
-    reader = spark.read
+    return _file_rows(spark.read, path, glob)
+
+
+def stream_landing_folder(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """As ``read_landing_folder``, as a stream of the files that land."""
+    return _file_rows(spark.readStream, path, glob)
+
+
+def _file_rows(reader, path: str, glob: str | None) -> DataFrame:
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     files = reader.text(path, wholetext=True)
