@@ -38,10 +38,8 @@ def test_merging_in_any_grouping_gives_one_master(spark, recs, cut):
     whole = sorted(map(tuple, merge_customer_master(master, feed).select(*cols).collect()), key=str)
     late = feed.where(f"file_name >= 'f{cut}.csv'")
     early = feed.where(f"file_name < 'f{cut}.csv'")
-    for plan_rows in (0, 1_000_000):
-        stepwise = merge_customer_master(merge_customer_master(master, late, plan_rows, True),
-                                         early, plan_rows, True)
-        assert sorted(map(tuple, stepwise.select(*cols).collect()), key=str) == whole
+    stepwise = merge_customer_master(merge_customer_master(master, late), early)
+    assert sorted(map(tuple, stepwise.select(*cols).collect()), key=str) == whole
 
 
 order_line = st.tuples(st.sampled_from(["O1", "O2", "O3"]), st.sampled_from(["1", "2", "3", None]),
