@@ -1,8 +1,10 @@
 import random
 import re
 
+import pytest
+
 from tests.llm.rows import ODD, documents
-from tillroll.llm.decontamination import allowed_edits, drop_contaminated, find_in, find_passages, plain
+from tillroll.llm.decontamination import Finder, allowed_edits, drop_contaminated, find_in, find_passages, plain
 from tillroll.llm.licence_scan import scan_licences
 from tillroll.llm.personal_data import find_personal_data, luhn, pattern_spans
 from tillroll.llm.token_counts import Counter, count_after_edit, count_tokens, read_ranks, recount
@@ -57,6 +59,27 @@ def test_edited_passages_are_found_and_clean_documents_left_alone(spark):
     assert kept.count() == len(rows) + len(ODD) - len({i for i, _ in found})
 
 
+def substituted(text, edits):
+    chars = list(text)
+    for i in random.sample(range(1, len(text) - 1), edits):
+        chars[i] = "#" if chars[i] == " " else random.choice("bcdfgh")
+    return plain("".join(chars).replace("#", "x"))
+
+
+@pytest.mark.parametrize("space", [" ", ""])
+def test_long_items_are_found_with_all_their_edits(space):
+    random.seed(5)
+
+    def prose(n):
+        return space.join("".join(random.choices("abcdefghijklmnop", k=random.randint(2, 9))) for _ in range(n))
+
+    items = [prose(n) for n in (150, 700) for _ in range(6)]
+    texts = [f"{prose(50)} {substituted(t, allowed_edits(len(t)))} {prose(50)}" for t in items]
+    found = Finder(list(range(len(items))), items).find(texts)
+    assert all(row == item for row, item, *_ in found)
+    assert len(found) >= 0.95 * len(items)
+
+
 def test_licences_by_dice_coefficient(spark):
     rows = [(1, "Prose first. Released under the MIT License! More prose."),
             (2, "licensed, under the apache license version 2.0"), (3, "the licence of the version")]

@@ -4,18 +4,22 @@ Texts are compared as lower-case letters and digits with single spaces. A
 passage counts as found when a stretch of the document is within the allowed
 number of edits of the whole item.
 
-1. Every word start of a document opens windows as long as the items. A window
-   within k edits of an item shares all but ``8 * k`` of its 8-character grams,
-   so windows with fewer grams from items of that length are dropped; none is
+1. Long items are cut into pieces of 200 to 300 characters. When the whole item
+   is within the allowed edits, so is at least one of its pieces, and each piece
+   stands for the whole item.
+2. Every word start of a document opens windows as long as the pieces. A window
+   within k edits of a piece shares all but ``8 * k`` of its 8-character grams,
+   so windows with fewer grams from pieces of that length are dropped; none is
    lost.
-2. The rest are embedded by CGK random walks: a walk reads a character at each
+3. The rest are embedded by CGK random walks: a walk reads a character at each
    step and moves on or stays by a random bit for that step and character. Two
    texts that differ by an edit soon walk in step again, so few edits mean few
    differing steps.
-3. A few steps, drawn at random, form a key; windows and items with an equal
+4. A few steps, drawn at random, form a key; windows and pieces with an equal
    key are candidates. Walks and keys are repeated until edited copies of the
-   items are found at the target rate.
-4. Candidates are checked by their exact edit distance.
+   pieces are found at the target rate.
+5. Candidates are checked by their exact edit distance, first of the piece and
+   then of the whole item.
 
 Items are handled in blocks of bounded size, each against all documents.
 """
@@ -39,9 +43,11 @@ EDIT_RATE = 0.05
 TARGET_RECALL = 0.95
 GRAM = 8
 GRAM_BITS = 22
-#: Steps that form a key, and repetitions at most.
+#: Characters in a piece of a long item, at least.
+PIECE = 200
+#: Steps that form a key, and repetitions at least.
 KEY_STEPS = 5
-MOST_WALKS = 32
+LEAST_WALKS = 4
 #: Ratio of one window length to the next, and items compared at once.
 LENGTH_RATIO = 1.25
 ITEMS_PER_BLOCK = 20_000
@@ -110,6 +116,14 @@ class Walk:
         return key
 
 
+def pieces(item: str) -> list[tuple[int, str]]:
+    """Offset and text of the pieces of an item, cut before words where there are any."""
+    n = max(1, len(item) // PIECE)
+    cuts = [i * len(item) // n for i in range(n)]
+    cuts = [item.rfind(" ", cut - PIECE // 4, cut) + 1 or cut if cut else 0 for cut in cuts]
+    return [(a, item[a:b]) for a, b in zip(cuts, [*cuts[1:], len(item)])]
+
+
 def _codes(text: str, extra: int) -> np.ndarray:
     held = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     return np.concatenate([held, np.full(extra, 32, np.uint64)])
@@ -127,9 +141,10 @@ def _edited(text: str, edits: int, random: np.random.Generator) -> str:
 
 @dataclass
 class Group:
-    """Items of about one length, with their walks and keys."""
+    """Pieces of about one length, with their walks and keys; ``inside`` if they start within words."""
 
     length: int
+    inside: bool
     members: list[int]
     walks: list[Walk] = field(default_factory=list)
     keys: list[np.ndarray] = field(default_factory=list)
@@ -139,30 +154,31 @@ class Group:
     def grams_needed(self) -> int:
         return self.length - GRAM + 1 - GRAM * allowed_edits(self.length)
 
-    def index(self, items: list[str]) -> None:
+    def index(self, texts: list[str]) -> None:
         """Add walks until edited copies of up to 200 members are found at the target rate."""
         random = np.random.default_rng(self.length)
-        tried = self.members[:200]
-        lines = [_codes(items[i], 2 * self.length) for i in self.members]
-        copies = [_codes(_edited(items[i], allowed_edits(len(items[i])), random), 2 * self.length)
-                  for i in tried]
+        # members are in order of length, so these are of all lengths
+        tried = np.unique(np.linspace(0, len(self.members) - 1, 200).astype(int))
+        lines = [_codes(texts[i], 2 * self.length) for i in self.members]
+        copies = [_codes(_edited(text, allowed_edits(len(text)), random), 2 * self.length)
+                  for text in (texts[self.members[i]] for i in tried)]
 
         def keys(walk: Walk, texts: list[np.ndarray]) -> np.ndarray:
             starts = np.cumsum([0, *(len(t) for t in texts[:-1])])
             return walk.keys(np.concatenate(texts), starts)
 
         found = np.zeros(len(tried), bool)
-        while len(self.walks) < MOST_WALKS and (len(self.walks) < 4 or found.mean() < TARGET_RECALL):
+        while len(self.walks) < LEAST_WALKS or found.mean() < TARGET_RECALL:
             walk = Walk.draw(self.length, len(self.walks))
             mine = keys(walk, lines)
-            found |= mine[:len(tried)] == keys(walk, copies)
+            found |= mine[tried] == keys(walk, copies)
             order = np.argsort(mine, kind="stable")
             self.walks.append(walk)
             self.keys.append(mine[order])
             self.owners.append(np.array(self.members)[order])
 
     def candidates(self, codes: np.ndarray, starts: np.ndarray) -> list[tuple[int, int]]:
-        """Pairs of a start and an item whose keys agree in some walk; those that agree in most come first."""
+        """Pairs of a start and a piece whose keys agree in some walk; those that agree in most come first."""
         votes: Counter[tuple[int, int]] = Counter()
         for walk, keys, owners in zip(self.walks, self.keys, self.owners):
             mine = walk.keys(codes, starts)
@@ -179,15 +195,20 @@ class Finder:
         kept = [(i, p) for i, t in zip(ids, texts) if len(p := plain(t)) >= GRAM]
         self.ids, self.items = [i for i, _ in kept], [p for _, p in kept]
         self.groups: list[Group] = []
-        for i in sorted(range(len(self.items)), key=lambda i: len(self.items[i])):
-            if not self.groups or len(self.items[i]) >= self.groups[-1].length * LENGTH_RATIO:
-                self.groups.append(Group(len(self.items[i]), []))
+        # item and offset of each piece
+        self.places = [(i, at) for i, item in enumerate(self.items) for at, _ in pieces(item)]
+        self.parts = parts = [text for item in self.items for _, text in pieces(item)]
+        inside = [at > 0 and self.items[i][at - 1] != " " for i, at in self.places]
+        for i in sorted(range(len(parts)), key=lambda i: (inside[i], len(parts[i]))):
+            last = self.groups[-1] if self.groups else None
+            if not last or last.inside != inside[i] or len(parts[i]) >= last.length * LENGTH_RATIO:
+                self.groups.append(Group(len(parts[i]), inside[i], []))
             self.groups[-1].members.append(i)
         # one bit per group: the last one stands for all groups beyond
         self.known = np.zeros(1 << GRAM_BITS, np.uint32)
         for number, group in enumerate(self.groups):
-            group.index(self.items)
-            for block in blocks(self.items[i] for i in group.members):
+            group.index(parts)
+            for block in blocks(parts[i] for i in group.members):
                 hashes, whole = block.stretches(GRAM)
                 self.known[bucket(hashes[whole], GRAM_BITS)] |= np.uint32(1 << min(number, 31))
 
@@ -195,6 +216,7 @@ class Finder:
         """Row, item id, start and end in the plain text, and edits of every passage found."""
         out: dict[tuple[int, int], list[tuple[int, int, int, int, int]]] = {}
         texts = [plain(t) for t in texts]
+        checked: set[tuple[int, int, int]] = set()
         for group, held in zip(self.groups, self._windows(texts)):
             if not held:
                 continue
@@ -204,9 +226,14 @@ class Finder:
             starts = np.concatenate([h[2] for h in held]) + origin
             whose = dict(zip(starts.tolist(), zip(rows.tolist(), origin.tolist())))
             codes = np.concatenate([codes for _, codes, _ in held]).astype(np.uint64)
-            for at, item in group.candidates(codes, starts):
+            for at, piece in group.candidates(codes, starts):
                 row, first = whose[at]
-                self._check(row, at - first, item, texts[row], out)
+                item, offset = self.places[piece]
+                place = (row, at - first - offset, item)
+                if (place not in checked and not self._reported(*place, out)
+                        and self._holds(texts[row], at - first, piece)):
+                    checked.add(place)
+                    self._check(*place, texts[row], out)
         return sorted(hit for hits in out.values() for hit in hits)
 
     def _windows(self, texts: list[str]) -> list[list[tuple[int, np.ndarray, np.ndarray]]]:
@@ -221,8 +248,9 @@ class Finder:
             words = words[words < len(seen)]
             for number, group in enumerate(self.groups):
                 sums = np.concatenate([[0], np.cumsum((seen >> min(number, 31)) & 1)])
-                stop = np.minimum(words + group.length + allowed_edits(group.length), len(seen))
-                starts = words[sums[stop] - sums[words] >= group.grams_needed]
+                opens = np.arange(len(seen)) if group.inside else words
+                stop = np.minimum(opens + group.length + allowed_edits(group.length), len(seen))
+                starts = opens[sums[stop] - sums[opens] >= group.grams_needed]
                 for row in np.unique(block.row[starts]):
                     first, last = np.searchsorted(block.row, [row, row + 1])
                     first += block.codes[first] == 32
@@ -230,11 +258,21 @@ class Finder:
                     out[number].append((int(row), block.codes[first:last].astype(np.uint32), mine - first))
         return out
 
+    def _holds(self, text: str, at: int, piece: int) -> bool:
+        """Whether a piece of a longer item stands near ``at``, which costs less to check than the item."""
+        part = self.parts[piece]
+        if len(part) == len(self.items[self.places[piece][0]]):
+            return True
+        most = allowed_edits(len(part))
+        return find_in(part, text[max(0, at - most):at + len(part) + 2 * most])[0] <= most
+
+    def _reported(self, row: int, at: int, item: int, out: dict) -> bool:
+        size = len(self.items[item])
+        return any(start - size < at < end for _, _, start, end, _ in out.get((row, item), ()))
+
     def _check(self, row: int, at: int, item: int, text: str, out: dict) -> None:
         pattern = self.items[item]
         most = allowed_edits(len(pattern))
-        if any(start - len(pattern) < at < end for _, _, start, end, _ in out.get((row, item), ())):
-            return
         low = max(0, at - most)
         edits, end = find_in(pattern, text[low:at + len(pattern) + 2 * most])
         if edits <= most:
