@@ -80,6 +80,17 @@ def test_long_items_are_found_with_all_their_edits(space):
     assert len(found) >= 0.95 * len(items)
 
 
+def test_longer_items_of_a_group_are_found_with_their_own_edits():
+    random.seed(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    items = ["".join(random.choices(letters, k=n)) for n in [39] + [40] * 60]
+    # two letters far apart, which leaves the fewest 8-character stretches whole
+    texts = [f"so {t[:12]}é{t[13:25]}é{t[26:]} it is" for t in items[1:]]
+    found = Finder(list(range(len(items))), items).find(texts)
+    assert all(item == row + 1 and edits == 2 for row, item, _, _, edits in found)
+    assert len(found) >= 0.9 * len(texts)
+
+
 def test_licences_by_dice_coefficient(spark):
     rows = [(1, "Prose first. Released under the MIT License! More prose."),
             (2, "licensed, under the apache license version 2.0"), (3, "the licence of the version")]

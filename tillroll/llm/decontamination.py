@@ -149,10 +149,14 @@ class Group:
     walks: list[Walk] = field(default_factory=list)
     keys: list[np.ndarray] = field(default_factory=list)
     owners: list[np.ndarray] = field(default_factory=list)
+    most_edits: int = 0
+    grams_needed: int = 0
 
-    @property
-    def grams_needed(self) -> int:
-        return self.length - GRAM + 1 - GRAM * allowed_edits(self.length)
+    def measure(self, texts: list[str]) -> None:
+        """Set the most edits of any member, and the grams that a window on a copy of any member keeps."""
+        sizes = {len(texts[i]) for i in self.members}
+        self.most_edits = max(map(allowed_edits, sizes))
+        self.grams_needed = min(min(self.length, n - GRAM + 1) - GRAM * allowed_edits(n) for n in sizes)
 
     def index(self, texts: list[str]) -> None:
         """Add walks until edited copies of up to 200 members are found at the target rate."""
@@ -160,7 +164,9 @@ class Group:
         # members are in order of length, so these are of all lengths
         tried = np.unique(np.linspace(0, len(self.members) - 1, 200).astype(int))
         lines = [_codes(texts[i], 2 * self.length) for i in self.members]
-        copies = [_codes(_edited(text, allowed_edits(len(text)), random), 2 * self.length)
+        # a copy in a document has other text behind it
+        after = " " + "x" * 2 * self.length
+        copies = [_codes(_edited(text, allowed_edits(len(text)), random) + after, 0)
                   for text in (texts[self.members[i]] for i in tried)]
 
         def keys(walk: Walk, texts: list[np.ndarray]) -> np.ndarray:
@@ -207,6 +213,7 @@ class Finder:
         # one bit per group: the last one stands for all groups beyond
         self.known = np.zeros(1 << GRAM_BITS, np.uint32)
         for number, group in enumerate(self.groups):
+            group.measure(parts)
             group.index(parts)
             for block in blocks(parts[i] for i in group.members):
                 hashes, whole = block.stretches(GRAM)
@@ -249,7 +256,7 @@ class Finder:
             for number, group in enumerate(self.groups):
                 sums = np.concatenate([[0], np.cumsum((seen >> min(number, 31)) & 1)])
                 opens = np.arange(len(seen)) if group.inside else words
-                stop = np.minimum(opens + group.length + allowed_edits(group.length), len(seen))
+                stop = np.minimum(opens + group.length + group.most_edits, len(seen))
                 starts = opens[sums[stop] - sums[opens] >= group.grams_needed]
                 for row in np.unique(block.row[starts]):
                     first, last = np.searchsorted(block.row, [row, row + 1])
