@@ -5,7 +5,8 @@ import pytest
 
 from tests.llm.rows import ODD, documents
 from tillroll.llm.decontamination import Finder, allowed_edits, drop_contaminated, find_in, find_passages, plain
-from tillroll.llm.licence_scan import scan_licences
+from tillroll.llm.licence_scan import Templates, scan_licences
+from tillroll.llm.licence_templates import TEMPLATES, TEXTS
 from tillroll.llm.personal_data import find_personal_data, luhn, pattern_spans
 from tillroll.llm.token_counts import Counter, count_after_edit, count_tokens, read_ranks, recount
 
@@ -100,6 +101,21 @@ def test_licences_by_dice_coefficient(spark):
     assert got[1]["dice"] == 1.0
 
 
+def test_each_licence_is_told_from_its_neighbours():
+    known = Templates(TEMPLATES)
+    notice = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+              "Public License as published by the Free Software Foundation; either version {} of the License, or "
+              "(at your option) any later version.")
+    texts = [*TEXTS, ("GPL-2.0-or-later", notice.format("General", 2)),
+             ("LGPL-2.1-or-later", notice.format("Lesser General", "2.1")),
+             ("AGPL-3.0-or-later", notice.format("Affero General", 3)),
+             ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
+                              "International License.")]
+    assert {"GPL-2.0-only", "AGPL-3.0-only", "MPL-2.0", "BSD-3-Clause"} <= dict(TEXTS).keys()
+    for name, text in texts:
+        assert [hit[0] for hit in known.find(f"Some words before. {text} And some behind.")] == [name]
+
+
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
 

@@ -1,6 +1,46 @@
-"""Texts of common licences and of the notices that refer to them, by SPDX identifier."""
+"""Texts of common licences and of the notices that refer to them, by SPDX identifier.
+
+Whole texts are the files of the folder ``licences``. A text alone doesn't
+allow later versions, so those of the GNU licences are named ``-only``.
+"""
+
+from importlib.resources import files
+
+TEXTS = [(f.name.removesuffix(".txt"), f.read_text("utf-8"))
+         for f in sorted(files("tillroll.llm").joinpath("licences").iterdir(), key=lambda f: f.name)
+         if f.name.endswith(".txt")]
+
+GNU = [("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"),
+       ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"),
+       ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
+GNU_NOTICES = [(f"{name}-{kind}", notice.format(title=title, version=version))
+               for name, title, version in GNU for kind, notice in [
+    ("or-later", """This program is free software: you can redistribute it and/or modify it under the terms
+of the GNU {title} Public License as published by the Free Software Foundation, either version {version}
+of the License, or (at your option) any later version."""),
+    ("only", """This program is free software: you can redistribute it and/or modify it under the terms
+of the GNU {title} Public License as published by the Free Software Foundation, version {version} of the
+License."""),
+    ("only", """This program is free software; you can redistribute it and/or modify it under the terms
+of the GNU {title} Public License version {version} as published by the Free Software Foundation."""),
+    ("only", "This work is licensed under the GNU {title} Public License, version {version}."),
+]]
+
+CREATIVE_COMMONS = [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+                    ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+                    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
+CC_NOTICES = [(f"CC-{name}-{version}", notice) for name, title in CREATIVE_COMMONS
+              for version, area in [("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"),
+                                    ("4.0", "International")]
+              for notice in (f"This work is licensed under a Creative Commons {title} {version} {area} License.",
+                             f"Licensed under CC {name} {version}.")]
 
 TEMPLATES = [
+    *TEXTS, *GNU_NOTICES, *CC_NOTICES,
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+If a copy of the MPL was not distributed with this file, You can obtain one at
+http://mozilla.org/MPL/2.0/."""),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
@@ -30,17 +70,6 @@ source code must retain the above copyright notice, this list of conditions and
 disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list
 of conditions and the following disclaimer in the documentation and/or other materials provided
 with the distribution."""),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it
-under the terms of the GNU General Public License as published by the Free Software Foundation,
-either version 3 of the License, or (at your option) any later version."""),
-    ("CC-BY-4.0", """This work is licensed under a Creative Commons Attribution 4.0 International
-License."""),
-    ("CC-BY-SA-4.0", """This work is licensed under a Creative Commons Attribution-ShareAlike 4.0
-International License."""),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", """To the extent possible under law, the author has waived all copyright and related
 or neighboring rights to this work."""),
 ]
