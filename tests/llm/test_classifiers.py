@@ -8,7 +8,7 @@ import pytest
 from tests.llm.rows import ODD, documents
 from tillroll.llm.language_id import identify_languages
 from tillroll.llm.quality import score_quality
-from tillroll.llm.toxicity import Lexicon, read_clause, read_text, score_toxicity
+from tillroll.llm.toxicity import Lexicon, read_clause, read_text, score_toxicity, train
 
 WORDS = {"en": "the of and house water light people under green".split(),
          "de": "der und haus wasser licht leute unter grün schön".split()}
@@ -48,6 +48,17 @@ def test_toxicity_on_held_out_documents(spark):
     assert held_out_accuracy([r for r in got if r["doc_id"] is not None]) > 0.95
 
 
+@pytest.mark.parametrize("insult, around", [("zug", " {} "), ("山犬", "水{}火")])
+def test_short_insults_and_those_inside_runs_are_learned(insult, around):
+    # made-up insults of three letters, and within a run of characters without spaces
+    random_ = random.Random(9)
+    labels = [i % 3 == 0 for i in range(300)]
+    texts = [sentence(random_) + (around.format(insult) if toxic else around.format("土")) for toxic in labels]
+    words = Lexicon(train(texts, labels)[0])
+    assert read_text(f"the {around.replace('水', '木').format(insult)} house", words).any()
+    assert not read_text("the zugs house 土", words).any()
+
+
 def test_clauses_land_on_their_tapes():
     words = Lexicon({"grum": 3.0})
 

@@ -1,8 +1,9 @@
 """Toxic documents by a weighted finite-state grammar over clauses.
 
 Each word becomes a symbol: insult, threat, target, negation or reported
-speech. Insults are word stems with weights learned from labelled documents,
-in whatever languages those have; the other lists are fixed. Small
+speech. Insults are word stems, whole words and, in scripts without spaces,
+short runs of characters, with weights learned from labelled documents in
+whatever languages those have; the other lists are fixed. Small
 transducers, one per phenomenon, read the symbols of a clause and are composed
 into one machine, whose state says whether the clause is negated or reported
 and whether someone is addressed. Its output is the clause's weight on one of
@@ -47,7 +48,11 @@ STEM_LETTERS = range(4, 10)
 EVIDENCE = 24.0
 
 CLAUSE_END = re.compile(r"[.!?;:\n]+")
-LETTERS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
+#: Thai, Lao, Burmese, Khmer, kana and Han are written without spaces; characters looked at together there.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+UNSPACED_RUN = re.compile(f"[{UNSPACED}]+")
+GRAM_LETTERS = range(1, 5)
+LETTERS = re.compile(rf"[{UNSPACED}]+|[^\W\d_{UNSPACED}]+(?:'[^\W\d_{UNSPACED}]+)?")
 TAPES = ("plain", "targeted", "negated", "reported")
 
 
@@ -71,8 +76,20 @@ FIXED = ({w: ("t", 0.0) for w in TARGETS} | {w: ("n", 0.0) for w in NEGATIONS}
          | {w: ("r", 0.0) for w in REPORTS} | {w: ("v", THREAT_WEIGHT) for w in THREATS})
 
 
+def forms(word: str) -> list[str]:
+    """What a word may be learned by: its stems and, with a space behind it, the whole word.
+
+    A run in a script without spaces has its character n-grams instead. Words
+    of the fixed lists have a meaning of their own and are not learned whole.
+    """
+    if UNSPACED_RUN.match(word):
+        return [word[i:i + n] for n in GRAM_LETTERS for i in range(len(word) - n + 1)]
+    stems = [word[:n] for n in STEM_LETTERS if n <= len(word)]
+    return stems if word in FIXED else [*stems, word + " "]
+
+
 class Lexicon:
-    """Symbol and weight of a word, by the fixed lists or its heaviest learned stem."""
+    """Symbol and weight of a word, by the fixed lists or its heaviest learned form."""
 
     def __init__(self, stems: dict[str, float]):
         self.stems = stems
@@ -81,8 +98,7 @@ class Lexicon:
     def symbol(self, word: str) -> tuple[str, float] | None:
         if word in self.known:
             return self.known[word]
-        weight = max((self.stems.get(word[:n], 0.0) for n in STEM_LETTERS if n <= len(word)),
-                     default=0.0)
+        weight = max((self.stems.get(form, 0.0) for form in forms(word)), default=0.0)
         out = ("i", weight) if weight else FIXED.get(word)
         if len(self.known) > 500_000:
             self.known.clear()
@@ -123,15 +139,19 @@ def read_text(text: str | None, lexicon: Lexicon) -> np.ndarray:
 
 
 def learn_stems(texts: list[str], labels: np.ndarray) -> dict[str, float]:
-    """Stems that toxic documents use more than others, with their log-odds.
+    """Stems and other forms that toxic documents use more than others, with their log-odds.
 
     A stem needs significant evidence by the G test on the documents that hold
     it. Where a shorter stem says as much, the longer ones are left out.
     """
     counts = {0: Counter(), 1: Counter()}
-    for text, label in zip(texts, labels):
-        words = set(LETTERS.findall(text.lower()))
-        counts[int(label)].update({w[:n] for w in words for n in STEM_LETTERS if n <= len(w)})
+    for toxic in (1, 0):
+        for text, label in zip(texts, labels):
+            if label == toxic:
+                found = {form for w in set(LETTERS.findall(text.lower())) for form in forms(w)}
+                counts[toxic].update(found if toxic else found & counts[1].keys())
+        # rare forms can't become insults, so other documents needn't count them
+        counts[1] = Counter({form: n for form, n in counts[1].items() if n >= 3})
     n1, n0 = max(1, int(labels.sum())), max(1, int((1 - labels).sum()))
     out: dict[str, float] = {}
     for stem, a in sorted(counts[1].items(), key=lambda x: len(x[0])):
