@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.decontamination import find_passages
 from tillroll.llm.exact_dedup import exact_duplicates
+from tillroll.llm.html_extraction import extract_main_text
 from tillroll.llm.language_id import identify_languages
 from tillroll.llm.licence_scan import scan_licences
 from tillroll.llm.mixing import mix_sources
@@ -66,3 +67,8 @@ def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mail addresses, IP addresses, card and phone numbers in each document."""
     return find_personal_data(read_table(spark, tables_dir, "documents"))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return extract_main_text(read_table(spark, tables_dir, "pages"))
