@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.rows import ODD, documents
-from tillroll.llm.mixing import mix_sources
+from tillroll.llm.mixing import apply_mix, mix_sources
 
 
 def targets(sizes):
@@ -44,3 +44,5 @@ def test_odd_and_empty_tables(spark):
     assert len(got) == len(ODD)
     assert {r["size"] for r in got if r["doc_id"] in (901, 902, 903)} == {0}
     assert mix_sources(documents(spark, [])).count() == 0
+    assert apply_mix(documents(spark, [])).count() == 0
+    assert apply_mix(documents(spark, ODD)).columns == documents(spark, []).columns

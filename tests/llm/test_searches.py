@@ -1,10 +1,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import ODD, documents
-from tillroll.llm.decontamination import Finder, allowed_edits, drop_contaminated, find_in, find_passages, plain
+from tillroll.llm.decontamination import (Finder, _edited, allowed_edits, drop_contaminated, find_in,
+                                           find_passages, plain)
 from tillroll.llm.licence_scan import Templates, scan_licences
 from tillroll.llm.licence_templates import TEMPLATES, TEXTS
 from tillroll.llm.personal_data import find_personal_data, luhn, pattern_spans
@@ -92,6 +94,38 @@ def test_longer_items_of_a_group_are_found_with_their_own_edits():
     assert len(found) >= 0.9 * len(texts)
 
 
+@pytest.mark.parametrize("length", [50, 80, 121, 197, 250, 405, 1000])
+@pytest.mark.parametrize("space", [" ", ""])
+def test_the_only_item_of_a_benchmark_is_found_with_all_its_edits(length, space):
+    random.seed(length)
+    edits = np.random.default_rng(length)
+
+    def prose(n):
+        return " ".join("".join(random.choices("etaoinshrdlu", k=random.randint(2, 9))) for _ in range(n // 3))[:n].strip()
+
+    item = prose(length)
+    copies = [f"{prose(90)}{space}{_edited(item, allowed_edits(len(item)), edits)}{space}{prose(90)}" for _ in range(150)]
+    found = Finder([1], [item]).find(copies)
+    assert len({row for row, *_ in found}) >= 0.95 * len(copies)
+
+
+def test_copies_inside_text_without_spaces():
+    random.seed(8)
+
+    def run(n):
+        return "".join(chr(random.randint(0x4E00, 0x9000)) for _ in range(n))
+
+    item = run(60)
+    found = Finder([1], [item]).find([run(random.randint(1, 90)) + item + run(40) for _ in range(20)] + [run(200)])
+    assert {row for row, *_ in found} == set(range(20))
+
+
+def test_passages_of_tables_without_rows(spark):
+    items = spark.createDataFrame([(1, "some benchmark item of a few words")], "item_id long, text string")
+    assert find_passages(documents(spark, []), items).count() == 0
+    assert find_passages(documents(spark, ODD), items.limit(0)).count() == 0
+
+
 def test_licences_by_dice_coefficient(spark):
     rows = [(1, "Prose first. Released under the MIT License! More prose."),
             (2, "licensed, under the apache license version 2.0"), (3, "the licence of the version")]

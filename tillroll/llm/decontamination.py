@@ -7,10 +7,10 @@ number of edits of the whole item.
 1. Long items are cut into pieces of 200 to 300 characters. When the whole item
    is within the allowed edits, so is at least one of its pieces, and each piece
    stands for the whole item.
-2. Every word start of a document opens windows as long as the pieces. A window
-   within k edits of a piece shares all but ``8 * k`` of its 8-character grams,
-   so windows with fewer grams from pieces of that length are dropped; none is
-   lost.
+2. Every place of a document opens windows as long as the pieces, so that copies
+   in unspaced text are found too. A window within k edits of a piece shares all
+   but ``8 * k`` of its 8-character grams, so windows with fewer grams from pieces
+   of that length are dropped; none is lost.
 3. The rest are embedded by CGK random walks: a walk reads a character at each
    step and moves on or stays by a random bit for that step and character. Two
    texts that differ by an edit soon walk in step again, so few edits mean few
@@ -18,8 +18,8 @@ number of edits of the whole item.
 4. A few steps, drawn at random, form a key; windows and pieces with an equal
    key are candidates. Walks and keys are repeated until edited copies of the
    pieces are found at the target rate.
-5. Candidates are checked by their exact edit distance, first of the piece and
-   then of the whole item.
+5. Candidates that share enough grams with their own piece are checked by their
+   exact edit distance, first of the piece and then of the whole item.
 
 Items are handled in blocks of bounded size, each against all documents.
 """
@@ -48,6 +48,12 @@ PIECE = 200
 #: Steps that form a key, and repetitions at least.
 KEY_STEPS = 5
 LEAST_WALKS = 4
+#: Edited copies that recall is measured on, and how far it must exceed the target there.
+TRIED_COPIES = 300
+MARGIN = 0.015
+#: Places whose windows are ruled out together where the text has too few known grams.
+STRIDE = 16
+STARTS_AT_ONCE = 4096
 #: Ratio of one window length to the next, and items compared at once.
 LENGTH_RATIO = 1.25
 ITEMS_PER_BLOCK = 20_000
@@ -101,7 +107,8 @@ class Walk:
     @classmethod
     def draw(cls, length: int, seed: int) -> Walk:
         random = np.random.default_rng([length, seed])
-        steps = frozenset(random.choice(2 * length, KEY_STEPS, replace=False).tolist())
+        # the first steps: a walk strays further from its twin with every edit it has passed
+        steps = frozenset(random.choice(length, KEY_STEPS, replace=False).tolist())
         return cls(random.integers(0, 2, (max(steps) + 1, 256)).astype(np.int64), steps)
 
     def keys(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -141,10 +148,9 @@ def _edited(text: str, edits: int, random: np.random.Generator) -> str:
 
 @dataclass
 class Group:
-    """Pieces of about one length, with their walks and keys; ``inside`` if they start within words."""
+    """Pieces of about one length, with their walks and keys."""
 
     length: int
-    inside: bool
     members: list[int]
     walks: list[Walk] = field(default_factory=list)
     keys: list[np.ndarray] = field(default_factory=list)
@@ -153,16 +159,31 @@ class Group:
     grams_needed: int = 0
 
     def measure(self, texts: list[str]) -> None:
-        """Set the most edits of any member, and the grams that a window on a copy of any member keeps."""
-        sizes = {len(texts[i]) for i in self.members}
-        self.most_edits = max(map(allowed_edits, sizes))
-        self.grams_needed = min(min(self.length, n - GRAM + 1) - GRAM * allowed_edits(n) for n in sizes)
+        """Set the most edits of any member, and the different grams that a window on a copy of any member keeps."""
+        members = [texts[i] for i in self.members]
+        self.most_edits = max(allowed_edits(len(text)) for text in members)
+        self.grams_needed = min(
+            len({text[i:i + GRAM] for i in range(min(self.length, len(text) - GRAM + 1))})
+            - GRAM * allowed_edits(len(text)) for text in members)
+
+    def varied(self, starts: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """Those of ``starts`` whose windows hold enough different ``grams``; 0 stands for an unknown one.
+
+        Repetitive text can be full of one known gram.
+        """
+        kept = [starts[:0]]
+        for part in np.array_split(starts, len(starts) // STARTS_AT_ONCE + 1):
+            places = part[:, None] + np.arange(self.length + self.most_edits)
+            held = np.sort(grams[np.minimum(places, len(grams) - 1)], axis=1)
+            different = (np.diff(held, axis=1) != 0).sum(axis=1) + (held[:, 0] != 0)
+            kept.append(part[different >= self.grams_needed])
+        return np.concatenate(kept)
 
     def index(self, texts: list[str]) -> None:
-        """Add walks until edited copies of up to 200 members are found at the target rate."""
+        """Add walks until edited copies of the members, several of each if they are few, are found at the target rate."""
         random = np.random.default_rng(self.length)
         # members are in order of length, so these are of all lengths
-        tried = np.unique(np.linspace(0, len(self.members) - 1, 200).astype(int))
+        tried = np.linspace(0, len(self.members) - 1, TRIED_COPIES).astype(int)
         lines = [_codes(texts[i], 2 * self.length) for i in self.members]
         # a copy in a document has other text behind it
         after = " " + "x" * 2 * self.length
@@ -174,7 +195,7 @@ class Group:
             return walk.keys(np.concatenate(texts), starts)
 
         found = np.zeros(len(tried), bool)
-        while len(self.walks) < LEAST_WALKS or found.mean() < TARGET_RECALL:
+        while len(self.walks) < LEAST_WALKS or found.mean() < TARGET_RECALL + MARGIN:
             walk = Walk.draw(self.length, len(self.walks))
             mine = keys(walk, lines)
             found |= mine[tried] == keys(walk, copies)
@@ -204,11 +225,9 @@ class Finder:
         # item and offset of each piece
         self.places = [(i, at) for i, item in enumerate(self.items) for at, _ in pieces(item)]
         self.parts = parts = [text for item in self.items for _, text in pieces(item)]
-        inside = [at > 0 and self.items[i][at - 1] != " " for i, at in self.places]
-        for i in sorted(range(len(parts)), key=lambda i: (inside[i], len(parts[i]))):
-            last = self.groups[-1] if self.groups else None
-            if not last or last.inside != inside[i] or len(parts[i]) >= last.length * LENGTH_RATIO:
-                self.groups.append(Group(len(parts[i]), inside[i], []))
+        for i in sorted(range(len(parts)), key=lambda i: len(parts[i])):
+            if not self.groups or len(parts[i]) >= self.groups[-1].length * LENGTH_RATIO:
+                self.groups.append(Group(len(parts[i]), []))
             self.groups[-1].members.append(i)
         # one bit per group: the last one stands for all groups beyond
         self.known = np.zeros(1 << GRAM_BITS, np.uint32)
@@ -250,14 +269,22 @@ class Finder:
             if len(block.codes) <= GRAM:
                 continue
             hashes, inside = block.stretches(GRAM)
-            seen = self.known[bucket(hashes, GRAM_BITS)] * inside
-            _, _, words = block.words()
-            words = words[words < len(seen)]
+            short = bucket(hashes, GRAM_BITS).astype(np.uint32)
+            seen = self.known[short] * inside
             for number, group in enumerate(self.groups):
-                sums = np.concatenate([[0], np.cumsum((seen >> min(number, 31)) & 1)])
-                opens = np.arange(len(seen)) if group.inside else words
-                stop = np.minimum(opens + group.length + group.most_edits, len(seen))
-                starts = opens[sums[stop] - sums[opens] >= group.grams_needed]
+                known = (seen >> min(number, 31)) & 1
+                sums = np.concatenate([[0], np.cumsum(known)])
+
+                def enough(opens: np.ndarray, span: int) -> np.ndarray:
+                    stop = np.minimum(opens + span, len(seen))
+                    return opens[sums[stop] - sums[opens] >= group.grams_needed]
+
+                span = group.length + group.most_edits
+                cells = enough(np.arange(0, len(seen), STRIDE), span + STRIDE)
+                places = (cells[:, None] + np.arange(STRIDE)).ravel()
+                starts = enough(places[places < len(seen)], span)
+                if len(starts):
+                    starts = group.varied(starts, np.where(known, short, 0))
                 for row in np.unique(block.row[starts]):
                     first, last = np.searchsorted(block.row, [row, row + 1])
                     first += block.codes[first] == 32
@@ -266,12 +293,16 @@ class Finder:
         return out
 
     def _holds(self, text: str, at: int, piece: int) -> bool:
-        """Whether a piece of a longer item stands near ``at``, which costs less to check than the item."""
+        """Whether a piece may stand near ``at``, which costs less to check than the whole item."""
         part = self.parts[piece]
-        if len(part) == len(self.items[self.places[piece][0]]):
-            return True
         most = allowed_edits(len(part))
-        return find_in(part, text[max(0, at - most):at + len(part) + 2 * most])[0] <= most
+        near = text[max(0, at - most):at + len(part) + 2 * most]
+        missing = 0
+        for i in range(len(part) - GRAM + 1):
+            missing += part[i:i + GRAM] not in near
+            if missing > GRAM * most:
+                return False
+        return len(part) == len(self.items[self.places[piece][0]]) or find_in(part, near)[0] <= most
 
     def _reported(self, row: int, at: int, item: int, out: dict) -> bool:
         size = len(self.items[item])

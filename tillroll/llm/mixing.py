@@ -107,8 +107,8 @@ def solve_multipliers(histogram: DataFrame, sources: DataFrame) -> DataFrame:
             state = _newton_step(sizes, state)
         state = stored(state, "multipliers")
         if state.where("not done").isEmpty():
-            break
-    return state.select("position", F.round("lam", 9).alias("lam"))
+            return state.select("position", F.round("lam", 9).alias("lam"))
+    raise RuntimeError(f"the mix is not within {TOLERANCE} of its targets after {MAX_JOBS * STEPS_PER_JOB} steps")
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
@@ -162,3 +162,14 @@ def mix_sources(docs: DataFrame) -> DataFrame:
                             F.explode(F.arrays_zip("docs", copies.alias("copies"))).alias("r"))
             .select("r.docs.doc_id", "r.docs.size", "source_size", "target",
                     (F.col("r.docs.size") * F.col("r.copies")).alias("taken"), "r.copies"))
+
+
+def apply_mix(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, with all their columns.
+
+    Documents that it doesn't take are gone. Rows that share an id are taken equally often.
+    """
+    copies = stored(mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+                    .where("_copies > 0"), "copies")
+    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(docs.columns)
