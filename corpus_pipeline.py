@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import stored
 from tillroll.llm.decontamination import drop_contaminated
 from tillroll.llm.exact_dedup import drop_exact_duplicates
-from tillroll.llm.mixing import mix_sources
+from tillroll.llm.mixing import apply_mix
 from tillroll.llm.quality import quality_model
 from tillroll.llm.simhash import drop_near_duplicates
 from tillroll.sources.tables import read_table
@@ -43,8 +43,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """How often each remaining document enters the mix, and the words it gives."""
-    return mix_sources(docs)
+    """Each remaining document as often as the mix takes it."""
+    return apply_mix(docs)
 
 
 STAGES = [
