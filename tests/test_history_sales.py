@@ -47,11 +47,10 @@ def test_orders_go_to_the_holder_of_their_time(spark, history):
         (1, "o1", "1", day(6), None, None, None), (2, "o1", "1", day(5), "x", 1, None),
         (3, "o2", "2", day(7), "x", 1, 5), (4, "o3", "2", day(8), "x", 1, 7),
         (5, "o4", None, day(8), "x", 1, 7)], LINES)
-    for min_rows in (1, 1000):
-        got = {r.order_id: (r.customer_then, r.region_then, r.customer_now, float(r.order_total))
-               for r in orders_by_customer_at_order_time(lines, history, min_rows).collect()}
-        assert got == {"o1": ("A", "South", "A", 0.0), "o2": ("B", None, "C", 5.0),
-                       "o3": ("C", "West", "C", 7.0), "o4": (None, None, None, 7.0)}
+    got = {r.order_id: (r.customer_then, r.region_then, r.customer_now, float(r.order_total))
+           for r in orders_by_customer_at_order_time(lines, history).collect()}
+    assert got == {"o1": ("A", "South", "A", 0.0), "o2": ("B", None, "C", 5.0),
+                   "o3": ("C", "West", "C", 7.0), "o4": (None, None, None, 7.0)}
 
 
 def test_repairs_find_country_codes_and_trailing_zeros(spark):

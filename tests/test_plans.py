@@ -71,7 +71,7 @@ def test_load_then_report(spark, feeds):
                                "order_id string, mobile_number string, order_date_time timestamp_ntz, "
                                "sku_id string, sku_count int, total_amount float, customer_id string")
     res = load_warehouse(spark, store, store.read("customers", snap), store.read("order_lines", snap),
-                         wc, wo, min_rows=1)
+                         wc, wo)
     counts = {r.table: tuple(r)[1:] for r in res.counts.collect()}
     assert counts == {"customers": (1, 1, 0, 3, None), "orders": (2, 0, 0, 3, 0)}
     snap = store.latest()
@@ -128,6 +128,20 @@ def test_sql_runner_binds_arguments(spark):
     assert [r.x for r in rows] == [2, 3]
 
 
+def test_sql_runner_leaves_the_callers_views_alone(spark):
+    spark.range(7).createOrReplaceTempView("orders")
+    found = run_sql(spark, "SELECT count(*) AS n FROM orders, items", {"orders": spark.range(2), "items": spark.range(3)})
+    assert found.first().n == 6 and spark.table("orders").count() == 7
+    assert not spark.catalog.tableExists("items")
+    spark.catalog.dropTempView("orders")
+
+
+def test_parameterized_sql_lists_repeat_customers(spark, data_root):
+    from tillroll import jobs
+    tables = os.path.join(data_root, "sf0.01")
+    assert jobs.parameterized_kpi_sql(spark, tables).collect() == jobs.repeat_customers(spark, tables).collect()
+
+
 def test_second_ingest_rewrites_only_touched_buckets(spark):
     from tillroll.operators.merge import merge_order_master
     from tillroll.plans.ingest import empty_customer_master, empty_order_master

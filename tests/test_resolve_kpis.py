@@ -5,7 +5,6 @@ import pytest
 
 from tillroll.operators import kpis
 from tillroll.operators.resolve import enrich_lines, order_view, phone_to_customer
-from tillroll.operators.skew import lookup_join
 
 LINES = ("line_no bigint, order_id string, mobile_number string, order_date_time timestamp_ntz, "
          "sku_id string, sku_count int, total_amount decimal(18,2)")
@@ -40,19 +39,17 @@ def test_phone_to_customer(spark, masters):
     assert got == [("1", "C1", 1), ("2", "C3", 2), ("9", None, 0)]
 
 
-@pytest.mark.parametrize("min_rows", [1, 2, 1_000_000])
-def test_enrich_fans_out_and_keeps_unmatched(spark, masters, min_rows):
+def test_enrich_fans_out_and_keeps_unmatched(spark, masters):
     lines, customers = masters
-    got = sorted((r.line_no, r.customer_id) for r in enrich_lines(lines, customers, min_rows).collect())
+    got = sorted((r.line_no, r.customer_id) for r in enrich_lines(lines, customers).collect())
     assert got == [(1, "C1"), (2, "C1"), (3, "C2"), (3, "C3"), (4, None), (5, None), (6, "C1"),
                    (7, None)]
 
 
-@pytest.mark.parametrize("min_rows", [1, 1_000_000])
-def test_order_view(spark, masters, min_rows):
+def test_order_view(spark, masters):
     lines, customers = masters
     got = {(r.order_id, r.customer_id): (r.order_date_time, r.order_total, r.region, r.line_count)
-           for r in order_view(lines, customers, min_rows).collect()}
+           for r in order_view(lines, customers).collect()}
     assert got[("O1", "C1")] == (D(2025, 2, 1), Decimal("100.00"), "North", 2)
     assert got[("O2", "C2")] == (D(2025, 2, 5), Decimal("50.00"), "South", 1)
     assert got[("O2", "C3")] == (D(2025, 2, 5), Decimal("50.00"), None, 1)
@@ -115,28 +112,34 @@ def test_limit_must_be_positive(spark, warehouse):
         kpis.top_spenders_30d(*warehouse, as_of="2025-03-03 00:00:00", limit=0)
 
 
-def test_lookup_join_matches_plain_join(spark):
-    big = spark.createDataFrame([(k % 3 if k % 4 else None, k) for k in range(300)],
-                                "key int, v int")
-    small = spark.createDataFrame([(0, "a"), (1, "b")], "key int, name string")
-    for how in ("left", "inner", "left_semi", "left_anti"):
-        plain = sorted(map(tuple, big.join(small, "key", how).collect()),
-                       key=lambda r: tuple((x is None, x) for x in r))
-        split = sorted(map(tuple, lookup_join(big, small, ["key"], how, 50).collect()),
-                       key=lambda r: tuple((x is None, x) for x in r))
-        assert plain == split, how
-
-
-def test_salting_heavy_phones_keeps_results(spark, data_root):
+def test_a_busy_phone_is_split_over_several_tasks(spark):
+    from pyspark.sql import functions as F
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "20",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k"}
+    before = {key: spark.conf.get(key) for key in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        # half of all lines are on one phone
+        lines = spark.range(0, 60_000, 1, 16).select(
+            F.col("id").alias("line_no"), F.sha2(F.col("id").cast("string"), 256).alias("order_id"),
+            F.when(F.col("id") % 2 == 0, "0").otherwise(F.col("id").cast("string")).alias("mobile_number"))
+        customers = spark.range(0, 60_000, 3).select(
+            F.format_string("C%d", "id").alias("customer_id"), F.lit("North").alias("region"),
+            F.col("id").cast("string").alias("mobile_number"))
+        got = enrich_lines(lines, customers)
+        assert got.where("customer_id is not null").count() == 30_000 + 10_000
+        got.collect()
+        assert "SortMergeJoin(skew=true)" in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_lines_are_read_and_shuffled_once_for_a_join(spark, data_root):
     import os
-    tables = os.path.join(data_root, "sf0.01")
-    lines = spark.read.parquet(os.path.join(tables, "order_master.parquet"))
-    customers = spark.read.parquet(os.path.join(tables, "customer_master.parquet"))
-    plain = order_view(lines, customers).collect()
-    salted = order_view(lines, customers, min_rows=20).collect()
-    assert sorted(map(tuple, plain), key=str) == sorted(map(tuple, salted), key=str)
-    heavy = [r.mobile_number for r in
-             lines.groupBy("mobile_number").count().where("count >= 20").collect()]
-    assert heavy, "the walk-in phone should be heavy at this threshold"
-    enriched = enrich_lines(lines, customers, min_rows=20)
-    assert enriched.count() == enrich_lines(lines, customers).count()
+    lines, customers = (spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet"))
+                        for name in ("order_master", "customer_master"))
+    plan = enrich_lines(lines, customers)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("order_master.parquet") == 1

@@ -34,10 +34,6 @@ DEFAULT_LIMIT = 10
 DEFAULT_TZ = "Asia/Kolkata"
 UNKNOWN_REGION = "Unknown"
 
-# Keys holding at least this many rows of a join input are joined
-# separately (see operators.skew), so no single task receives them all.
-HOT_KEY_ROWS = 1_000_000
-
 # Masters in the store are split into this many buckets by a hash of their
 # key, so a merge rewrites only the buckets its batch touches. The session
 # setting tillroll.master.buckets overrides it; pick about one bucket per

@@ -9,10 +9,10 @@ from day to day: a master or warehouse table it already holds is built upon,
 and the one in ``tables_dir`` only starts it. Without that setting each run
 gets a fresh store. All of them return what they wrote, read back.
 
-Report parameters: ``as_of`` comes from the session setting ``tillroll.as_of``
-(a wall-clock timestamp such as ``2026-01-01 00:00:00``) and otherwise is the
-current wall time in ``tillroll.tz`` (default Asia/Kolkata); ``limit`` comes
-from ``tillroll.limit`` (default 10).
+Report parameters: ``as_of`` is given, or comes from the session setting
+``tillroll.as_of`` (a wall-clock timestamp such as ``2026-01-01 00:00:00``), and
+otherwise is the current wall time in ``tillroll.tz`` (default Asia/Kolkata);
+``limit`` comes from ``tillroll.limit`` (default 10).
 """
 
 from __future__ import annotations
@@ -24,10 +24,12 @@ from tillroll.config import (
     CUSTOMER_MASTER_COLUMNS, DEFAULT_LIMIT, DEFAULT_TZ, ORDER_MASTER_COLUMNS,
 )
 from tillroll.functions import (
-    digits_only, parse_amount, parse_local_timestamp, parse_quantity, tidy_label,
+    digits_only, month_label, parse_amount, parse_local_timestamp, parse_quantity, tidy_label,
 )
-from tillroll.operators import audits, clean, history, kpis, merge, resolve, sales, warehouse
-from tillroll.plans import ingest, load, report
+from tillroll.operators import (
+    audits, clean, forecast, history, identity, kpis, merge, resolve, revisions, sales, typos, warehouse,
+)
+from tillroll.plans import activity, backlog, changes, ingest, load, lookup, report
 from tillroll.session import ensure_checkpoint_dir, fresh_work_dir
 from tillroll.sources import landed
 from tillroll.sources.exports import read_order_master_csv, write_json_records, write_master_csv
@@ -36,19 +38,9 @@ from tillroll.sources.tables import read_table
 from tillroll.streaming.ingest import LATE_LINES, run_landed_stream, run_late_line_stream
 
 
-def report_as_of(spark: SparkSession, orders: DataFrame) -> str | None:
-    """The ``as_of`` a report job uses: the session setting, or None for now.
-
-    Without a setting, orders that end before the current month are reported
-    as of the end of their last month, so that a report over closed books is
-    not empty and stays the same from day to day.
-    """
-    chosen = spark.conf.get("tillroll.as_of", None)
-    if chosen:
-        return chosen
-    closed = F.trunc(F.add_months(F.to_date(F.max("order_date_time")), 1), "month")
-    return orders.select(F.when(closed <= F.current_date(), F.date_format(closed, "yyyy-MM-dd 00:00:00"))
-                         ).first()[0]
+def report_as_of(spark: SparkSession, as_of: str | None = None) -> str | None:
+    """The date of a report: as given, else by the session setting, else None for now."""
+    return as_of or spark.conf.get("tillroll.as_of", None)
 
 
 def report_limit(spark: SparkSession) -> int:
@@ -69,10 +61,13 @@ def _store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, spark.conf.get("tillroll.store", None) or fresh_work_dir(spark, purpose))
 
 
-def _stored_or(store: TableStore, name: str, start: DataFrame) -> DataFrame:
-    """The table as the store holds it, or ``start`` where it holds none."""
+def _held(spark: SparkSession, tables_dir: str, store: TableStore) -> dict[str, DataFrame]:
+    """Both masters and both warehouse tables as the store holds them, or else as ``tables_dir`` does."""
+    given = {ingest.CUSTOMERS: "customer_master", ingest.ORDER_LINES: "order_master",
+             load.WAREHOUSE_CUSTOMERS: "warehouse_customers", load.WAREHOUSE_ORDERS: "warehouse_orders"}
     latest = store.latest()
-    return store.read(name, latest) if latest and name in latest.tables else start
+    return {name: store.read(name, latest) if latest and name in latest.tables else _t(spark, tables_dir, table)
+            for name, table in given.items()}
 
 
 def _start(store: TableStore, name: str, start: DataFrame) -> DataFrame | None:
@@ -226,25 +221,21 @@ def shared_phone_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_warehouse_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the customer master into the warehouse customers table and publish it."""
     store = _store(spark, "upsert-customers")
-    name = load.WAREHOUSE_CUSTOMERS
-    out = warehouse.upsert_customers(
-        _stored_or(store, name, _t(spark, tables_dir, "warehouse_customers")),
-        _t(spark, tables_dir, "customer_master"))
-    store.publish({name: out.drop(warehouse.CHANGE)})
-    return store.read(name)
+    held = _held(spark, tables_dir, store)
+    out = warehouse.upsert_customers(held[load.WAREHOUSE_CUSTOMERS], held[ingest.CUSTOMERS])
+    store.publish({load.WAREHOUSE_CUSTOMERS: out.drop(warehouse.CHANGE)})
+    return store.read(load.WAREHOUSE_CUSTOMERS)
 
 
 def upsert_warehouse_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the order-line master into the warehouse orders table and publish it."""
     store = _store(spark, "upsert-orders")
-    name = load.WAREHOUSE_ORDERS
-    customers = warehouse.upsert_customers(
-        _stored_or(store, load.WAREHOUSE_CUSTOMERS, _t(spark, tables_dir, "warehouse_customers")),
-        _t(spark, tables_dir, "customer_master"))
-    out = warehouse.upsert_orders(_stored_or(store, name, _t(spark, tables_dir, "warehouse_orders")),
-                                  _t(spark, tables_dir, "order_master"), customers.drop(warehouse.CHANGE))
-    store.publish({name: out.drop(warehouse.CHANGE)})
-    return store.read(name)
+    held = _held(spark, tables_dir, store)
+    customers = warehouse.upsert_customers(held[load.WAREHOUSE_CUSTOMERS], held[ingest.CUSTOMERS])
+    out = warehouse.upsert_orders(held[load.WAREHOUSE_ORDERS], held[ingest.ORDER_LINES],
+                                  customers.drop(warehouse.CHANGE))
+    store.publish({load.WAREHOUSE_ORDERS: out.drop(warehouse.CHANGE)})
+    return store.read(load.WAREHOUSE_ORDERS)
 
 
 def snapshot_warehouse_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,12 +246,15 @@ def snapshot_warehouse_orders(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load both masters into the warehouse tables; counts per table."""
-    t = {n: _t(spark, tables_dir, n) for n in
-         ("customer_master", "order_master", "warehouse_customers", "warehouse_orders")}
-    store = TableStore(spark, fresh_work_dir(spark, "load"))
-    return load.load_warehouse(spark, store, t["customer_master"], t["order_master"],
-                               t["warehouse_customers"], t["warehouse_orders"]).counts
+    """Load both masters into the warehouse tables and publish them together; counts per table."""
+    store = _store(spark, "load")
+    return _load(spark, tables_dir, store).counts
+
+
+def _load(spark: SparkSession, tables_dir: str, store: TableStore) -> load.LoadResult:
+    held = _held(spark, tables_dir, store)
+    return load.load_warehouse(spark, store, held[ingest.CUSTOMERS], held[ingest.ORDER_LINES],
+                               held[load.WAREHOUSE_CUSTOMERS], held[load.WAREHOUSE_ORDERS])
 
 
 # ------------------------------------------------------------------- KPIs
@@ -289,9 +283,9 @@ def regional_revenue_labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.regional_revenue_labeled(*_wh(spark, tables_dir))
 
 
-def top_spenders_30d(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_spenders_30d(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     orders, customers = _wh(spark, tables_dir)
-    return kpis.top_spenders_30d(orders, customers, as_of=report_as_of(spark, orders),
+    return kpis.top_spenders_30d(orders, customers, as_of=report_as_of(spark, as_of),
                                  limit=report_limit(spark), tz=report_tz(spark))
 
 
@@ -323,9 +317,9 @@ def regional_revenue_known_regions(spark: SparkSession, tables_dir: str) -> Data
     return kpis.regional_revenue_known_regions(*_masters(spark, tables_dir))
 
 
-def top_spenders_30d_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_spenders_30d_compact(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     orders, customers = _masters(spark, tables_dir)
-    return kpis.top_spenders_30d_compact(orders, customers, as_of=report_as_of(spark, orders), limit=report_limit(spark),
+    return kpis.top_spenders_30d_compact(orders, customers, as_of=report_as_of(spark, as_of), limit=report_limit(spark),
                                          tz=report_tz(spark))
 
 
@@ -333,30 +327,36 @@ def unmatched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.unmatched_orders(*_masters(spark, tables_dir))
 
 
-def kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All four warehouse KPIs from one read, written as JSON records, in long form."""
-    orders, customers = _wh(spark, tables_dir)
-    return report.kpi_report(spark, orders, customers,
-                             out_dir=fresh_work_dir(spark, "kpi-report"),
-                             as_of=report_as_of(spark, orders), limit=report_limit(spark),
-                             tz=report_tz(spark))
+def kpi_report(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """All four warehouse KPIs from one read, written as JSON records, in long form.
 
+    Reports the warehouse that the lasting store holds, if there is one.
+    """
+    return _report(spark, tables_dir, _store(spark, "report"), report_as_of(spark, as_of))
+
+
+def _report(spark: SparkSession, tables_dir: str, store: TableStore, as_of) -> DataFrame:
+    held = _held(spark, tables_dir, store)
+    return report.kpi_report(spark, held[load.WAREHOUSE_ORDERS], held[load.WAREHOUSE_CUSTOMERS],
+                             out_dir=fresh_work_dir(spark, "kpi-report"), as_of=as_of,
+                             limit=report_limit(spark), tz=report_tz(spark))
 
-def kpi_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def kpi_json_records(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Each warehouse KPI row as a ranked JSON object."""
     ensure_checkpoint_dir(spark)
     orders, customers = _wh(spark, tables_dir)
     return report.kpi_json_records(spark, orders, customers,
                                    out_dir=fresh_work_dir(spark, "kpi-json"),
-                                   as_of=report_as_of(spark, orders), limit=report_limit(spark),
+                                   as_of=report_as_of(spark, as_of), limit=report_limit(spark),
                                    tz=report_tz(spark))
 
 
-def kpi_path_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kpi_path_reconciliation(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Where warehouse KPIs and master KPIs disagree."""
     orders, customers = _wh(spark, tables_dir)
     return report.kpi_path_reconciliation(
-        orders, customers, *_masters(spark, tables_dir), as_of=report_as_of(spark, orders),
+        orders, customers, *_masters(spark, tables_dir), as_of=report_as_of(spark, as_of),
         limit=report_limit(spark), tz=report_tz(spark))
 
 
@@ -433,12 +433,62 @@ def unmatched_phone_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Works on the masters as they are after merging both feeds.
     """
-    customers = merge.merge_customer_master(
-        _t(spark, tables_dir, "customer_master"),
-        clean.clean_customer_feed(_t(spark, tables_dir, "customer_feed")))
-    lines = merge.merge_order_master(_t(spark, tables_dir, "order_master"),
-                                     clean.clean_order_feed(_t(spark, tables_dir, "order_feed")))
-    return history.unmatched_phone_repairs(lines, customers)
+    return history.unmatched_phone_repairs(*_merged_masters(spark, tables_dir))
+
+
+def _merged_masters(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Order lines and customers as they are after merging both feeds."""
+    return (merge.merge_order_master(_t(spark, tables_dir, "order_master"),
+                                     clean.clean_order_feed(_t(spark, tables_dir, "order_feed"))),
+            merge.merge_customer_master(_t(spark, tables_dir, "customer_master"),
+                                        clean.clean_customer_feed(_t(spark, tables_dir, "customer_feed"))))
+
+
+def mistyped_order_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order phones one digit away from exactly one customer's, on the masters after merging both feeds."""
+    return typos.mistyped_order_phones(*_merged_masters(spark, tables_dir))
+
+
+def customer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids grouped by the phones they have shared, now or earlier."""
+    records = [df.select("customer_id", "mobile_number") for df in (
+        _t(spark, tables_dir, "customer_master"), _t(spark, tables_dir, "warehouse_customers"),
+        clean.clean_customer_feed(_t(spark, tables_dir, "customer_feed")))]
+    return identity.customer_identity_groups(records[0].unionByName(records[1]).unionByName(records[2]))
+
+
+def forecast_sku_units(spark: SparkSession, tables_dir: str, first: str = "2025-10") -> DataFrame:
+    """Units each SKU is expected to sell in the three months from ``first`` on."""
+    return forecast.forecast_sku_units(_t(spark, tables_dir, "order_master"), first)
+
+
+def monthly_revenue_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per month as known at the end of each month in which order files arrived."""
+    feed = _t(spark, tables_dir, "order_feed")
+    return revisions.monthly_revenue_revisions(
+        _t(spark, tables_dir, "order_master"), clean.clean_order_feed(feed),
+        feed.select(month_label("arrived_at").alias("closing")).distinct())
+
+
+def rolling_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers active in the twelve months up to each month, from stored daily summaries."""
+    ensure_checkpoint_dir(spark)
+    store = TableStore(spark, fresh_work_dir(spark, "active-customers"))
+    activity.add_days(store, _t(spark, tables_dir, "warehouse_orders"))
+    return activity.rolling_active_customers(store)
+
+
+def order_lookup(spark: SparkSession, tables_dir: str, order_ids: list[str] | None = None) -> DataFrame:
+    """Stored lines of the given orders, or else of those in the newest order file."""
+    store = _store(spark, "order-lookup")
+    feed = _t(spark, tables_dir, "order_feed")
+    ingest.merge_order_lines(store, feed, _start(store, ingest.ORDER_LINES, _t(spark, tables_dir, "order_master")))
+    lookup.store_by_order(store)
+    if order_ids is None:
+        newest = feed.agg(F.max(F.struct("arrived_at", "file_name")).alias("f")).first()["f"]
+        file = feed.where(F.col("file_name") == newest["file_name"]) if newest else feed.limit(0)
+        order_ids = [r[0] for r in clean.clean_order_feed(file).select("order_id").distinct().collect()]
+    return lookup.look_up_orders(store, order_ids)
 
 
 def sku_quantity_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -530,20 +580,30 @@ def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
             .parquet(f"{tables_dir}/{name}.parque[t]"))
 
 
+def _stream_places(spark: SparkSession, purpose: str) -> tuple[TableStore, str]:
+    """The store of a stream and the folder of its progress, which lie together to be found again."""
+    store = _store(spark, purpose)
+    return store, f"{store.root}/_streams/{purpose}"
+
+
 def stream_landed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest raw landed files as a stream; returns the order-line master after the last one."""
-    work = fresh_work_dir(spark, "stream-landed")
-    store = TableStore(spark, f"{work}/store")
-    run_landed_stream(_table_stream(spark, tables_dir, "landed_files"), store, f"{work}/checkpoint",
+    """Ingest raw landed files as a stream; returns the order-line master after the last one.
+
+    With a lasting store, the next run goes on with the files landed since.
+    """
+    store, progress = _stream_places(spark, "landed-files")
+    run_landed_stream(_table_stream(spark, tables_dir, "landed_files"), store, progress,
                       _t(spark, tables_dir, "customer_master"), _t(spark, tables_dir, "order_master"))
     return store.read(ingest.ORDER_LINES).select(*ORDER_MASTER_COLUMNS)
 
 
 def stream_late_line_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order lines that landed over ten days late, with the store that sent them."""
-    work = fresh_work_dir(spark, "late-lines")
-    store = TableStore(spark, f"{work}/store")
-    run_late_line_stream(_table_stream(spark, tables_dir, "order_feed"), store, f"{work}/checkpoint",
+    """Order lines that landed over ten days late, with the store that sent them.
+
+    With a lasting store, the next run adds the lines of files landed since.
+    """
+    store, progress = _stream_places(spark, "late-lines")
+    run_late_line_stream(_table_stream(spark, tables_dir, "order_feed"), store, progress,
                          _t(spark, tables_dir, "order_file_senders"))
     return store.read(LATE_LINES).drop(merge.POS)
 
@@ -557,27 +617,61 @@ def rebuild_masters_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame
     return store.read(ingest.ORDER_LINES).select(*ORDER_MASTER_COLUMNS)
 
 
-def daily_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_end_to_end(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Ingest the feeds, load the warehouse from the new masters, and report the KPIs.
 
     Each stage publishes before the next starts; a failing stage raises, so
     no later stage runs and the failed stage publishes nothing.
     """
+    store = _store(spark, "daily")
+    ingest.ingest_feeds(spark, store, _t(spark, tables_dir, "customer_feed"), _t(spark, tables_dir, "order_feed"),
+                        *_masters_to_start(spark, tables_dir, store))
+    _load(spark, tables_dir, store)
+    return _report(spark, tables_dir, store, report_as_of(spark, as_of))
+
+
+# ----------------------------------------------------------------- backlog
+
+def _store_of_masters(spark: SparkSession, tables_dir: str, purpose: str) -> TableStore:
+    """A new store that starts with the masters of ``tables_dir``."""
     ensure_checkpoint_dir(spark)
-    work = fresh_work_dir(spark, "daily")
-    store = TableStore(spark, f"{work}/store")
-    ingest.ingest_feeds(spark, store, _t(spark, tables_dir, "customer_feed"),
-                        _t(spark, tables_dir, "order_feed"),
-                        _t(spark, tables_dir, "customer_master"),
-                        _t(spark, tables_dir, "order_master"))
-    snap = store.latest()
-    load.load_warehouse(spark, store, store.read(ingest.CUSTOMERS, snap),
-                        store.read(ingest.ORDER_LINES, snap),
-                        _t(spark, tables_dir, "warehouse_customers"),
-                        _t(spark, tables_dir, "warehouse_orders"))
-    snap = store.latest()
-    orders = store.read(load.WAREHOUSE_ORDERS, snap)
-    return report.kpi_report(spark, orders,
-                             store.read(load.WAREHOUSE_CUSTOMERS, snap), out_dir=f"{work}/kpis",
-                             as_of=report_as_of(spark, orders), limit=report_limit(spark),
-                             tz=report_tz(spark))
+    store = TableStore(spark, fresh_work_dir(spark, purpose))
+    ingest.store_masters(store, _t(spark, tables_dir, "customer_master"), _t(spark, tables_dir, "order_master"))
+    return store
+
+
+def backfill_by_year(spark: SparkSession, tables_dir: str, keep: int = 2) -> DataFrame:
+    """Ingest all feed files in yearly runs; keeps the masters of the last ``keep`` runs."""
+    return backlog.backfill_by_year(spark, _store_of_masters(spark, tables_dir, "backfill"),
+                                    _t(spark, tables_dir, "customer_feed"), _t(spark, tables_dir, "order_feed"), keep)
+
+
+def yearly_backlog_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The KPI report of each year of the backlog, from separate ingests and loads on one store.
+
+    Every report is kept as a table of the store.
+    """
+    store = _store(spark, "yearly-reports")
+    feeds = _t(spark, tables_dir, "customer_feed"), _t(spark, tables_dir, "order_feed")
+
+    def ingest_year(year: int) -> None:
+        ingest.ingest_feeds(spark, store, *[backlog.of_year(feed, year) for feed in feeds],
+                            *_masters_to_start(spark, tables_dir, store))
+
+    def report_year(year: int, last) -> DataFrame:
+        name = f"kpi_report_{year}"
+        store.publish({name: _report(spark, tables_dir, store, last)})
+        return store.read(name)
+
+    return backlog.yearly_reports(*feeds, ingest_year, lambda: _load(spark, tables_dir, store), report_year)
+
+
+def export_master_changes(spark: SparkSession, tables_dir: str, since: str = "2025-12-01 00:00:00") -> DataFrame:
+    """Rows of the masters that the feed files arrived since then have added or changed."""
+    store = _store_of_masters(spark, tables_dir, "export-changes")
+    feeds = _t(spark, tables_dir, "customer_feed"), _t(spark, tables_dir, "order_feed")
+    old = F.col("arrived_at") < F.lit(since).cast("timestamp_ntz")
+    ingest.ingest_feeds(spark, store, *[feed.where(old) for feed in feeds])
+    changes.mark_exported(store)
+    ingest.ingest_feeds(spark, store, *[feed.where(~old) for feed in feeds])
+    return changes.export_changes(store)

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.config import HOT_KEY_ROWS
 from tillroll.functions import month_label
 from tillroll.operators.resolve import phone_lookup
-from tillroll.operators.skew import lookup_join
 
 
 def duplicate_keys(df: DataFrame, table_name: str, keys: list[str]) -> DataFrame:
@@ -30,12 +28,11 @@ def duplicate_key_audit(customer_master: DataFrame, order_master: DataFrame,
             .unionByName(duplicate_keys(warehouse_orders, "warehouse_orders", ["order_id"])))
 
 
-def orphan_customer_audit(orders: DataFrame, customers: DataFrame,
-                          min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def orphan_customer_audit(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders whose non-null customer_id names no customer."""
     ids = customers.select("customer_id").distinct()
     resolved = orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
-    orphans = lookup_join(resolved, ids, ["customer_id"], "left_anti", min_rows)
+    orphans = resolved.join(ids, "customer_id", "left_anti")
     return orphans.select("order_id", "customer_id")
 
 
@@ -73,8 +70,7 @@ def order_line_conflicts(order_master: DataFrame) -> DataFrame:
                            | (F.col("phone_values") > 1))
 
 
-def stale_warehouse_links(orders: DataFrame, customers: DataFrame,
-                          min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def stale_warehouse_links(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders whose stored customer differs from the customer their phone resolves to now.
 
     The stored customer_id was resolved at load time; phones change since.
@@ -82,8 +78,7 @@ def stale_warehouse_links(orders: DataFrame, customers: DataFrame,
     """
     lookup = phone_lookup(customers).select(
         "mobile_number", F.col("customer_id").alias("resolved_customer_id"))
-    joined = lookup_join(orders.select("order_id", "mobile_number", "customer_id"), lookup,
-                         ["mobile_number"], "left", min_rows)
+    joined = orders.select("order_id", "mobile_number", "customer_id").join(lookup, "mobile_number", "left")
     return (joined.where(~F.col("customer_id").eqNullSafe(F.col("resolved_customer_id")))
             .select("order_id", "mobile_number", F.col("customer_id").alias("stored_customer_id"),
                     "resolved_customer_id"))

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.config import AMOUNT_TYPE, CUSTOMER_MASTER_COLUMNS, HOT_KEY_ROWS, SUM_TYPE
+from tillroll.config import AMOUNT_TYPE, CUSTOMER_MASTER_COLUMNS, SUM_TYPE
 from tillroll.operators.merge import POS, customer_feed_rows, customer_master_rows, keep_last
-from tillroll.operators.skew import lookup_join
 
 
 def customer_history(master: DataFrame, cleaned_feed: DataFrame) -> DataFrame:
@@ -34,13 +33,12 @@ def customer_history(master: DataFrame, cleaned_feed: DataFrame) -> DataFrame:
                          F.lead("valid_from").over(by_time).alias("valid_to"))
 
 
-def orders_by_customer_at_order_time(lines: DataFrame, history: DataFrame,
-                                     min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def orders_by_customer_at_order_time(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Each order with the customer who held its phone then, and the one who holds it now.
 
     Phone and time are those of the order's last line. Of several holders the
     greatest customer_id counts; a null phone matches nobody. Lines are reduced
-    to one row per order before the join, and busy phones are split in it.
+    to one row per order before the join.
     """
     orders = lines.groupBy("order_id").agg(
         F.max(F.struct("line_no", "mobile_number", "order_date_time")).alias("_last"),
@@ -51,7 +49,7 @@ def orders_by_customer_at_order_time(lines: DataFrame, history: DataFrame,
     time = F.col("order_date_time")
     covers = ((F.col("valid_from").isNull() | (F.col("valid_from") <= time))
               & (F.col("valid_to").isNull() | (F.col("valid_to") > time)))
-    paired = lookup_join(orders, holders, ["mobile_number"], "left", min_rows)
+    paired = orders.join(holders, "mobile_number", "left")
     found = paired.groupBy("order_id", "order_date_time", "order_total").agg(
         F.max(F.when(covers & F.col("customer_id").isNotNull(), F.struct("customer_id", "region")))
         .alias("_then"),
@@ -67,6 +65,16 @@ def _phone_core(phone: Column) -> Column:
             .otherwise(phone))
 
 
+def orders_per_phone(lines: DataFrame) -> DataFrame:
+    """Per order phone the orders that have it and their value, each at its greatest amount."""
+    per_order = lines.groupBy("order_id").agg(
+        F.max(F.coalesce("total_amount", F.lit(0))).alias("value"),
+        F.collect_set("mobile_number").alias("phones"))
+    return (per_order.select("value", F.explode("phones").alias("mobile_number"))
+            .groupBy("mobile_number")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("value").cast(SUM_TYPE).alias("order_value")))
+
+
 def unmatched_phone_repairs(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Order phones that match no customer as typed, but do once reduced to their core.
 
@@ -74,16 +82,10 @@ def unmatched_phone_repairs(lines: DataFrame, customers: DataFrame) -> DataFrame
     core), how many customers share the core, and the orders and value at stake.
     An order counts at its greatest amount, once for each of its phones.
     """
-    per_order = lines.groupBy("order_id").agg(
-        F.max(F.coalesce("total_amount", F.lit(0))).alias("value"),
-        F.collect_set("mobile_number").alias("phones"))
-    per_phone = (per_order.select("value", F.explode("phones").alias("mobile_number"))
-                 .groupBy("mobile_number")
-                 .agg(F.count(F.lit(1)).alias("orders"), F.sum("value").cast(SUM_TYPE).alias("order_value")))
     known = customers.where(F.col("mobile_number").isNotNull()).select("customer_id", "mobile_number")
     cores = known.groupBy(_phone_core(F.col("mobile_number")).alias("core_number")).agg(
         F.max("customer_id").alias("customer_id"), F.count(F.lit(1)).alias("candidates"))
-    unmatched = per_phone.join(known, "mobile_number", "left_anti").withColumn(
+    unmatched = orders_per_phone(lines).join(known, "mobile_number", "left_anti").withColumn(
         "core_number", _phone_core(F.col("mobile_number")))
     return unmatched.join(cores, "core_number").select(
         "mobile_number", "core_number", "customer_id", "candidates", "orders", "order_value")

@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import (
-    DEFAULT_LIMIT, DEFAULT_TZ, HOT_KEY_ROWS, LOOKBACK_DAYS, SUM_TYPE, UNKNOWN_REGION,
+    DEFAULT_LIMIT, DEFAULT_TZ, LOOKBACK_DAYS, SUM_TYPE, UNKNOWN_REGION,
 )
 from tillroll.functions import lookback_cutoff, month_label
 from tillroll.operators.resolve import order_phone_summary
-from tillroll.operators.skew import lookup_join
 
 
 def check_limit(limit: int) -> int:
@@ -238,13 +237,11 @@ def top_spenders_30d_compact(lines: DataFrame, customers: DataFrame,
             .orderBy(F.desc("total_spend"), F.asc("customer_id")).limit(limit))
 
 
-def unmatched_orders(lines: DataFrame, customers: DataFrame,
-                     min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def unmatched_orders(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Per month of the order's latest line: orders no customer phone links to, and their value."""
     phones = _customer_phones(customers).select("mobile_number").distinct().withColumn(
         "_matched", F.lit(True))
-    flagged = lookup_join(order_phone_summary(lines), phones, ["mobile_number"], "left",
-                          min_rows)
+    flagged = order_phone_summary(lines).join(phones, "mobile_number", "left")
     per_order = flagged.groupBy("order_id").agg(
         F.max(F.coalesce("_matched", F.lit(False))).alias("matched"),
         F.max("order_date_time").alias("t"),

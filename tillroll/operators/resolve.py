@@ -21,8 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.config import AMOUNT_TYPE, HOT_KEY_ROWS
-from tillroll.operators.skew import lookup_join
+from tillroll.config import AMOUNT_TYPE
 
 
 def phone_lookup(customers: DataFrame) -> DataFrame:
@@ -45,16 +44,15 @@ def phone_to_customer(lines: DataFrame, customers: DataFrame) -> DataFrame:
                       F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"))
 
 
-def enrich_lines(lines: DataFrame, customers: DataFrame,
-                 min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def enrich_lines(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Attach customer_id and region to every line; unmatched lines keep nulls.
 
-    A line on a phone held by k customers appears k times. Heavy phones are
-    joined through a broadcast of their few holders (see ``lookup_join``).
+    A line on a phone held by k customers appears k times. The lines are
+    read and shuffled once; adaptive execution splits the busiest phones.
     """
     holders = customers.where(F.col("mobile_number").isNotNull()).select(
         "mobile_number", "customer_id", "region")
-    return lookup_join(lines, holders, ["mobile_number"], "left", min_rows)
+    return lines.join(holders, "mobile_number", "left")
 
 
 def order_phone_summary(lines: DataFrame) -> DataFrame:
@@ -67,8 +65,7 @@ def order_phone_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def order_view(lines: DataFrame, customers: DataFrame,
-               min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def order_view(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per (order_id, customer_id) of the fanned-out lines; unmatched orders kept.
 
     order_date_time is the latest line time, order_total the greatest amount
@@ -79,7 +76,7 @@ def order_view(lines: DataFrame, customers: DataFrame,
     per_phone = order_phone_summary(lines)
     holders = customers.where(F.col("mobile_number").isNotNull()).select(
         "mobile_number", "customer_id", "region")
-    attached = lookup_join(per_phone, holders, ["mobile_number"], "left", min_rows)
+    attached = per_phone.join(holders, "mobile_number", "left")
     return attached.groupBy("order_id", "customer_id").agg(
         F.max("order_date_time").alias("order_date_time"),
         F.max("order_total").alias("order_total"),

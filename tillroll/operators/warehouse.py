@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import (
-    CUSTOMER_MASTER_COLUMNS, HOT_KEY_ROWS, ORDER_MASTER_COLUMNS, WAREHOUSE_ORDER_COLUMNS,
+    CUSTOMER_MASTER_COLUMNS, ORDER_MASTER_COLUMNS, WAREHOUSE_ORDER_COLUMNS,
 )
 from tillroll.operators.merge import POS, keep_last, order_master_rows
 from tillroll.operators.resolve import phone_lookup
-from tillroll.operators.skew import lookup_join
 
 CHANGE = "_change"
 
@@ -59,15 +58,13 @@ def collapse_to_orders(lines: DataFrame) -> DataFrame:
     return keep_last(order_master_rows(lines), ["order_id"])
 
 
-def resolve_orders(orders: DataFrame, customers: DataFrame,
-                   min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def resolve_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Attach the greatest customer_id holding each order's phone (null when none)."""
     lookup = phone_lookup(customers).select("mobile_number", "customer_id")
-    return lookup_join(orders, lookup, ["mobile_number"], "left", min_rows)
+    return orders.join(lookup, "mobile_number", "left")
 
 
-def upsert_orders(target: DataFrame, lines: DataFrame, customers: DataFrame,
-                  min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def upsert_orders(target: DataFrame, lines: DataFrame, customers: DataFrame) -> DataFrame:
     """The orders table after upserting the order-line master keyed on order_id alone.
 
     Only each order's last line survives, because the target key is
@@ -75,7 +72,7 @@ def upsert_orders(target: DataFrame, lines: DataFrame, customers: DataFrame,
     (the upserted customers table); the amount is stored single-precision.
     """
     last = collapse_to_orders(lines).drop(POS)
-    resolved = resolve_orders(last, customers, min_rows).select(
+    resolved = resolve_orders(last, customers).select(
         *[F.col(c) for c in ORDER_MASTER_COLUMNS if c != "total_amount"],
         F.col("total_amount").cast("float").alias("total_amount"), "customer_id")
     return upsert_by_key(target.select(*WAREHOUSE_ORDER_COLUMNS),

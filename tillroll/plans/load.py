@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.config import HOT_KEY_ROWS
 from tillroll.operators.warehouse import CHANGE, upsert_customers, upsert_orders
 from tillroll.sources.store import TableStore
 
@@ -48,14 +47,14 @@ def _write_classified(tx, name: str, df: DataFrame, count_unmatched: bool) -> di
 
 def load_warehouse(spark: SparkSession, store: TableStore, customer_master: DataFrame,
                    order_master: DataFrame, warehouse_customers: DataFrame,
-                   warehouse_orders: DataFrame, min_rows: int = HOT_KEY_ROWS) -> LoadResult:
+                   warehouse_orders: DataFrame) -> LoadResult:
     """Upsert customers, then orders, and publish both warehouse tables together."""
     tx = store.begin()
     c = _write_classified(tx, WAREHOUSE_CUSTOMERS,
                           upsert_customers(warehouse_customers, customer_master), False)
     new_customers = tx.read(WAREHOUSE_CUSTOMERS)
     o = _write_classified(tx, WAREHOUSE_ORDERS,
-                          upsert_orders(warehouse_orders, order_master, new_customers, min_rows),
+                          upsert_orders(warehouse_orders, order_master, new_customers),
                           True)
     version = tx.commit()
     counts = spark.createDataFrame(

@@ -111,10 +111,19 @@ def run_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
 
     Each table is registered as a temporary view under its name; arguments
     are bound as literals (``:name`` markers), never spliced into the text.
+    Views of the same name that the caller has are back afterwards.
     """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql, args=args or {})
+    mine = {name: spark.table(name) for name in tables
+            if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary}
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(sql, args=args or {})
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
+        for name, df in mine.items():
+            df.createOrReplaceTempView(name)
 
 
 _MONEY = ("regional_revenue", "top_spenders_30d")

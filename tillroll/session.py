@@ -20,8 +20,9 @@ def build_session(master: str | None = "local[*]", app_name: str = "tillroll",
 
     ANSI mode stays on; wall-clock timestamps are ``TIMESTAMP_NTZ`` so the
     session zone only matters for the ``as_of`` default, which is UTC here.
-    Adaptive execution re-plans joins and coalesces partitions at run time,
-    including skew-join splitting as a second line of defence.
+    Adaptive execution re-plans joins and coalesces partitions at run time. It
+    also splits keys that hold a large share of the rows, such as a walk-in phone,
+    over several tasks, even where that costs one more shuffle later.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,6 +35,7 @@ def build_session(master: str | None = "local[*]", app_name: str = "tillroll",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.sql.timestampType", "TIMESTAMP_NTZ")
     )
     if shuffle_partitions is not None:

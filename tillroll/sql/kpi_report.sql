@@ -15,8 +15,7 @@ WITH repeats AS (
   SELECT region, sum(spend) AS revenue
   FROM warehouse_customers
   JOIN (SELECT customer_id, sum(order_value) AS spend
-        FROM (SELECT customer_id, order_id, coalesce(greatest(max(total_amount::DOUBLE),
-                     CASE WHEN bool_or(total_amount IS NULL) THEN 0 END), 0) AS order_value
+        FROM (SELECT customer_id, order_id, max(coalesce(total_amount::DOUBLE, 0)) AS order_value
               FROM warehouse_orders WHERE customer_id IS NOT NULL
               GROUP BY ALL) AS valued
         GROUP BY customer_id) AS spent USING (customer_id)
@@ -25,8 +24,7 @@ WITH repeats AS (
   SELECT customer_id, customer_name, mobile_number, region, spend AS total_spend
   FROM warehouse_customers
   JOIN (SELECT customer_id, sum(order_value) AS spend
-        FROM (SELECT customer_id, order_id, coalesce(greatest(max(total_amount::DOUBLE),
-                     CASE WHEN bool_or(total_amount IS NULL) THEN 0 END), 0) AS order_value
+        FROM (SELECT customer_id, order_id, max(coalesce(total_amount::DOUBLE, 0)) AS order_value
               FROM warehouse_orders WHERE customer_id IS NOT NULL
                 AND order_date_time >= TIMESTAMP '$as_of' - INTERVAL 30 DAY
               GROUP BY ALL) AS valued
