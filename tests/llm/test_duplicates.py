@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD, documents
 from tillroll.llm.components import connected_components
-from tillroll.llm.exact_dedup import directory, drop_exact_duplicates, exact_duplicates
+from tillroll.llm.exact_dedup import build_index, directory, drop_exact_duplicates, exact_duplicates
 from tillroll.llm.simhash import (HALVES, drop_near_duplicates, fingerprint, fingerprint_links,
                                   near_duplicates, plant, route)
 
@@ -32,6 +32,13 @@ def test_equal_texts_share_a_group_even_when_keys_collide(spark, key):
     assert sorted(map(tuple, got), key=str) == expected(rows)
 
 
+def test_buckets_put_the_copies_of_a_text_together(spark):
+    docs = documents(spark, [(i, "one text") for i in range(100)] + [(100, "another")])
+    index = build_index(docs, lambda c: F.lit(7).cast("bigint")).collect()
+    assert len(index) == 1
+    assert sorted((e["keep_id"], e["group_size"]) for e in index[0]["chain"]) == [(99, 100), (100, 1)]
+
+
 def test_directory_splits_full_buckets_only(spark):
     keys = spark.range(64).select((F.shiftleft(F.lit(0), 1).cast("bigint")
                                    + F.shiftleft(F.col("id"), 52)).alias("key"))

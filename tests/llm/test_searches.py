@@ -9,7 +9,7 @@ from tillroll.llm.decontamination import (Finder, _edited, allowed_edits, drop_c
                                            find_passages, plain)
 from tillroll.llm.licence_scan import Templates, scan_licences
 from tillroll.llm.licence_templates import TEMPLATES, TEXTS
-from tillroll.llm.personal_data import find_personal_data, luhn, pattern_spans
+from tillroll.llm.personal_data import added_spans, find_personal_data, luhn, pattern_spans, train
 from tillroll.llm.token_counts import Counter, count_after_edit, count_tokens, read_ranks, recount
 
 
@@ -186,6 +186,35 @@ def test_personal_data_keeps_what_patterns_find(spark):
     assert got[901]["spans"] == "" and got[901]["n_email"] == 0
 
 
+def test_the_field_finds_repeated_numbers_in_other_forms():
+    # made-up numbers and addresses
+    random.seed(9)
+
+    def phone():
+        return f"+1 ({random.randint(200, 999)}) 555-{random.randint(1000, 9999)}"
+
+    texts = [f"Call {phone()} or write to a{i}@mail.example.com about order {random.randint(10**6, 10**10)}, "
+             f"paid on 2024-05-{i % 28 + 1:02d} with 4111 1111 1111 1111." for i in range(600)]
+    model = train(texts, [])
+
+    def added(text, model=model):
+        return [text[a:b] for a, _, b in added_spans(text, pattern_spans(text), model)]
+
+    repeats = others = 0
+    for _ in range(200):
+        number = phone()
+        digits = re.sub("[^0-9]", "", number)
+        again, other = f"{digits[1:4]}-{digits[4:7]}-{digits[7:]}", f"858-556-{random.randint(1000, 9999)}"
+        found = added(f"Call {number}. Not {other}, again: {again}")
+        repeats += again in found
+        others += other in found
+    assert repeats >= 190 and others == 0
+    # two equal numbers without any proven mention stay what they are
+    assert added("order 8585557211 and 8585557211 again, a@mail.example.com") == []
+    # without skip links nothing is found
+    assert added("Call +1 (858) 555-7211. Again: 858-555-7211", (model[0], model[1], model[2] * 0)) == []
+
+
 def test_recounted_tokens_equal_a_full_count():
     random.seed(4)
     count = Counter(read_ranks())

@@ -8,9 +8,10 @@ depth. One task owns a bucket, which is a range of keys. Different texts can
 have the same key (at 10^11 texts some hundred do), so a key leads to a chain
 of entries, one per distinct text.
 
-Copies meet by key and bytes in a grouped aggregate that combines them before
-the shuffle, so a text that makes up a third of all rows is one row per input
-split afterwards. Everything runs on built-in column functions.
+Copies are combined by their bytes before the shuffle, in a few parts each, so a
+text that makes up a third of all rows reaches its bucket as a few rows. The task
+that owns the bucket puts the parts of a text together and chains the different
+texts of a key. Everything runs on built-in column functions.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from tillroll.llm.common import look_up, lower_ascii, stored
 #: Keys in one bucket, and bits of the largest directory (65,536 buckets, under 2 MB).
 BUCKET_CAPACITY = 100_000
 MAX_DEPTH = 16
+#: Parts in which the copies of a text come to its bucket.
+PARTS = 8
 
 
 def _prefix(key: Column, depth: int) -> Column:
@@ -63,9 +66,10 @@ def build_index(docs: DataFrame, key: Callable[[Column], Column] = F.xxhash64,
     it and the number of its rows.
     """
     body = lower_ascii(F.coalesce("text", F.lit("")))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part")
     entries = stored(
-        docs.select("doc_id", body.alias("body")).withColumn("key", key(F.col("body")))
-        .groupBy("key", "body")
+        docs.select("doc_id", part, body.alias("body")).withColumn("key", key(F.col("body")))
+        .groupBy("key", "body", "part")
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .select("key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size"),
         "text-entries")
@@ -74,10 +78,16 @@ def build_index(docs: DataFrame, key: Callable[[Column], Column] = F.xxhash64,
     depth = head["full_depth"] if head else 1
     owned = entries.withColumn("cell", _prefix(F.col("key"), depth)).join(
         F.broadcast(cells.select("cell", "depth", "bucket")), "cell")
-    entry = F.struct("text_sha256", "keep_id", "group_size")
-    return stored(
-        owned.repartition("depth", "bucket").groupBy("depth", "bucket", "key")
-        .agg(F.collect_list(entry).alias("chain")), "text-index")
+    parts = owned.repartition("depth", "bucket").groupBy("depth", "bucket", "key").agg(
+        F.collect_list(F.struct("text_sha256", "keep_id", "group_size")).alias("parts"))
+
+    def entry(sha: Column) -> Column:
+        mine = F.filter("parts", lambda p: p["text_sha256"] == sha)
+        return F.struct(sha.alias("text_sha256"), F.array_max(F.transform(mine, lambda p: p["keep_id"])).alias("keep_id"),
+                        F.aggregate(mine, F.lit(0).cast("bigint"), lambda n, p: n + p["group_size"]).alias("group_size"))
+
+    return stored(parts.select("depth", "bucket", "key", F.transform(
+        F.array_distinct("parts.text_sha256"), entry).alias("chain")), "text-index")
 
 
 def exact_duplicates(docs: DataFrame, key: Callable[[Column], Column] = F.xxhash64,

@@ -3,17 +3,22 @@
 Patterns find mail addresses, IP addresses, card and phone numbers. Writers
 repeat such data in other forms, though: a phone number without its country
 code, an address with a detached part. A conditional random field labels the
-tokens that hold a digit or an at sign. Neighbouring tokens are linked, and so
+tokens that hold a digit or an at sign; a proven mention counts as one token.
+Neighbouring tokens are linked, and so
 are distant ones that are equal or end in the same digits; loopy message
 passing then carries a label from a mention that a pattern proves to those it
 misses. Whatever the patterns found stays.
 
-The field's weights are learned from the patterns' own labels, by
-pseudo-likelihood on a bounded sample.
+The field's weights are learned by pseudo-likelihood on a bounded sample. To the
+texts in it, some of the proven mentions are added once more in forms that the
+patterns miss, with their label, and as many numbers of the same look that nobody
+has mentioned, without one. So the field learns that it is the link to a proven
+mention that tells a repeated number from any other.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from hashlib import sha256
 
@@ -27,8 +32,12 @@ from tillroll.llm.learning import fit
 KINDS = ("email", "ip", "card", "phone")
 #: Documents to learn from, at most, and the chance a label needs to become a span.
 SAMPLE = 4000
-CERTAIN = 0.9
+CERTAIN = 0.75
+STEPS = 1000
 ROUNDS = 12
+#: How numbers are written without a prefix: lengths of their groups, and what stands between them.
+PHONE_FORMS = (((3, 3, 4), "-"), ((3, 3, 4), "."), ((3, 7), "-"), ((5, 5), "-"), ((10,), ""))
+CARD_FORMS = (((4, 4, 4, 4), "."), ((4, 4, 4, 4), "/"), ((4, 12), "."))
 
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -87,6 +96,30 @@ def marked_tokens(text: str) -> list[tuple[int, int]]:
     return out
 
 
+def whole_tokens(tokens: list[tuple[int, int]], spans: list[Span]) -> list[tuple[int, int]]:
+    """The tokens, with all that a span touches as one."""
+    out, k = [], 0
+    for a, b in tokens:
+        while k < len(spans) and spans[k][2] <= a:
+            k += 1
+        if out and k < len(spans) and spans[k][0] < out[-1][1]:
+            out[-1] = out[-1][0], b
+        else:
+            out.append((a, b))
+    return out
+
+
+def linked_to(known: np.ndarray, skip: list[tuple[int, int]]) -> set[int]:
+    """Tokens that skip links connect to a proven mention, directly or through others."""
+    out, size = set(np.flatnonzero(known).tolist()), -1
+    while size != len(out):
+        size = len(out)
+        for pair in [*skip, *reversed(skip)]:
+            if out.intersection(pair):
+                out.update(pair)
+    return out
+
+
 def token_features(token: str) -> list[float]:
     """The shape of a token: what it holds besides digits, and how many digits."""
     digits = sum(c.isdigit() for c in token)
@@ -121,13 +154,43 @@ def proven(spans: list[Span], tokens: list[tuple[int, int]]) -> np.ndarray:
     return out
 
 
+def _written_anew(digits: str, kind: int, draw: random.Random) -> str:
+    """The last digits of a phone or card number in another form."""
+    sizes, between = draw.choice(PHONE_FORMS if KINDS[kind] == "phone" else CARD_FORMS)
+    digits, groups = digits[-sum(sizes):], []
+    for size in sizes:
+        groups.append(digits[:size])
+        digits = digits[size:]
+    return between.join(groups)
+
+
+def with_repeats(text: str, spans: list[Span], draw: random.Random) -> tuple[str, list[Span]]:
+    """A text with its phone and card numbers repeated in other forms among unrelated numbers, and all spans."""
+    spans = list(spans)
+    for start, kind, end in spans[:8]:
+        digits = DIGITS.sub("", text[start:end])
+        if KINDS[kind] not in ("phone", "card") or len(digits) < 10:
+            continue
+        other = "".join(draw.choices("0123456789", k=len(digits)))
+        for number, known in draw.sample([(digits, True), (other, False)], 2):
+            text += draw.choice([" ", " or ", ", again: ", ". No. "])
+            form = _written_anew(number, kind, draw)
+            if known:
+                spans.append((len(text), kind, len(text) + len(form)))
+            text += form
+    return text, spans
+
+
 def train(texts: list[str], _labels: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Weights of shapes, neighbour links and skip links, by maximum pseudo-likelihood."""
     size = len(KINDS) + 1
     shapes, near_seen, skip_seen, labels = [], [], [], []
+    draw = random.Random(len(texts))
     for text in texts:
-        tokens = marked_tokens(text)
-        y = proven(pattern_spans(text), tokens)
+        base = pattern_spans(text)
+        text, spans = with_repeats(text, base, draw)
+        tokens = whole_tokens(marked_tokens(text), base)
+        y = proven(spans, tokens)
         around = np.zeros((2, len(tokens), size))
         for kind, pairs in enumerate(links(text, tokens)):
             for i, j in pairs:
@@ -142,12 +205,12 @@ def train(texts: list[str], _labels: list) -> tuple[np.ndarray, np.ndarray, np.n
         return np.zeros((n, size)), np.zeros((size, size)), np.zeros((size, size))
     x = np.hstack([np.array(shapes, float), np.vstack(near_seen), np.vstack(skip_seen)])
     y, w = np.concatenate(labels), np.zeros((n + 2 * size, size))
-    for step in range(300):
+    for _ in range(STEPS):
         odds = x @ w
         chance = np.exp(odds - odds.max(axis=1, keepdims=True))
         chance /= chance.sum(axis=1, keepdims=True)
         chance[np.arange(len(y)), y] -= 1
-        w -= 0.5 * (x.T @ chance / len(y) + 1e-4 * w)
+        w -= x.T @ chance / len(y) + 1e-5 * w
     near, skip = w[n:n + size], w[n + size:]
     return w[:n], (near + near.T) / 2, (skip + skip.T) / 2
 
@@ -180,7 +243,7 @@ def added_spans(text: str, base: list[Span], model: tuple[np.ndarray, np.ndarray
     """
     if not base:
         return []
-    tokens = marked_tokens(text)
+    tokens = whole_tokens(marked_tokens(text), base)
     known = proven(base, tokens)
     near, skip = links(text, tokens)
     if known.all() or not skip:
@@ -190,7 +253,7 @@ def added_spans(text: str, base: list[Span], model: tuple[np.ndarray, np.ndarray
     alone[known > 0] = -30.0
     alone[known > 0, known[known > 0]] = 0.0
     chance = marginals(alone, near + skip, np.array([near_w] * len(near) + [skip_w] * len(skip)))
-    linked = {i for pair in skip for i in pair}
+    linked = linked_to(known, skip)
     out = []
     for i in np.flatnonzero((known == 0) & (chance[:, 1:].max(axis=1) >= CERTAIN)):
         if int(i) in linked:
