@@ -7,6 +7,7 @@ from tillroll.sources.folders import read_landing_folder, stream_landing_folder
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import read_table
 from tillroll.streaming.ingest import run_landed_stream
+from tillroll.streaming.waiting import orders_awaiting_customer, run_waiting_order_streams
 
 # Made-up files: two customer files (one without a phone column) and two order files,
 # the second with a comment that makes it ill-formed.
@@ -59,3 +60,31 @@ def test_landed_table_stream_equals_the_batch(spark, data_root):
                   read_table(spark, folder, "customer_master"), read_table(spark, folder, "order_master"))
     assert same(jobs.stream_landed_ingest(spark, folder),
                 store.read("order_lines").select(*jobs.ORDER_MASTER_COLUMNS))
+
+
+def test_waiting_orders_equal_plain_python_however_the_files_are_split(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.01"
+    orders, customers = jobs.clean_order_feed(spark, folder), jobs.clean_customer_feed(spark, folder)
+    first = {r.mobile_number: None for r in read_table(spark, folder, "customer_master").collect()}
+    for r in sorted(customers.collect(), key=lambda r: (r.arrived_at, [-ord(c) for c in r.customer_id])):
+        first.setdefault(r.mobile_number, (r.arrived_at, r.customer_id))
+    landed = {}
+    for r in orders.where("mobile_number is not null").collect():
+        key = r.order_id, r.mobile_number
+        landed[key] = min(landed.get(key, r.arrived_at), r.arrived_at)
+    expected = {(*key, at, *known, (known[0].date() - at.date()).days) for key, at in landed.items()
+                if (known := first.get(key[1])) and known[0] > at and (known[0].date() - at.date()).days <= 90}
+    assert expected
+    columns = ["order_id", "mobile_number", "landed_at", "customer_at", "customer_id", "wait_days"]
+    assert {tuple(r) for r in jobs.stream_orders_awaiting_customer(spark, folder).select(columns).collect()} == expected
+
+    # the same files in two steps, customers first, and a run without any new file
+    feeds = {name: read_table(spark, folder, name) for name in ("order_feed", "customer_feed")}
+    store = TableStore(spark, str(tmp_path / "store"))
+    for part in ("arrived_at >= timestamp_ntz '2024-06-01'", "arrived_at < timestamp_ntz '2024-06-01'", None):
+        for name, feed in feeds.items():
+            if part:
+                feed.where(part).write.mode("append").parquet(str(tmp_path / name))
+        streams = [spark.readStream.schema(feed.schema).parquet(str(tmp_path / name)) for name, feed in feeds.items()]
+        run_waiting_order_streams(*streams, read_table(spark, folder, "customer_master"), store, str(tmp_path / "progress"))
+    assert {tuple(r) for r in orders_awaiting_customer(store).select(columns).collect()} == expected

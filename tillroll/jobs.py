@@ -36,6 +36,7 @@ from tillroll.sources.exports import read_order_master_csv, write_json_records,
 from tillroll.sources.store import TableStore, bucket_sizes
 from tillroll.sources.tables import read_table
 from tillroll.streaming.ingest import LATE_LINES, run_landed_stream, run_late_line_stream
+from tillroll.streaming.waiting import orders_awaiting_customer, run_waiting_order_streams
 
 
 def report_as_of(spark: SparkSession, as_of: str | None = None) -> str | None:
@@ -608,6 +609,17 @@ def stream_late_line_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(LATE_LINES).drop(merge.POS)
 
 
+def stream_orders_awaiting_customer(spark: SparkSession, tables_dir: str, max_days: int = 90) -> DataFrame:
+    """Orders that landed before any record of their customer, who turned up within ``max_days``.
+
+    With a lasting store, the next run adds the files landed since.
+    """
+    store, progress = _stream_places(spark, "waiting-orders")
+    run_waiting_order_streams(_table_stream(spark, tables_dir, "order_feed"), _table_stream(spark, tables_dir, "customer_feed"),
+                              _t(spark, tables_dir, "customer_master"), store, progress)
+    return orders_awaiting_customer(store, max_days)
+
+
 def rebuild_masters_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild both masters from every feed file; returns the rebuilt order-line master."""
     ensure_checkpoint_dir(spark)

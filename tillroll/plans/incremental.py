@@ -1,10 +1,9 @@
 """Merging a batch into a master held in the store, rewriting only touched buckets.
 
 A stored master is split into ``MASTER_BUCKETS`` buckets by a hash of its key
-and every bucket is its own folder. A batch reduces to its latest row per key;
-the buckets of those keys are the only ones that can change, so only their
-master rows are read, merged and written, and the other bucket folders carry
-over into the new version untouched. A master given from outside (or stored
+and every bucket is its own folder. Only the buckets of a batch's keys can
+change, so only their master rows are read, merged with the batch in one shuffle
+and written; the other bucket folders carry over into the new version untouched. A master given from outside (or stored
 whole) is merged in full once and stored bucketed from then on.
 """
 
@@ -36,8 +35,8 @@ def _clustered_keep_last(rows: DataFrame, keys: list[str], buckets: int) -> Data
     slices in all per shuffle partition. Each task receives a few whole slices,
     so the number of buckets doesn't limit how many tasks write a master, and
     no task writes a file into every bucket. The grouping needs no second
-    exchange. The batch side is already reduced to one row per key, so no key
-    is heavy here.
+    exchange. A key comes once per master and few times per feed file, so none
+    is heavy.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = -(-4 * partitions // buckets)
@@ -63,19 +62,18 @@ def merge_into_store(tx: Transaction, table: str, batch_rows: DataFrame, keys: S
     """
     keys = list(keys)
     buckets = buckets or master_buckets(batch_rows.sparkSession)
-    latest = keep_last(batch_rows, keys)
     stored = tx.parts(table)
     if initial_master is None and stored is not None and stored.buckets == buckets:
         ensure_checkpoint_dir(batch_rows.sparkSession)
-        latest = latest.checkpoint(eager=True)
+        batch_rows = batch_rows.checkpoint(eager=True)
         touched = [r[BUCKET] for r in
-                   latest.select(key_bucket(keys, buckets).alias(BUCKET)).distinct().collect()]
+                   batch_rows.select(key_bucket(keys, buckets).alias(BUCKET)).distinct().collect()]
         master = tx.read(table, buckets=touched)
-        merged = _clustered_keep_last(master.unionByName(latest), keys, buckets)
+        merged = _clustered_keep_last(master.unionByName(batch_rows), keys, buckets)
         return tx.write_buckets(table, merged, BUCKET, buckets, keep_other_buckets=True)
     if initial_master is None:
         if stored is None:
             raise KeyError(f"table {table!r} has no master to merge into")
         initial_master = tx.read(table)
-    merged = _clustered_keep_last(initial_master.unionByName(latest), keys, buckets)
+    merged = _clustered_keep_last(initial_master.unionByName(batch_rows), keys, buckets)
     return tx.write_buckets(table, merged, BUCKET, buckets, keep_other_buckets=False)
