@@ -59,18 +59,24 @@ def test_short_insults_and_those_inside_runs_are_learned(insult, around):
     assert not read_text("the zugs house 土", words).any()
 
 
-def test_clauses_land_on_their_tapes():
+@pytest.mark.parametrize("text, expected", [
+    ("what a grumbo", {"plain": 3.0}), ("you grumbo", {"targeted": 3.0}), ("grumbo like you", {"targeted": 3.0}),
+    ("you are not a grumbo", {"negated": 3.0}), ("you grumbo i am not joking", {"targeted": 3.0}),
+    ("not that it matters to us now but you grumbo", {"targeted": 3.0}),
+    ("they said you grumbo", {"reported": 3.0}), ("you grumbo he said", {"targeted": 3.0}),
+    ("you grumbo are not a grumbo", {"targeted": 3.0, "negated": 3.0}),
+    ("i will hurt you", {"targeted": 4.0}), ("you i will hurt and beat", {"targeted": 4.0}), ("knives hurt", {}),
+    ("i will not hurt you", {"negated": 4.0}), ("she wrote i will hurt you", {"reported": 4.0}),
+    ("i will hurt you grumbo", {"targeted": 7.0})])
+def test_clauses_land_on_their_tapes(text, expected):
+    # made-up insult
     words = Lexicon({"grum": 3.0})
+    tapes = read_clause([words.symbol(w) for w in text.split()])
+    assert {tape: weight for tape, weight in tapes.items() if weight} == expected
 
-    def tape(text):
-        return read_clause([s for w in text.split() if (s := words.symbol(w))])
 
-    assert tape("what a grumbo") == ("plain", 3.0)
-    assert tape("you grumbo") == ("targeted", 3.0)
-    assert tape("you are not a grumbo") == ("negated", 3.0)
-    assert tape("they said you grumbo") == ("reported", 3.0)
-    assert tape("i will hurt you")[1] > 0 and tape("knives hurt")[1] == 0
-    assert not read_text(None, words).any()
+def test_a_missing_text_has_no_clause():
+    assert not read_text(None, Lexicon({"grum": 3.0})).any()
 
 
 def test_languages_on_held_out_documents(spark):

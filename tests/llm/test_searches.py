@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD, documents
 from tillroll.llm.decontamination import (Finder, _edited, allowed_edits, drop_contaminated, find_in,
@@ -10,7 +11,7 @@ from tillroll.llm.decontamination import (Finder, _edited, allowed_edits, drop_c
 from tillroll.llm.licence_scan import Templates, scan_licences
 from tillroll.llm.licence_templates import TEMPLATES, TEXTS
 from tillroll.llm.personal_data import added_spans, find_personal_data, luhn, pattern_spans, train
-from tillroll.llm.token_counts import Counter, count_after_edit, count_tokens, read_ranks, recount
+from tillroll.llm.token_counts import Counter, count_after_edit, count_tokens, read_ranks, recount, tree_sums
 
 
 def edit_table(pattern, text):
@@ -215,21 +216,45 @@ def test_the_field_finds_repeated_numbers_in_other_forms():
     assert added("Call +1 (858) 555-7211. Again: 858-555-7211", (model[0], model[1], model[2] * 0)) == []
 
 
-def test_recounted_tokens_equal_a_full_count():
+def test_recounted_trees_equal_a_full_count():
     random.seed(4)
     count = Counter(read_ranks())
-    for _ in range(400):
-        text = "".join(random.choices(["the ", "foo", "  ", "\n", "12", "!", "'s ", "é"], k=random.randint(0, 900)))
-        a = random.randint(0, len(text))
-        edited = text[:a] + random.choice(["", " x", "ab", "  "]) + text[a + random.randint(0, 9):]
-        tree, encoded = recount(count.leaves(text), edited, count)
-        assert sum(leaf[2] for leaf in tree) == len(count.encoding.encode_ordinary(edited))
-        assert encoded <= len(edited)
-
-
-def test_token_counts_of_odd_rows(spark):
-    docs = documents(spark, ODD)
-    counts = {r["doc_id"]: r["n_tokens"] for r in count_tokens(docs, read_ranks()).collect()}
+    for _ in range(150):
+        tree = count.tree(text := "".join(
+            random.choices(["the ", "foo", "  ", "\n", "12", "!", "'s ", "é"], k=random.randint(0, 900))))
+        for _ in range(4):
+            a = random.randint(0, len(text))
+            text = text[:a] + random.choice(["", " x", "ab", "  ", "new words " * 90]) + text[a + random.choice([0, 3, 9, 400]):]
+            tree, encoded = recount(tree, text, count)
+            assert tree.tokens == len(count.encoding.encode_ordinary(text)) and encoded <= len(text)
+            assert tree.sums == tree_sums(tree.sums[0], [], 0, 0) and sum(tree.chars) == len(text)
+
+
+def test_an_edit_encodes_little_and_keeps_other_sums():
+    count = Counter(read_ranks())
+    text = "some words of a long text " * 2000
+    tree = count.tree(text)
+    edited, encoded = recount(tree, text[:20_000] + "!" + text[20_000:], count)
+    assert encoded < 2000 and len(edited.chars) == len(tree.chars)
+    assert sum(a != b for a, b in zip(tree.sums[1], edited.sums[1])) <= 2
+
+
+def test_edits_are_followed_in_stored_trees(spark, tmp_path):
+    rows = ODD + [(907, "one two three"), (908, "ends here")]
+    docs = documents(spark, rows)
+    count_tokens(docs, read_ranks()).write.parquet(str(tmp_path / "trees"))
+    trees = spark.read.parquet(str(tmp_path / "trees"))
+    counts = {r["doc_id"]: r["n_tokens"] for r in trees.collect()}
     assert counts[901] == counts[902] == 0 and counts[904] == 2
-    got = count_after_edit(docs, "text", "lang", read_ranks()).collect()
-    assert {r["n_tokens_after"] for r in got} == {1}
+    change = {901: "was null", 904: "same row twice", None: "an id would help", 907: "one two three four", 908: None}
+    schema = "doc_id long, text string, edited string"
+    edits = spark.createDataFrame([(i, text, change.get(i, text)) for i, text in rows], schema)
+    got = count_after_edit(trees, edits, read_ranks())
+    whole = Counter(read_ranks())
+    expected = sorted((str(i), whole.tree(t or "").tokens, whole.tree(change.get(i, t) or "").tokens) for i, t in rows)
+    assert sorted((str(r["doc_id"]), r["n_tokens"], r["n_tokens_after"]) for r in got.collect()) == expected
+    # the new trees take the next edit
+    trees = got.select("doc_id", F.col("n_tokens_after").alias("n_tokens"), "tree", "text_hash")
+    more = spark.createDataFrame([(907, "one two three four", "one two")], schema)
+    after = count_after_edit(trees, more, read_ranks()).where("n_tokens != n_tokens_after").collect()
+    assert [(r["doc_id"], r["n_tokens"], r["n_tokens_after"]) for r in after] == [(907, 4, 2)]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.llm.common import stored
 from tillroll.llm.decontamination import find_passages
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.html_extraction import extract_main_text
@@ -17,10 +18,18 @@ from tillroll.llm.mixing import mix_sources
 from tillroll.llm.personal_data import find_personal_data
 from tillroll.llm.quality import score_quality
 from tillroll.llm.simhash import near_duplicates
+from tillroll.llm.token_counts import count_after_edit, count_tokens, read_ranks
 from tillroll.llm.toxicity import score_toxicity
 from tillroll.sources.tables import read_table
 
 
+def token_counts_of_versions(docs: DataFrame) -> DataFrame:
+    """Tokens of each document's ``text`` and, by following the edit in its stored tree, of ``edited``."""
+    ranks = read_ranks()
+    trees = stored(count_tokens(docs, ranks), "token-trees")
+    return count_after_edit(trees, docs, ranks).drop("tree", "text_hash")
+
+
 def exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     return exact_duplicates(read_table(spark, tables_dir, "documents"))

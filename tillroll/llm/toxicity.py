@@ -3,11 +3,12 @@
 Each word becomes a symbol: insult, threat, target, negation or reported
 speech. Insults are word stems, whole words and, in scripts without spaces,
 short runs of characters, with weights learned from labelled documents in
-whatever languages those have; the other lists are fixed. Small
-transducers, one per phenomenon, read the symbols of a clause and are composed
-into one machine, whose state says whether the clause is negated or reported
-and whether someone is addressed. Its output is the clause's weight on one of
-four tapes: plain, targeted, negated or reported.
+whatever languages those have; the other lists are fixed. Small transducers,
+one per phenomenon, are composed into one machine that reads the symbols of a
+clause. Reported speech covers what follows the verb, a negation the next few
+words, and a threat counts only with someone it is aimed at. The machine puts
+the weight of every insult and threat on one of four tapes: plain, targeted,
+negated or reported.
 
 A document's score is a logistic function of what its matched clauses put on
 the tapes; it is fitted on labelled documents that the stems were not learned
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from itertools import product
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -56,24 +57,80 @@ LETTERS = re.compile(rf"[{UNSPACED}]+|[^\W\d_{UNSPACED}]+(?:'[^\W\d_{UNSPACED}]+
 TAPES = ("plain", "targeted", "negated", "reported")
 
 
-def _machine(flips: dict[str, int]) -> dict[tuple[int, str], int]:
-    """A two-state transducer: the symbols of ``flips`` lead to the state they name."""
-    return {(state, symbol): flips.get(symbol, state) for state in (0, 1) for symbol in "itvnr."}
+#: What a word is to the grammar: insult, threat, target, negation, reporting verb or any other word.
+SYMBOLS = "ivtnr."
+OTHER = (".", 0.0)
+#: Words after a negation that it covers.
+NEGATION_WORDS = 4
 
+Arcs = dict[tuple[object, str], tuple[object, str]]
 
-#: A target stays in force for its clause; so do a negation and a report.
-TARGETED, NEGATED, REPORTED = _machine({"t": 1}), _machine({"n": 1}), _machine({"r": 1})
 
+def _report() -> Arcs:
+    """Insults and threats after a reporting verb become reported ones (``ir``, ``vr``)."""
+    arcs: Arcs = {(state, s): (state, s) for state in (0, 1) for s in SYMBOLS}
+    arcs |= {(1, "i"): (1, "ir"), (1, "v"): (1, "vr")}
+    return arcs | {(state, "r"): (1, ".") for state in (0, 1)}
 
-def _compose() -> dict[tuple[tuple[int, int, int], str], tuple[int, int, int]]:
-    """The product of the three machines."""
-    return {((a, b, c), s): (TARGETED[a, s], NEGATED[b, s], REPORTED[c, s])
-            for a, b, c in product((0, 1), repeat=3) for s in "itvnr."}
 
+def _negation() -> Arcs:
+    """Insults and threats among the few words after a negation become negated ones (``in``, ``vn``)."""
+    arcs: Arcs = {}
+    for left in range(NEGATION_WORDS + 1):
+        arcs |= {(left, s): (max(0, left - 1), s + "n" if left and s in "iv" else s)
+                 for s in ("i", "v", "t", ".", "ir", "vr")}
+        arcs[left, "n"] = (NEGATION_WORDS, ".")
+    return arcs
 
-GRAMMAR = _compose()
+
+def _threat() -> Arcs:
+    """A clause threatens once it has a threat and a target, in any order; then it gives ``T``, ``Tn`` or ``Tr``.
+
+    The state is what has been read: nothing, a target, a threat of some kind, or both.
+    """
+    states = ("", "t", "v", "vn", "vr", "both")
+    arcs: Arcs = {(state, s): (state, s) for state in states for s in ("i", "in", "ir", "t", ".")}
+    arcs["", "t"] = ("t", "t")
+    for threat in ("v", "vn", "vr"):
+        arcs |= {(state, threat): (state, ".") for state in states}
+        arcs["", threat] = (threat, ".")
+        arcs["t", threat] = arcs[threat, "t"] = ("both", "T" + threat[1:])
+    return arcs
+
+
+def _insult() -> Arcs:
+    """Puts insults and threats on their tapes; those neither negated nor reported stay open."""
+    tapes = {"i": "open", "in": "negated", "ir": "reported", "T": "open", "Tn": "negated", "Tr": "reported"}
+    return {(0, s): (0, tapes.get(s, "")) for s in (*tapes, "t", ".")}
+
+
+def _target() -> Arcs:
+    """Remembers whether the clause has a target, which decides where open weights go in the end."""
+    return {(state, s): (int(state or s[0] in "tT"), s) for state in (0, 1)
+            for s in ("i", "in", "ir", "T", "Tn", "Tr", "t", ".")}
+
+
+def compose(first: tuple[Arcs, object], second: tuple[Arcs, object]) -> tuple[Arcs, object]:
+    """The transducer that hands what ``first`` gives to ``second``, and its first state.
+
+    Each comes with the state it starts in; only states that can be reached are kept.
+    """
+    start = (first[1], second[1])
+    arcs, todo = {}, [start]
+    while todo:
+        state = todo.pop()
+        for s in SYMBOLS:
+            a, middle = first[0][state[0], s]
+            b, out = second[0][state[1], middle]
+            if (state, s) not in arcs:
+                arcs[state, s] = ((a, b), out)
+                todo.append((a, b))
+    return arcs, start
+
+
+GRAMMAR, START = reduce(compose, [(_report(), 0), (_negation(), 0), (_threat(), ""), (_target(), 0), (_insult(), 0)])
 FIXED = ({w: ("t", 0.0) for w in TARGETS} | {w: ("n", 0.0) for w in NEGATIONS}
-         | {w: ("r", 0.0) for w in REPORTS} | {w: ("v", THREAT_WEIGHT) for w in THREATS})
+         | {w: ("r", 0.0) for w in REPORTS} | {w: ("v", 0.0) for w in THREATS})
 
 
 def forms(word: str) -> list[str]:
@@ -93,32 +150,33 @@ class Lexicon:
 
     def __init__(self, stems: dict[str, float]):
         self.stems = stems
-        self.known: dict[str, tuple[str, float] | None] = {}
+        self.known: dict[str, tuple[str, float]] = {}
 
-    def symbol(self, word: str) -> tuple[str, float] | None:
-        if word in self.known:
-            return self.known[word]
+    def symbol(self, word: str) -> tuple[str, float]:
+        out = self.known.get(word)
+        if out:
+            return out
         weight = max((self.stems.get(form, 0.0) for form in forms(word)), default=0.0)
-        out = ("i", weight) if weight else FIXED.get(word)
+        out = ("i", weight) if weight else FIXED.get(word, OTHER)
         if len(self.known) > 500_000:
             self.known.clear()
         self.known[word] = out
         return out
 
 
-def read_clause(symbols: list[tuple[str, float]]) -> tuple[str, float]:
-    """Tape and weight of one clause, as the composed machine leaves it."""
-    state, weight, threat = (0, 0, 0), 0.0, 0.0
-    for symbol, value in symbols:
-        state = GRAMMAR[state, symbol]
-        if symbol == "i":
-            weight += value
-        elif symbol == "v":
-            threat = max(threat, value)
-    targeted, negated, reported = state
-    weight += threat * targeted
-    return ("reported" if reported else "negated" if negated else
-            "targeted" if targeted else "plain"), weight
+def read_clause(symbols: list[tuple[str, float]]) -> dict[str, float]:
+    """What the composed machine puts on each tape for one clause.
+
+    An insult gives its own weight; a threat gives a fixed one, at the word that completes it.
+    """
+    state, tapes = START, dict.fromkeys(("open", *TAPES), 0.0)
+    for symbol, weight in symbols:
+        state, tape = GRAMMAR[state, symbol]
+        if tape:
+            tapes[tape] += weight if symbol == "i" else THREAT_WEIGHT
+    targeted = state[0][1]
+    tapes["targeted" if targeted else "plain"] = tapes.pop("open")
+    return tapes
 
 
 def read_text(text: str | None, lexicon: Lexicon) -> np.ndarray:
@@ -127,10 +185,12 @@ def read_text(text: str | None, lexicon: Lexicon) -> np.ndarray:
     for clause in CLAUSE_END.split((text or "").lower()):
         found = LETTERS.findall(clause)
         words += len(found)
-        symbols = [s for w in found if (s := lexicon.symbol(w))]
-        if any(s in "iv" for s, _ in symbols):
-            tape, weight = read_clause(symbols)
-            tapes[tape] += weight
+        symbols = [lexicon.symbol(w) for w in found]
+        if any(s is not OTHER and s[0] in "iv" for s in symbols):
+            clause = read_clause(symbols)
+            for tape, weight in clause.items():
+                tapes[tape] += weight
+            weight = sum(clause.values())
             matched += weight > 0
             most = max(most, weight)
     total = sum(tapes.values())
