@@ -17,6 +17,8 @@ otherwise is the current wall time in ``tillroll.tz`` (default Asia/Kolkata);
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +26,12 @@ from tillroll.config import (
     CUSTOMER_MASTER_COLUMNS, DEFAULT_LIMIT, DEFAULT_TZ, ORDER_MASTER_COLUMNS,
 )
 from tillroll.functions import (
-    digits_only, month_label, parse_amount, parse_local_timestamp, parse_quantity, tidy_label,
+    digits_only, month_label, parse_amount, parse_local_timestamp, parse_quantity, resolve_as_of, tidy_label,
 )
 from tillroll.operators import (
     audits, clean, forecast, history, identity, kpis, merge, resolve, revisions, sales, typos, warehouse,
 )
-from tillroll.plans import activity, backlog, changes, ingest, load, lookup, report
+from tillroll.plans import activity, backlog, changes, ingest, load, lookup, masking, report
 from tillroll.session import ensure_checkpoint_dir, fresh_work_dir
 from tillroll.sources import landed
 from tillroll.sources.exports import read_order_master_csv, write_json_records, write_master_csv
@@ -687,3 +689,24 @@ def export_master_changes(spark: SparkSession, tables_dir: str, since: str = "20
     changes.mark_exported(store)
     ingest.ingest_feeds(spark, store, *[feed.where(~old) for feed in feeds])
     return changes.export_changes(store)
+
+
+def mask_inactive_customers(spark: SparkSession, tables_dir: str, as_of: str | None = None,
+                            months: int = 24) -> DataFrame:
+    """Ingest the feeds, then remove personal data of customers inactive for ``months`` from masters and warehouse.
+
+    Tokens for phones are made with ``tillroll.mask.secret``. A lasting store needs
+    that setting, so that every run gives a phone the same token; else each run
+    draws a secret and forgets it.
+    """
+    secret = spark.conf.get("tillroll.mask.secret", None)
+    if not secret and spark.conf.get("tillroll.store", None):
+        raise ValueError("set tillroll.mask.secret to mask customers in a lasting store")
+    store = _store(spark, "mask-inactive")
+    feed = _t(spark, tables_dir, "customer_feed")
+    ingest.ingest_feeds(spark, store, feed, _t(spark, tables_dir, "order_feed"),
+                        *_masters_to_start(spark, tables_dir, store))
+    return masking.mask_inactive_customers(
+        store, _held(spark, tables_dir, store), clean.clean_customer_feed(feed),
+        resolve_as_of(report_as_of(spark, as_of), report_tz(spark)), months,
+        secret.encode() if secret else secrets.token_bytes(32))

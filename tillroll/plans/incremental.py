@@ -28,21 +28,27 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def _clustered_keep_last(rows: DataFrame, keys: list[str], buckets: int) -> DataFrame:
-    """Keep-last with one shuffle that also groups rows by bucket.
+def cluster_by_bucket(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Shuffle rows by bucket, with columns ``bucket`` and ``_slice``, so that few tasks write into each bucket.
 
     Every bucket is cut into slices by a second hash of the key, about four
     slices in all per shuffle partition. Each task receives a few whole slices,
     so the number of buckets doesn't limit how many tasks write a master, and
-    no task writes a file into every bucket. The grouping needs no second
-    exchange. A key comes once per master and few times per feed file, so none
-    is heavy.
+    no task writes a file into every bucket.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = -(-4 * partitions // buckets)
-    sliced = (rows.withColumn(BUCKET, key_bucket(keys, buckets))
-              .withColumn(SLICE, F.pmod(F.hash(*keys), F.lit(slices))).repartition(BUCKET, SLICE))
-    return keep_last(sliced, [BUCKET, SLICE, *keys]).drop(SLICE)
+    return (rows.withColumn(BUCKET, key_bucket(keys, buckets))
+            .withColumn(SLICE, F.pmod(F.hash(*keys), F.lit(slices))).repartition(BUCKET, SLICE))
+
+
+def _clustered_keep_last(rows: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """Keep-last with one shuffle that also groups rows by bucket.
+
+    The grouping needs no second exchange. A key comes once per master and few
+    times per feed file, so none is heavy.
+    """
+    return keep_last(cluster_by_bucket(rows, keys, buckets), [BUCKET, SLICE, *keys]).drop(SLICE)
 
 
 def master_buckets(spark) -> int:
