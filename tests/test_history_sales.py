@@ -1,6 +1,7 @@
 """Customer history, orders at their time, phone repairs and the sales reports on small rows."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -53,6 +54,31 @@ def test_orders_go_to_the_holder_of_their_time(spark, history):
                    "o3": ("C", "West", "C", 7.0), "o4": (None, None, None, 7.0)}
 
 
+def test_orders_of_a_phone_with_many_holders_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(5)
+    spans = []
+    for n in range(60):
+        cuts = sorted(rng.sample(range(1, 29), rng.randint(0, 5)))
+        times = [None, *map(day, cuts), None]
+        spans += [(f"C{n:02}", None, rng.choice("1123"), rng.choice(["N", None]), a, b) for a, b in zip(times, times[1:])
+                  if rng.random() < 0.3]
+    orders = [(n, f"o{n}", rng.choice(["1", "2", "3", "4", None]), day(rng.randint(1, 29)) + dt.timedelta(hours=rng.choice([0, 5])),
+               "x", 1, n) for n in range(400)]
+    report = orders_by_customer_at_order_time(
+        spark.createDataFrame(orders, LINES),
+        spark.createDataFrame(spans, f"{MASTER}, valid_from timestamp_ntz, valid_to timestamp_ntz"))
+    want = set()
+    for _, order, phone, time, _, _, total in orders:
+        held = [s for s in spans if s[2] == phone]
+        then = max(((s[0], s[3]) for s in held if (s[4] is None or s[4] <= time) and (s[5] is None or s[5] > time)),
+                   key=lambda s: s[0], default=(None, None))
+        want.add((order, time, *then, max((s[0] for s in held if s[5] is None), default=None), total))
+    assert {tuple(r) for r in report.collect()} == want
+    # a join on the phone alone would pair each order with all holders its phone has ever had
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "block" not in line]
+
+
 def test_repairs_find_country_codes_and_trailing_zeros(spark):
     customers = spark.createDataFrame([("A", "", "9000000001", ""), ("B", "", "919000000001", ""),
                                        ("C", "", "9000000002", ""), ("D", "", None, "")], MASTER)
