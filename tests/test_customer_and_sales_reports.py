@@ -102,6 +102,14 @@ def test_mistyped_phones_equal_a_comparison_of_all_pairs(spark):
     assert sorted(map(tuple, got.collect())) == sorted(expected) and len(expected) > 20
 
 
+def test_forms_of_phones_are_dealt_out_and_not_gathered_in_memory(spark):
+    customers = spark.createDataFrame([("C1", "6001")], "customer_id string, mobile_number string")
+    lines = spark.createDataFrame([(1, "O1", "6002", None, None, None, None)], LINES)
+    plan = mistyped_order_phones(lines, customers)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "Aggregate [" in line and "form#" in line]
+    assert [line for line in plan if "Join" in line and "form#" in line and "strategy=merge" in line]
+
+
 def test_revisions_equal_a_replay_of_every_closing(spark):
     draw = random.Random(3)
     day = lambda m: dt.datetime(2025, m, draw.randint(1, 28))

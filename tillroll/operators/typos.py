@@ -17,17 +17,26 @@ from tillroll.operators.history import orders_per_phone
 
 def _without_one(phone: Column) -> Column:
     """Each place of a phone's digits with the phone as it is without it."""
-    return F.transform(F.sequence(F.lit(1), F.length(phone)), lambda i: F.struct(
+    places = F.filter(F.sequence(F.lit(0), F.length(phone)), lambda i: i > 0)
+    return F.transform(places, lambda i: F.struct(
         i.alias("place"), F.concat(F.substring(phone, F.lit(1), i - 1), F.substring(phone, i + 1, F.length(phone))).alias("form")))
 
 
+def _way(mistake: str, place: Column, form: Column) -> Column:
+    return F.struct(F.lit(mistake).alias("mistake"), place.alias("place"), form.alias("form"))
+
+
 def _forms(phones: DataFrame, whole: str, shortened: str) -> DataFrame:
-    """Phones under their forms; ``whole`` and ``shortened`` name what meeting there means."""
+    """Distinct phones under their forms; ``whole`` and ``shortened`` name what meeting there means.
+
+    Repeated forms are dropped within each phone, so no task holds the forms of many.
+    """
     phone = F.col("mobile_number")
-    left_out = phones.where(F.length(phone) > 0).select(phone, F.explode(_without_one(phone)).alias("f"))
-    return (left_out.select(phone, F.lit("wrong").alias("mistake"), "f.place", "f.form")
-            .union(left_out.select(phone, F.lit(shortened), F.lit(0), "f.form").distinct())
-            .union(phones.select(phone, F.lit(whole), F.lit(0), phone)))
+    left_out = _without_one(phone)
+    ways = F.concat(F.transform(left_out, lambda f: _way("wrong", f["place"], f["form"])),
+                    F.transform(F.array_distinct(left_out["form"]), lambda form: _way(shortened, F.lit(0), form)),
+                    F.array(_way(whole, F.lit(0), phone)))
+    return phones.select(phone, F.explode(ways).alias("way")).select(phone, "way.*")
 
 
 def mistyped_order_phones(lines: DataFrame, customers: DataFrame) -> DataFrame:
@@ -42,7 +51,8 @@ def mistyped_order_phones(lines: DataFrame, customers: DataFrame) -> DataFrame:
     unmatched = orders_per_phone(lines).join(held, "mobile_number", "left_anti")
     typed = _forms(unmatched.select("mobile_number"), "missing", "extra")
     meant = _forms(held.select("mobile_number"), "extra", "missing").withColumnRenamed("mobile_number", "customer_mobile")
-    close = typed.join(meant, ["mistake", "place", "form"]).groupBy("mobile_number").agg(
+    # phones are few bytes and their forms many, so they are dealt out by form rather than sent to every task
+    close = typed.join(meant.hint("merge"), ["mistake", "place", "form"]).groupBy("mobile_number").agg(
         F.min("customer_mobile").alias("customer_mobile"), F.max("customer_mobile").alias("_other"),
         F.min("mistake").alias("mistake")).where(F.col("customer_mobile") == F.col("_other"))
     return unmatched.join(close, "mobile_number").join(
