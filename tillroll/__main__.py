@@ -21,7 +21,7 @@ from tillroll.session import build_session
 def job_names() -> list[str]:
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if fn.__module__ == jobs.__name__ and not name.startswith(("report_", "_"))
-                  and list(inspect.signature(fn).parameters) == ["spark", "tables_dir"])
+                  and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"])
 
 
 def main(argv: list[str] | None = None) -> int:
