@@ -2,7 +2,8 @@
 
 A master is stored in key buckets, and a new version carries over the folders
 of the buckets it didn't touch. Buckets that have the same folder in both versions
-are therefore equal and not read; of the others, the rows are compared by key.
+are therefore equal and not read, unless rows were stored beside them meanwhile; of
+the others, the rows are compared by key.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def changed_rows(store: TableStore, table: str, old: Snapshot, new: Snapshot,
     """
     before, after = old.tables[table], new.tables[table]
     touched = None
-    if before.bucketed and before.buckets == after.buckets:
+    if before.bucketed and before.buckets == after.buckets and before.beside == after.beside:
         touched = [b for b, path in after.parts.items() if before.parts.get(b) != path]
     values = [c for c in columns if c not in keys]
     sides = [store.read(table, snapshot, touched).select(

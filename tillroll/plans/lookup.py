@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import ORDER_MASTER_COLUMNS
-from tillroll.plans.incremental import BUCKET, key_bucket, master_buckets
+from tillroll.operators.common import key_bucket
+from tillroll.plans.incremental import BUCKET, master_buckets
 from tillroll.plans.ingest import ORDER_LINES
 from tillroll.sources.store import TableStore
 
