@@ -1,10 +1,11 @@
 """The backlog worked off in yearly runs equals one run over all files."""
 
+import datetime as dt
 import os
 
 from tillroll import jobs
 from tillroll.plans import backlog
-from tillroll.plans.ingest import CUSTOMERS, ORDER_LINES, ingest_feeds, store_masters
+from tillroll.plans.ingest import CUSTOMERS, ORDER_LINES, empty_order_master, ingest_feeds, store_masters
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import read_table
 
@@ -35,3 +36,27 @@ def test_the_last_yearly_report_equals_one_over_all_files(spark, data_root):
     assert {r["year"] for r in reports.select("year").distinct().collect()} == {year for year, _ in years}
     whole = jobs.daily_end_to_end(spark, folder, as_of=as_of)
     assert sorted(map(str, reports.where(reports.year == last).drop("year").collect())) == sorted(map(str, whole.collect()))
+
+
+def test_an_ingest_counts_what_it_adds_and_changes(spark, tmp_path):
+    """On rows made up for the test."""
+    store = TableStore(spark, str(tmp_path))
+    store_masters(store, spark.createDataFrame(
+        [("c1", "Ann", "111", "East"), ("c2", "Bo", "222", None), ("c3", "Cy", "333", "West")],
+        "customer_id string, customer_name string, mobile_number string, region string"), empty_order_master(spark))
+    at = dt.datetime(2024, 5, 1)
+    customers = spark.createDataFrame(
+        [("f1", n, at, *row) for n, row in enumerate([
+            ("c1", "Ann", "111", "East"), ("c2", "Bo", "222", "North"), ("c2", "Bo", "222", "North"),
+            ("c4", "Di", "444", None), ("", "No Id", "555", None), ("c5", "No Phone", None, None)])],
+        "file_name string, record_no int, arrived_at timestamp_ntz, customer_id string, customer_name string, "
+        "mobile_number string, region string")
+    orders = spark.createDataFrame(
+        [("f2", 1, at, "o1", "111", "2024-04-30T10:00:00", None), ("f2", 2, at, "o1", "111", "2024-04-30T10:00:00", "s1"),
+         ("f2", 3, at, "o2", "111", "no time", None)],
+        "file_name string, record_no int, arrived_at timestamp_ntz, order_id string, mobile_number string, "
+        "order_date_time string, sku_id string")
+    run = ingest_feeds(spark, store, customers, orders, count_changes=True)
+    assert run.changes == {CUSTOMERS: (1, 1, 4), ORDER_LINES: (2, 0, 2)}
+    assert [tuple(r) for r in run.counts.collect()] == [(CUSTOMERS, 6, 2, 1, 3, 4), (ORDER_LINES, 3, 1, 0, 2, 2)]
+    assert ingest_feeds(spark, store, customers, orders, count_changes=True).changes == {CUSTOMERS: (0, 0, 4), ORDER_LINES: (0, 0, 2)}

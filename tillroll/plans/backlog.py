@@ -12,7 +12,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.changes import MASTERS, changed_rows
 from tillroll.plans.ingest import ingest_feeds
 from tillroll.sources.store import TableStore
 
@@ -44,13 +43,8 @@ def backfill_by_year(spark: SparkSession, store: TableStore, customer_feed: Data
     """
     runs = []
     for year, _ in arrival_years(customer_feed, order_feed):
-        before = store.latest()
-        after = store.version(ingest_feeds(spark, store, of_year(customer_feed, year), of_year(order_feed, year)).version)
-        for table, (keys, columns) in MASTERS.items():
-            changes = {r["change"]: r["count"] for r in changed_rows(
-                store, table, before, after, keys, columns).groupBy("change").count().collect()}
-            runs.append((year, table, changes.get("insert", 0), changes.get("update", 0),
-                         store.read(table, after).count(), after.version))
+        run = ingest_feeds(spark, store, of_year(customer_feed, year), of_year(order_feed, year), count_changes=True)
+        runs += [(year, table, *changes, run.version) for table, changes in run.changes.items()]
         store.retire(keep)
     return spark.createDataFrame([(*run[:5], store.holds(run[5])) for run in runs], BACKFILL_SCHEMA)
 

@@ -14,13 +14,14 @@ that what a stream writes grows with what it reads.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.config import MASTER_BUCKETS
 from tillroll.operators.common import key_bucket
-from tillroll.operators.merge import keep_last
+from tillroll.operators.merge import POS, feed_position, keep_last
 from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources.store import Transaction
 
@@ -60,6 +61,23 @@ def master_buckets(spark) -> int:
     return int(spark.conf.get("tillroll.master.buckets", None) or MASTER_BUCKETS)
 
 
+def _to_merge(tx: Transaction, table: str, batch_rows: DataFrame, keys: Sequence[str],
+              initial_master: DataFrame | None, buckets: int) -> tuple[DataFrame, DataFrame, bool]:
+    """The master rows that a batch may replace, the batch, and whether other buckets of the master stay as they are."""
+    stored = tx.parts(table)
+    if initial_master is None and stored is not None and stored.buckets == buckets and not stored.beside:
+        ensure_checkpoint_dir(batch_rows.sparkSession)
+        batch_rows = batch_rows.checkpoint(eager=True)
+        kept = batch_rows.where(~F.col("_dropped")) if "_dropped" in batch_rows.columns else batch_rows
+        touched = [r[BUCKET] for r in kept.select(key_bucket(keys, buckets).alias(BUCKET)).distinct().collect()]
+        return tx.read(table, buckets=touched), batch_rows, True
+    if initial_master is None:
+        if stored is None:
+            raise KeyError(f"table {table!r} has no master to merge into")
+        initial_master = tx.read_unmerged(table)
+    return initial_master, batch_rows, False
+
+
 def merge_into_store(tx: Transaction, table: str, batch_rows: DataFrame, keys: Sequence[str],
                      initial_master: DataFrame | None = None,
                      buckets: int | None = None) -> list[int]:
@@ -72,21 +90,57 @@ def merge_into_store(tx: Transaction, table: str, batch_rows: DataFrame, keys: S
     """
     keys = list(keys)
     buckets = buckets or master_buckets(batch_rows.sparkSession)
-    stored = tx.parts(table)
-    if initial_master is None and stored is not None and stored.buckets == buckets and not stored.beside:
-        ensure_checkpoint_dir(batch_rows.sparkSession)
-        batch_rows = batch_rows.checkpoint(eager=True)
-        touched = [r[BUCKET] for r in
-                   batch_rows.select(key_bucket(keys, buckets).alias(BUCKET)).distinct().collect()]
-        master = tx.read(table, buckets=touched)
-        merged = _clustered_keep_last(master.unionByName(batch_rows), keys, buckets)
-        return tx.write_buckets(table, merged, BUCKET, buckets, keep_other_buckets=True)
-    if initial_master is None:
-        if stored is None:
-            raise KeyError(f"table {table!r} has no master to merge into")
-        initial_master = tx.read_unmerged(table)
-    merged = _clustered_keep_last(initial_master.unionByName(batch_rows), keys, buckets)
-    return tx.write_buckets(table, merged, BUCKET, buckets, keep_other_buckets=False)
+    master, batch_rows, partly = _to_merge(tx, table, batch_rows, keys, initial_master, buckets)
+    merged = _clustered_keep_last(master.unionByName(batch_rows), keys, buckets)
+    return tx.write_buckets(table, merged, BUCKET, buckets, keep_other_buckets=partly)
+
+
+@dataclass(frozen=True)
+class MergeCounts:
+    """Landed rows read, dropped by cleaning and kept; keys added to the master and rows changed, where counted."""
+
+    rows_read: int
+    rows_dropped: int
+    rows_kept: int
+    added: int = 0
+    changed: int = 0
+
+    @property
+    def rows_duplicate(self) -> int:
+        return self.rows_read - self.rows_dropped - self.rows_kept
+
+
+def merge_feed_into_store(tx: Transaction, table: str, groups: DataFrame, columns: Sequence[str], keys: Sequence[str],
+                          initial_master: DataFrame | None = None, count_changes: bool = False) -> MergeCounts:
+    """As ``merge_into_store``, for the ``groups`` of a cleaned feed (see operators.clean); counts what it does.
+
+    The merge has each key's stored and new row at hand, so with ``count_changes`` it
+    compares them as it writes; neither the feed nor the master is read again for the
+    counts. Groups of dropped rows take part for the counts only.
+    """
+    keys, values = list(keys), [c for c in columns if c not in keys]
+    buckets = master_buckets(groups.sparkSession)
+    batch = groups.select(*columns, feed_position().alias(POS), "_dropped", "_rows")
+    master, batch, partly = _to_merge(tx, table, batch, keys, initial_master, buckets)
+    stored = master.select(*columns, POS, F.lit(False).alias("_dropped"), F.lit(0).cast("bigint").alias("_rows"))
+    row = F.struct(POS, *values)
+    dropped = F.col("_dropped")
+    found = [F.max(row).alias("_new"), F.sum("_rows").alias("_rows"), F.count_if(F.col("_rows") > 0).alias("_kept")]
+    metrics = [F.sum("_rows").alias("rows_read"), F.sum(F.when(dropped, F.col("_rows"))).alias("rows_dropped"),
+               F.sum(F.when(~dropped, F.col("_kept"))).alias("rows_kept")]
+    if count_changes:
+        found.append(F.max(F.when(F.col("_rows") == 0, row)).alias("_old"))
+        new, same = F.col("_old").isNull(), F.lit(True)
+        for c in values:
+            same = same & F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}"))
+        metrics += [F.count_if(~dropped & new).alias("added"), F.count_if(~dropped & ~new & ~same).alias("changed")]
+    seen = Observation(f"merge_{table}_{tx.run_id}")
+    merged = (cluster_by_bucket(stored.unionByName(batch), keys, buckets).groupBy(BUCKET, SLICE, "_dropped", *keys)
+              .agg(*found).observe(seen, *metrics).where(~dropped))
+    tx.write_buckets(table, merged.select(BUCKET, *keys, *[F.col(f"_new.{c}").alias(c) for c in (*values, POS)]),
+                     BUCKET, buckets, keep_other_buckets=partly)
+    counts = seen.get
+    return MergeCounts(*[int(counts.get(f.name) or 0) for f in fields(MergeCounts)])
 
 
 def add_to_store(tx: Transaction, table: str, batch_rows: DataFrame, keys: Sequence[str]) -> None:

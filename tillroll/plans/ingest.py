@@ -10,22 +10,19 @@ masters, because the merge is keyed and positioned (see operators.merge).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import CUSTOMER_REQUIRED, ORDER_REQUIRED
-from tillroll.config import CUSTOMER_DATA_COLUMNS, ORDER_DATA_COLUMNS
-from tillroll.operators.clean import (
-    clean_customer_feed, clean_order_feed, cleaned_from_groups, customer_feed_groups, file_counts_from_groups, order_feed_groups,
-    summarise_file_counts,
-)
+from tillroll.config import CUSTOMER_MASTER_COLUMNS, ORDER_MASTER_COLUMNS
+from tillroll.operators.clean import clean_customer_feed, clean_order_feed, customer_feed_groups, order_feed_groups
 from tillroll.operators.common import require_columns
 from tillroll.config import CUSTOMER_KEY, ORDER_LINE_KEY
 from tillroll.operators.merge import (
     customer_feed_rows, customer_master_rows, order_feed_rows, order_master_rows,
 )
-from tillroll.plans.incremental import merge_into_store
+from tillroll.plans.incremental import merge_feed_into_store, merge_into_store
 from tillroll.sources.landed import (
     customer_files_missing_columns, landed_customer_records, landed_order_records,
     order_files_missing_columns,
@@ -41,25 +38,29 @@ COUNT_SCHEMA = ("table string, rows_read bigint, rows_dropped bigint, rows_dupli
 
 @dataclass
 class IngestResult:
-    """Counts per table, the committed store version, and files that were skipped."""
+    """Counts per table, the committed store version, and files that were skipped.
+
+    ``changes`` has per master the keys added, the rows changed and its size, if asked for.
+    """
 
     counts: DataFrame
     version: int
     skipped: DataFrame | None = None
+    changes: dict[str, tuple[int, int, int]] = field(default_factory=dict)
 
 
 def ingest_feeds(spark: SparkSession, store: TableStore, customer_feed: DataFrame,
                  order_feed: DataFrame, customer_master: DataFrame | None = None,
                  order_master: DataFrame | None = None,
                  reports: dict[str, DataFrame] | None = None,
-                 progress: dict[str, int] | None = None) -> IngestResult:
+                 progress: dict[str, int] | None = None, count_changes: bool = False) -> IngestResult:
     """Clean and merge both feeds into the masters, publishing both as one version.
 
     ``customer_master`` / ``order_master`` are the masters before the run;
     when omitted, the store's latest committed masters are used (or empty
     ones for a new store), and only the key buckets the feeds touch are
     rewritten. Tables in ``reports`` and a stream's ``progress`` are published in
-    the same version.
+    the same version. ``count_changes`` fills the result's ``changes``.
     """
     require_columns(customer_feed, CUSTOMER_REQUIRED, "customer feed")
     require_columns(order_feed, ORDER_REQUIRED, "order feed")
@@ -69,29 +70,22 @@ def ingest_feeds(spark: SparkSession, store: TableStore, customer_feed: DataFram
     if order_master is None and tx.parts(ORDER_LINES) is None:
         order_master = empty_order_master(spark)
 
-    customer_groups = customer_feed_groups(customer_feed).checkpoint(eager=True)
-    order_groups = order_feed_groups(order_feed).checkpoint(eager=True)
-    cleaned_customers = cleaned_from_groups(customer_groups, CUSTOMER_DATA_COLUMNS)
-    cleaned_orders = cleaned_from_groups(order_groups, ORDER_DATA_COLUMNS)
-    merge_into_store(tx, CUSTOMERS, customer_feed_rows(cleaned_customers), CUSTOMER_KEY,
-                     None if customer_master is None else customer_master_rows(customer_master))
-    merge_into_store(tx, ORDER_LINES, order_feed_rows(cleaned_orders), ORDER_LINE_KEY,
-                     None if order_master is None else order_master_rows(order_master))
-    customer_rows = tx.read(CUSTOMERS).count()
-    order_rows = tx.read(ORDER_LINES).count()
-
-    c = summarise_file_counts(file_counts_from_groups(customer_groups, CUSTOMERS),
-                              CUSTOMERS).first()
-    o = summarise_file_counts(file_counts_from_groups(order_groups, ORDER_LINES),
-                              ORDER_LINES).first()
+    merged = {
+        CUSTOMERS: merge_feed_into_store(
+            tx, CUSTOMERS, customer_feed_groups(customer_feed), CUSTOMER_MASTER_COLUMNS, CUSTOMER_KEY,
+            None if customer_master is None else customer_master_rows(customer_master), count_changes),
+        ORDER_LINES: merge_feed_into_store(
+            tx, ORDER_LINES, order_feed_groups(order_feed), ORDER_MASTER_COLUMNS, ORDER_LINE_KEY,
+            None if order_master is None else order_master_rows(order_master), count_changes)}
+    sizes = {table: tx.read(table).count() for table in merged}
     for name, rows in (reports or {}).items():
         tx.write(name, rows)
     version = tx.commit(progress)
     counts = spark.createDataFrame(
-        [(CUSTOMERS, c.rows_read, c.rows_dropped, c.rows_duplicate, c.rows_kept, customer_rows),
-         (ORDER_LINES, o.rows_read, o.rows_dropped, o.rows_duplicate, o.rows_kept, order_rows)],
+        [(table, m.rows_read, m.rows_dropped, m.rows_duplicate, m.rows_kept, sizes[table]) for table, m in merged.items()],
         COUNT_SCHEMA)
-    return IngestResult(counts, version)
+    changes = {table: (m.added, m.changed, sizes[table]) for table, m in merged.items()} if count_changes else {}
+    return IngestResult(counts, version, changes=changes)
 
 
 def merge_customers(store: TableStore, feed: DataFrame, master: DataFrame | None = None) -> int:
