@@ -3,12 +3,13 @@
 import datetime as dt
 
 import pyarrow.parquet as pq
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tillroll.operators import kpis
 from tillroll.plans.ingest import CUSTOMERS, ORDER_LINES, store_masters
 from tillroll.plans.load import WAREHOUSE_CUSTOMERS, WAREHOUSE_ORDERS
-from tillroll.plans.masking import TOKEN, mask_inactive_customers
+from tillroll.plans.masking import TOKEN, mask_inactive_customers, masked_table
 from tillroll.sources.store import TableStore
 
 AS_OF = dt.datetime(2026, 1, 1)
@@ -56,3 +57,13 @@ def test_only_inactive_customers_are_masked(spark, tmp_path):
 
     again = mask_inactive_customers(store, after, records, AS_OF, 24, b"secret")
     assert again.agg(F.sum("masked"), F.sum("names_removed")).first()[:] == (0, 0)
+
+
+def test_recent_orders_are_not_shuffled(spark):
+    lines = spark.createDataFrame([(1, "o1", "111", OLD, None, None, None), (2, "o2", "222", NEW, None, None, None),
+                                   (3, "o3", "111", None, None, None, None)], LINE)
+    inactive = spark.createDataFrame([("111", "gone")], "phone string, token string")
+    out = masked_table(lines, inactive, F.lit(NEW), Observation(), ["order_id", "sku_id"], 4)
+    recent = out._jdf.queryExecution().executedPlan().toString().split("\n   +- ")[-1]
+    assert "order_date_time" in recent and "Exchange" not in recent
+    assert {r["order_id"]: r["mobile_number"] for r in out.collect()} == {"o1": "gone", "o2": "222", "o3": "gone"}

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hmac
+from collections.abc import Sequence
 from functools import reduce
 
 import pandas as pd
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.config import CUSTOMER_KEY, ORDER_LINE_KEY
+from tillroll.operators.common import key_bucket
 from tillroll.plans.incremental import BUCKET, SLICE, cluster_by_bucket, master_buckets
 from tillroll.plans.ingest import CUSTOMERS, ORDER_LINES
 from tillroll.plans.load import WAREHOUSE_CUSTOMERS, WAREHOUSE_ORDERS
@@ -76,6 +78,24 @@ def masked(rows: DataFrame, inactive: DataFrame, seen: Observation) -> DataFrame
             .withColumn("mobile_number", F.coalesce("token", "mobile_number")).select(*rows.columns))
 
 
+def masked_table(rows: DataFrame, inactive: DataFrame, since: Column, seen: Observation,
+                 keys: Sequence[str] = (), buckets: int = 0) -> DataFrame:
+    """A whole table after masking; with ``keys``, split into ``buckets`` by them.
+
+    An order from ``since`` on makes its own phone active. Such orders need no look at
+    the inactive phones, so they are written from where they are read, without a shuffle.
+    """
+    recent = rows.limit(0)
+    if "order_date_time" in rows.columns:
+        is_recent = F.coalesce(F.col("order_date_time") >= since, F.lit(False))
+        rows, recent = rows.where(~is_recent), rows.where(is_recent)
+    out = masked(rows, inactive, seen)
+    if keys:
+        out = cluster_by_bucket(out, keys, buckets).drop(SLICE)
+        recent = recent.withColumn(BUCKET, key_bucket(keys, buckets))
+    return out.unionByName(recent)
+
+
 def mask_inactive_customers(store: TableStore, tables: dict[str, DataFrame], customer_records: DataFrame,
                             as_of: _dt.datetime, months: int, secret: bytes) -> DataFrame:
     """Mask both masters and both warehouse tables and publish them as one version.
@@ -92,13 +112,12 @@ def mask_inactive_customers(store: TableStore, tables: dict[str, DataFrame], cus
     tx, counts = store.begin(), {}
     for name, rows in tables.items():
         seen = Observation(f"masked_{name}")
-        out = masked(rows, inactive, seen)
         if name in MASTER_KEYS:
             buckets = master_buckets(spark)
-            tx.write_buckets(name, cluster_by_bucket(out, MASTER_KEYS[name], buckets).drop(SLICE), BUCKET, buckets,
+            tx.write_buckets(name, masked_table(rows, inactive, since, seen, MASTER_KEYS[name], buckets), BUCKET, buckets,
                              keep_other_buckets=False)
         else:
-            tx.write(name, out)
+            tx.write(name, masked_table(rows, inactive, since, seen))
         counts[name] = seen.get
     tx.commit()
     inactive.unpersist()
