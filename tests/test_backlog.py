@@ -60,3 +60,37 @@ def test_an_ingest_counts_what_it_adds_and_changes(spark, tmp_path):
     assert run.changes == {CUSTOMERS: (1, 1, 4), ORDER_LINES: (2, 0, 2)}
     assert [tuple(r) for r in run.counts.collect()] == [(CUSTOMERS, 6, 2, 1, 3, 4), (ORDER_LINES, 3, 1, 0, 2, 2)]
     assert ingest_feeds(spark, store, customers, orders, count_changes=True).changes == {CUSTOMERS: (0, 0, 4), ORDER_LINES: (0, 0, 2)}
+
+
+def test_a_later_year_leaves_stored_masters_in_place(spark, tmp_path):
+    """On rows made up for the test."""
+    customers = "customer_id string, customer_name string, mobile_number string, region string"
+    orders = "order_id string, mobile_number string, order_date_time {}, sku_id string, sku_count {}, total_amount {}"
+    landed = "file_name string, record_no int, arrived_at timestamp_ntz, "
+    first, second = dt.datetime(2023, 5, 1), dt.datetime(2024, 5, 1)
+    tables = {
+        "customer_master": ([("c1", "Ann", "111", "East")], customers),
+        "order_master": ([(1, "o1", "111", first, "s1", 1, None)], "line_no bigint, " + orders.format("timestamp_ntz", "int", "decimal(18,2)")),
+        "warehouse_customers": ([("c1", "Ann", "111", "East")], customers),
+        "warehouse_orders": ([("o9", "111", first, "s1", 1, 5.0, "c1")], orders.format("timestamp_ntz", "int", "float") + ", customer_id string"),
+        "customer_feed": ([("f1", 1, first, "c3", "Cy", "333", "West"), ("f3", 1, second, "c2", "Bo", "111", "North")], landed + customers),
+        "order_feed": ([("f2", 1, first, "o2", "333", "2023-04-30T10:00:00", "s1", "1", "7.00"),
+                        ("f4", 1, second, "o2", "111", "2024-04-30T10:00:00", "s2", "1", "8.00"),
+                        ("f4", 2, second, "o3", "333", "2024-04-30T10:00:00", "s1", "1", "9.00")],
+                       landed + orders.format("string", "string", "string"))}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    store = TableStore(spark, str(tmp_path / "store"))
+    spark.conf.set("tillroll.store", store.root)
+    try:
+        reports = jobs.yearly_backlog_reports(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("tillroll.store")
+    assert {(r["year"], r["item"]): r["value"] for r in reports if r["kpi"] == "regional_revenue"} == {
+        (2023, "West"): 7.0, (2023, "East"): 5.0, (2024, "North"): 8.0, (2024, "West"): 9.0, (2024, "East"): 5.0}
+    for table in (CUSTOMERS, ORDER_LINES):
+        assert store.latest().tables[table].parts == store.version(1).tables[table].parts
+    assert store.read(CUSTOMERS).count() == 3 and store.read(ORDER_LINES).count() == 4
+    # o1 goes to the phone's new holder; o9 is in no master and keeps its customer
+    held = {r["order_id"]: r["customer_id"] for r in store.read("warehouse_orders").collect()}
+    assert held == {"o1": "c2", "o2": "c2", "o3": "c3", "o9": "c1"}

@@ -22,15 +22,16 @@ CHANGE = "_change"
 
 
 def upsert_by_key(target: DataFrame, source: DataFrame, key: str,
-                  columns: tuple[str, ...]) -> DataFrame:
+                  columns: tuple[str, ...], carried: tuple[str, ...] = ()) -> DataFrame:
     """Replace target rows by source rows on ``key``; classify every output row.
 
-    ``columns`` lists all output columns, key included. Rows are compared
-    null-safely, column by column.
+    ``columns`` lists all columns that both sides have, key included. Rows are
+    compared null-safely, column by column. ``carried`` columns come from the
+    target alone and are null in inserted rows.
     """
     values = [c for c in columns if c != key]
     t = target.select(key, *[F.col(c).alias(f"_t_{c}") for c in values],
-                      F.lit(True).alias("_in_t"))
+                      *carried, F.lit(True).alias("_in_t"))
     s = source.select(key, *[F.col(c).alias(f"_s_{c}") for c in values],
                       F.lit(True).alias("_in_s"))
     both = t.join(s, key, "full_outer")
@@ -43,7 +44,7 @@ def upsert_by_key(target: DataFrame, source: DataFrame, key: str,
               .otherwise(F.lit("update")))
     picked = [F.when(F.col("_in_s"), F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")).alias(c)
               for c in values]
-    return both.select(key, *picked, change.alias(CHANGE)).select(*columns, CHANGE)
+    return both.select(key, *picked, *carried, change.alias(CHANGE)).select(*columns, *carried, CHANGE)
 
 
 def upsert_customers(target: DataFrame, master: DataFrame) -> DataFrame:
@@ -70,11 +71,17 @@ def upsert_orders(target: DataFrame, lines: DataFrame, customers: DataFrame) ->
     Only each order's last line survives, because the target key is
     order_id. Its customer is resolved by exact phone against ``customers``
     (the upserted customers table); the amount is stored single-precision.
+    ``lines`` may hold earlier lines of the same key too.
+
+    Collapsing leaves the orders where the join on order_id needs them, so customers
+    are resolved after it; otherwise every order would be shuffled once more. Orders
+    found only in the target keep their customer.
     """
-    last = collapse_to_orders(lines).drop(POS)
-    resolved = resolve_orders(last, customers).select(
-        *[F.col(c) for c in ORDER_MASTER_COLUMNS if c != "total_amount"],
-        F.col("total_amount").cast("float").alias("total_amount"), "customer_id")
-    return upsert_by_key(target.select(*WAREHOUSE_ORDER_COLUMNS),
-                         resolved.select(*WAREHOUSE_ORDER_COLUMNS),
-                         "order_id", WAREHOUSE_ORDER_COLUMNS)
+    last = collapse_to_orders(lines).drop(POS).withColumn("total_amount", F.col("total_amount").cast("float"))
+    merged = upsert_by_key(target.select(*WAREHOUSE_ORDER_COLUMNS), last, "order_id", ORDER_MASTER_COLUMNS,
+                           carried=("customer_id",)).withColumnRenamed("customer_id", "_stored")
+    moved = (F.col(CHANGE) == "unchanged") & ~F.col("_stored").eqNullSafe(F.col("customer_id"))
+    return resolve_orders(merged, customers).select(
+        *ORDER_MASTER_COLUMNS,
+        F.when(F.col(CHANGE) == "kept", F.col("_stored")).otherwise(F.col("customer_id")).alias("customer_id"),
+        F.when(moved, F.lit("update")).otherwise(F.col(CHANGE)).alias(CHANGE))

@@ -53,14 +53,16 @@ def ingest_feeds(spark: SparkSession, store: TableStore, customer_feed: DataFram
                  order_feed: DataFrame, customer_master: DataFrame | None = None,
                  order_master: DataFrame | None = None,
                  reports: dict[str, DataFrame] | None = None,
-                 progress: dict[str, int] | None = None, count_changes: bool = False) -> IngestResult:
+                 progress: dict[str, int] | None = None, count_changes: bool = False,
+                 beside: bool = False) -> IngestResult:
     """Clean and merge both feeds into the masters, publishing both as one version.
 
     ``customer_master`` / ``order_master`` are the masters before the run;
     when omitted, the store's latest committed masters are used (or empty
     ones for a new store), and only the key buckets the feeds touch are
     rewritten. Tables in ``reports`` and a stream's ``progress`` are published in
-    the same version. ``count_changes`` fills the result's ``changes``.
+    the same version. ``count_changes`` fills the result's ``changes``. With ``beside``
+    stored masters are not rewritten: the feeds' rows are stored beside them.
     """
     require_columns(customer_feed, CUSTOMER_REQUIRED, "customer feed")
     require_columns(order_feed, ORDER_REQUIRED, "order feed")
@@ -73,10 +75,10 @@ def ingest_feeds(spark: SparkSession, store: TableStore, customer_feed: DataFram
     merged = {
         CUSTOMERS: merge_feed_into_store(
             tx, CUSTOMERS, customer_feed_groups(customer_feed), CUSTOMER_MASTER_COLUMNS, CUSTOMER_KEY,
-            None if customer_master is None else customer_master_rows(customer_master), count_changes),
+            None if customer_master is None else customer_master_rows(customer_master), count_changes, beside),
         ORDER_LINES: merge_feed_into_store(
             tx, ORDER_LINES, order_feed_groups(order_feed), ORDER_MASTER_COLUMNS, ORDER_LINE_KEY,
-            None if order_master is None else order_master_rows(order_master), count_changes)}
+            None if order_master is None else order_master_rows(order_master), count_changes, beside)}
     sizes = {table: tx.read(table).count() for table in merged}
     for name, rows in (reports or {}).items():
         tx.write(name, rows)
